@@ -3,5 +3,5 @@
 from lakeworks.functions.columns import (
     cents, date_key, date_parts, epoch_ms_to_date, epoch_ms_to_hour_of_day,
     epoch_ms_to_hour_start, epoch_ms_to_timestamp, event_flag, is_digits,
-    is_weekend, play_id, whole_number,
+    is_weekend, play_id, try_cast, whole_number,
 )

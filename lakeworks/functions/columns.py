@@ -18,6 +18,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def try_cast(c: str | Column, to_type: str) -> Column:
+    """Cast that gives NULL instead of an error when a value does not convert."""
+    return _col(c).try_cast(to_type)
+
+
 def epoch_ms_to_timestamp(ms: str | Column) -> Column:
     """Epoch milliseconds to a whole-second UTC ``timestamp_ntz`` (fraction dropped)."""
     seconds = F.floor(_col(ms) / F.lit(1000))
@@ -81,9 +86,9 @@ def whole_number(text: str | Column, to_type: str = "bigint") -> Column:
     ``'1793491234567.0'`` and ``'1.79349E+12'`` convert while ``'1.5'`` and
     ``''`` do not.  Decimal arithmetic keeps every digit exact.
     """
-    d = F.try_cast(F.trim(_col(text)), "decimal(38,9)")
+    d = try_cast(F.trim(_col(text)), "decimal(38,9)")
     whole = F.when(d == F.floor(d), d)
-    return F.try_cast(whole, to_type)
+    return try_cast(whole, to_type)
 
 
 def play_id(session_id: str | Column, start_time: str | Column) -> Column:

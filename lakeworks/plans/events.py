@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions import epoch_ms_to_date, epoch_ms_to_hour_of_day, event_flag, is_digits
+from lakeworks.functions import epoch_ms_to_date, epoch_ms_to_hour_of_day, event_flag, is_digits, try_cast
 from lakeworks.operators.keys import latest_per_key
 from lakeworks.operators.ranking import rows_with_max
 from lakeworks.operators.windows import count_at_or_after, count_up_to
@@ -356,10 +356,10 @@ def consolidate_plays(lines: DataFrame) -> DataFrame:
     return rows.select(
         "path", "line_no",
         f["artist"].alias("artist"), f["firstName"].alias("firstName"), f["gender"].alias("gender"),
-        F.try_cast(f["itemInSession"], "int").alias("itemInSession"), f["lastName"].alias("lastName"),
-        F.try_cast(f["length"], "float").alias("length"), f["level"].alias("level"),
-        f["location"].alias("location"), F.try_cast(f["sessionId"], "int").alias("sessionId"),
-        f["song"].alias("song"), F.try_cast(f["userId"], "int").alias("userId"))
+        try_cast(f["itemInSession"], "int").alias("itemInSession"), f["lastName"].alias("lastName"),
+        try_cast(f["length"], "float").alias("length"), f["level"].alias("level"),
+        f["location"].alias("location"), try_cast(f["sessionId"], "int").alias("sessionId"),
+        f["song"].alias("song"), try_cast(f["userId"], "int").alias("userId"))
 
 
 def consolidate_event_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,13 +382,13 @@ def csv_type_check(lines: DataFrame) -> DataFrame:
 
     def int_misfit(name: str, to_type: str) -> F.Column:
         v = f[name]
-        ok = v.rlike(r"^\s*[+-]?[0-9]+\s*$") & F.try_cast(v, to_type).isNotNull()
+        ok = v.rlike(r"^\s*[+-]?[0-9]+\s*$") & try_cast(v, to_type).isNotNull()
         return v.isNotNull() & ~ok
 
     def whole_misfit(name: str) -> F.Column:
         v = f[name]
-        d = F.try_cast(F.trim(v), "decimal(38,9)")
-        ok = d.isNotNull() & (d == F.floor(d)) & F.try_cast(d, "bigint").isNotNull()
+        d = try_cast(F.trim(v), "decimal(38,9)")
+        ok = d.isNotNull() & (d == F.floor(d)) & try_cast(d, "bigint").isNotNull()
         return v.isNotNull() & ~ok
 
     checks = {
@@ -398,7 +398,7 @@ def csv_type_check(lines: DataFrame) -> DataFrame:
         "userId": int_misfit("userId", "int"),
         "registration": whole_misfit("registration"),
         "ts": whole_misfit("ts"),
-        "length": f["length"].isNotNull() & F.try_cast(f["length"], "double").isNull(),
+        "length": f["length"].isNotNull() & try_cast(f["length"], "double").isNull(),
         "_fields": csv_field_count(F.col("text")) != 17,
     }
     counts = rows.agg(*[F.count_if(c).alias(n) for n, c in checks.items()])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from lakeworks.functions import try_cast
 from pyspark.sql.types import StringType, StructField, StructType
 
 
@@ -21,7 +22,7 @@ def load_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
            .option("sep", sep).option("header", str(header).lower())
            .option("escape", '"').option("mode", "PERMISSIVE")
            .csv(path))
-    typed = raw.select(*[F.try_cast(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+    typed = raw.select(*[try_cast(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
     if min_partitions is not None:
         typed = typed.repartition(min_partitions)
     return typed
