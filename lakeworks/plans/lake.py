@@ -16,18 +16,19 @@ from pyspark.sql.types import StructType
 from lakeworks.functions import whole_number
 from lakeworks.operators.joins import skew_safe_join
 from lakeworks.plans.common import count_rows
+from lakeworks.schemas import schema
 from lakeworks.session import output_dir, read_table
 from lakeworks.sinks.files import write_json_zone, write_parquet
 from lakeworks.sources.text import files_under, json_leftover, json_objects, json_value_map
 
-CUSTOMER_SCHEMA = StructType.fromDDL(
+CUSTOMER_SCHEMA = schema(
     "customerName string, email string, phone string, birthDay string, serialNumber string, "
     "registrationDate bigint, lastUpdateDate bigint, shareWithResearchAsOfDate bigint, "
     "shareWithPublicAsOfDate bigint, shareWithFriendsAsOfDate bigint")
-ACCELEROMETER_SCHEMA = StructType.fromDDL("user string, timeStamp bigint, x float, y float, z float")
-STEP_TRAINER_SCHEMA = StructType.fromDDL(
+ACCELEROMETER_SCHEMA = schema("user string, timeStamp bigint, x float, y float, z float")
+STEP_TRAINER_SCHEMA = schema(
     "serialNumber string, sensorReadingTime bigint, distanceFromObject int")
-CURATED_SCHEMA = StructType.fromDDL(
+CURATED_SCHEMA = schema(
     "serialNumber string, sensorReadingTime bigint, distanceFromObject int, user string, "
     "x float, y float, z float")
 # Columns that identify a person and must not reach the research table.
@@ -46,9 +47,9 @@ def zone_path(spark: SparkSession, tables_dir: str, entity: str, zone: str) -> s
     return output_dir(spark, tables_dir, "lake", entity, zone)
 
 
-def _write_zone(spark: SparkSession, df: DataFrame, path: str, schema: StructType) -> DataFrame:
-    write_json_zone(df.select(*schema.fieldNames()), path)
-    return spark.read.schema(schema).json(path)
+def _write_zone(spark: SparkSession, df: DataFrame, path: str, zone_schema: StructType) -> DataFrame:
+    write_json_zone(df.select(*zone_schema.fieldNames()), path)
+    return spark.read.schema(zone_schema).json(path)
 
 
 # --------------------------------------------------------------------------- transforms

@@ -461,3 +461,18 @@ def customer_spend(spark: SparkSession, tables_dir: str, customer: int = 2) -> D
 CUSTOMER_SPEND_SQL = f"""
 SELECT cust AS customer_key, CAST(sum(amount) AS DECIMAL(38,2)) AS total FROM {_PAY} p WHERE cust = 2 GROUP BY 1
 """
+
+
+def movie_languages(films: DataFrame, languages: DataFrame) -> DataFrame:
+    """Films with their language (required) and original language (optional).
+
+    The language table plays two roles: an inner join for the language and a
+    left join for the original language, which may be NULL.
+    """
+    lang = languages.select(F.col("language_id").alias("l_id"), F.col("name").alias("language"))
+    orig = languages.select(F.col("language_id").alias("o_id"), F.col("name").alias("original_language"))
+    joined = join_dimension(films, lang, [("language_id", "l_id")], "inner")
+    joined = join_dimension(joined, orig, [("original_language_id", "o_id")], "left")
+    return joined.select(F.col("p_partkey").alias("movie_key"), F.col("p_partkey").alias("film_id"),
+                         F.col("p_name").alias("title"), F.col("p_type").alias("rating"), "language",
+                         "original_language")
