@@ -323,8 +323,10 @@ def song_listeners(spark: SparkSession, tables_dir: str, buckets: int | None = N
 SONG_LISTENERS_SQL = """
 WITH p AS (SELECT song, CAST(userId AS BIGINT) AS userId, ts, sessionId, itemInSession, firstName, lastName
            FROM song_log WHERE artist IS NOT NULL AND regexp_full_match(userId, '[0-9]+')),
-n AS (SELECT userId, arg_max(firstName, (ts, sessionId, itemInSession)) AS firstName,
-             arg_max(lastName, (ts, sessionId, itemInSession)) AS lastName FROM p GROUP BY userId)
+n AS (SELECT userId, firstName, lastName FROM (
+        SELECT *, row_number() OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC,
+                                     firstName DESC NULLS LAST, lastName DESC NULLS LAST) AS rn FROM p)
+      WHERE rn = 1)
 SELECT DISTINCT p.song, p.userId, n.firstName, n.lastName FROM p JOIN n USING (userId)
 """
 

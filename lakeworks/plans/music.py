@@ -307,12 +307,13 @@ def user_latest_level(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 USER_LATEST_LEVEL_SQL = """
-SELECT TRY_CAST(userId AS INTEGER) AS user_id,
-       arg_max(firstName, (ts, sessionId, itemInSession)) AS first_name,
-       arg_max(lastName, (ts, sessionId, itemInSession)) AS last_name,
-       arg_max(gender, (ts, sessionId, itemInSession)) AS gender,
-       arg_max(level, (ts, sessionId, itemInSession)) AS level
-FROM song_log WHERE page = 'NextSong' AND userId <> '' GROUP BY 1
+SELECT user_id, first_name, last_name, gender, level FROM (
+  SELECT TRY_CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, gender, level,
+         row_number() OVER (PARTITION BY TRY_CAST(userId AS INTEGER)
+                            ORDER BY ts DESC, sessionId DESC, itemInSession DESC, firstName DESC NULLS LAST,
+                                     lastName DESC NULLS LAST, gender DESC NULLS LAST, level DESC NULLS LAST) AS rn
+  FROM song_log WHERE page = 'NextSong' AND userId <> '')
+WHERE rn = 1
 """
 
 

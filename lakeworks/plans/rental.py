@@ -48,7 +48,7 @@ def customer_geography(customer: DataFrame, nation: DataFrame, region: DataFrame
                          nation.select("n_nationkey", "n_name", "n_regionkey"),
                          [("c_nationkey", "n_nationkey")])
     cols = ["c_custkey", "c_name", F.col("n_name").alias("city"),
-            F.concat_ws(" ", "n_name", "c_mktsegment").alias("district")]
+            F.concat("n_name", F.lit(" "), "c_mktsegment").alias("district")]
     if region is not None:
         geo = join_dimension(geo, region.select("r_regionkey", "r_name"), [("n_regionkey", "r_regionkey")])
         cols.append(F.col("r_name").alias("country"))
@@ -72,7 +72,7 @@ def _revenue(df: DataFrame, *dims: str) -> DataFrame:
 
 
 def _top_cells(cells: DataFrame, dims: list[str], k: int = 20) -> DataFrame:
-    order = [F.col("revenue").desc()] + [F.col(d).asc() for d in dims]
+    order = [F.col("revenue").desc_nulls_last()] + [F.col(d).asc_nulls_last() for d in dims]
     return top_k(cells.select(*dims, "revenue"), order, k)
 
 
@@ -107,7 +107,7 @@ def olap_slice(spark: SparkSession, tables_dir: str, rating: str = "PROMO") -> D
     """One rating fixed: revenue by day, rating and city, twenty largest cells."""
     view = olap_view(spark, tables_dir).filter(F.col("rating") == rating)
     cells = _revenue(view, "day", "rating", "city")
-    order = [F.col("revenue").desc(), F.col("day").asc(), F.col("city").asc()]
+    order = [F.col("revenue").desc_nulls_last(), F.col("day").asc_nulls_last(), F.col("city").asc_nulls_last()]
     return top_k(cells.select("day", "rating", "city", "revenue"), order, 20)
 
 
@@ -372,7 +372,7 @@ def top_districts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     customer, nation = _t(spark, tables_dir, "customer", "nation")
     counts = (customer_geography(customer, nation).groupBy("district")
               .agg(F.count(F.lit(1)).alias("addresses")))
-    return top_k(counts, [F.col("addresses").desc(), F.col("district").asc()], k)
+    return top_k(counts, [F.col("addresses").desc_nulls_last(), F.col("district").asc_nulls_last()], k)
 
 
 TOP_DISTRICTS_SQL = """
@@ -388,7 +388,7 @@ def top_titles(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     lineitem, orders, part = _t(spark, tables_dir, "lineitem", "orders", "part")
     pays = join_dimension(payments(lineitem, orders), part.select("p_partkey", F.col("p_name").alias("title")),
                           [("film", "p_partkey")])
-    return top_k(_revenue(pays, "title"), [F.col("revenue").desc(), F.col("title").asc()], k)
+    return top_k(_revenue(pays, "title"), [F.col("revenue").desc_nulls_last(), F.col("title").asc_nulls_last()], k)
 
 
 TOP_TITLES_SQL = _top_sql("title", "title", source=f"(SELECT pt.p_name AS title, p.amount FROM {_PAY} p "
@@ -400,7 +400,7 @@ def top_cities(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     lineitem, orders, customer, nation = _t(spark, tables_dir, "lineitem", "orders", "customer", "nation")
     pays = join_dimension(payments(lineitem, orders), customer_geography(customer, nation),
                           [("customer", "c_custkey")])
-    return top_k(_revenue(pays, "city"), [F.col("revenue").desc(), F.col("city").asc()], k)
+    return top_k(_revenue(pays, "city"), [F.col("revenue").desc_nulls_last(), F.col("city").asc_nulls_last()], k)
 
 
 TOP_CITIES_SQL = _top_sql("city", "city", source=f"""(SELECT n.n_name AS city, p.amount FROM {_PAY} p
@@ -411,7 +411,7 @@ def revenue_by_month(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     """Revenue by month number with years merged; the ten best months."""
     lineitem, orders = _t(spark, tables_dir, "lineitem", "orders")
     pays = payments(lineitem, orders).withColumn("month", F.month("pay_date").cast("int"))
-    return top_k(_revenue(pays, "month"), [F.col("revenue").desc(), F.col("month").asc()], k)
+    return top_k(_revenue(pays, "month"), [F.col("revenue").desc_nulls_last(), F.col("month").asc_nulls_last()], k)
 
 
 REVENUE_BY_MONTH_SQL = _top_sql("month", "month", source=f"(SELECT CAST(month(d) AS INTEGER) AS month, amount "
@@ -421,7 +421,7 @@ REVENUE_BY_MONTH_SQL = _top_sql("month", "month", source=f"(SELECT CAST(month(d)
 def revenue_3nf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue by title, customer city and month, joining the normalised tables."""
     view = olap_view(spark, tables_dir).withColumn("month", F.month("day").cast("int"))
-    return _revenue(view, "title", "city", "month").orderBy("title", "city", "month")
+    return _revenue(view, "title", "city", "month").orderBy(*[F.col(c).asc_nulls_last() for c in ("title", "city", "month")])
 
 
 REVENUE_3NF_SQL = f"""
@@ -435,10 +435,12 @@ def revenue_from_star(fact: DataFrame, movies: DataFrame, customers: DataFrame,
     joined = join_dimension(fact, movies.select(F.col("movie_key").alias("m_key"), "title"), [("movie_key", "m_key")])
     joined = join_dimension(joined, customers.select(F.col("customer_key").alias("c_key"), "city"),
                             [("customer_key", "c_key")])
-    joined = join_dimension(joined, dates.select(F.col("date_key").alias("d_key"), "month"), [("date_key", "d_key")])
+    # A payment without a date keeps its revenue under an unknown (NULL) month.
+    joined = join_dimension(joined, dates.select(F.col("date_key").alias("d_key"), "month"), [("date_key", "d_key")],
+                            "left")
     return (joined.groupBy("title", "city", F.col("month").cast("int").alias("month"))
             .agg(F.sum("sales_amount").cast(REVENUE).alias("revenue"))
-            .orderBy("title", "city", "month"))
+            .orderBy(*[F.col(c).asc_nulls_last() for c in ("title", "city", "month")]))
 
 
 def revenue_star(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -195,7 +195,8 @@ def drill(t: SsbTables, cities: tuple[str, ...] = ("NATION_15", "NATION_20"),
     lo = join_dimension(lo, t.supplier.filter(F.col("s_city").isin(*cities)), [("lo_suppkey", "s_suppkey")])
     return (lo.groupBy("c_city", "s_city", F.col("d_year").cast("int").alias("year"))
             .agg(F.sum("lo_revenue").alias("revenue"))
-            .orderBy(F.col("year").asc(), F.col("revenue").desc(), F.col("c_city").asc(), F.col("s_city").asc()))
+            .orderBy(F.col("year").asc_nulls_last(), F.col("revenue").desc_nulls_last(),
+                     F.col("c_city").asc_nulls_last(), F.col("s_city").asc_nulls_last()))
 
 
 def ssb_drill(spark: SparkSession, tables_dir: str, layout: str = "plain",
@@ -226,7 +227,7 @@ def same_dist(t: SsbTables) -> DataFrame:
     lo = t.lineorder.join(t.part.select("p_partkey"), F.col("lo_partkey") == F.col("p_partkey"), "left_semi")
     return (lo.groupBy("lo_orderdate").agg(F.sum(F.col("lo_extendedprice") * F.col("lo_discount")).alias("revenue"))
             .select(F.to_date(F.col("lo_orderdate").cast("string"), "yyyyMMdd").alias("orderdate"), "revenue")
-            .orderBy("orderdate"))
+            .orderBy(F.col("orderdate").asc_nulls_last()))
 
 
 def ssb_same_dist(spark: SparkSession, tables_dir: str, layout: str = "tuned") -> DataFrame:

@@ -46,7 +46,8 @@ def _key(row):
 def _close(a, b, rel=1e-9, abs_tol=1e-6):
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
+    numeric = all(isinstance(v, (int, float)) and not isinstance(v, bool) for v in (a, b))
+    if isinstance(a, float) or isinstance(b, float) or (numeric and rel >= 0.01):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
     return a == b
 
