@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from lakeworks.functions import whole_number, try_cast
 from lakeworks.session import output_dir, read_table
 from lakeworks.sinks.files import write_parquet
-from lakeworks.sources.text import (explode_json_objects, files_under, json_leftover, json_value_map,
-                                    value_ignoring_case)
+from lakeworks.sources.text import (explode_json_objects, files_under, json_object_runs, keys_and_values,
+                                    leftover_after, value_ignoring_case)
 
 LOG_JSON_PREFIX = "log_json/"
 
@@ -42,31 +42,27 @@ def convert(text: Column, to_type: str) -> Column:
 
 
 def log_objects(lines: DataFrame) -> DataFrame:
-    """Complete objects of the landed log lines with their parsed key/value entries."""
+    """Complete objects of the landed log lines with their lower-cased keys and values (``kv``)."""
     objs = explode_json_objects(files_under(lines, LOG_JSON_PREFIX))
-    return objs.withColumn("entries", F.map_entries(json_value_map(F.col("obj"))))
+    return objs.withColumn("kv", keys_and_values(F.col("obj")))
 
 
 def staged_events(objects: DataFrame) -> DataFrame:
     """Typed staging rows, one per parsed object; keys match columns ignoring case."""
-    parsed = objects.filter(F.col("entries").isNotNull())
-    cols = [convert(value_ignoring_case(F.col("entries"), name), t).alias(name)
-            for name, t in LOG_STAGING_COLUMNS]
+    parsed = objects.filter(F.col("kv.k").isNotNull())
+    cols = [convert(value_ignoring_case(F.col("kv"), name), t).alias(name) for name, t in LOG_STAGING_COLUMNS]
     return parsed.select(*cols, "path")
 
 
-def _object_faults(objects: DataFrame) -> DataFrame:
-    checks = [F.when(F.col("entries").isNull(), F.lit("malformed JSON object"))]
+def _object_faults(kv: Column) -> Column:
+    """Reasons a parsed object (:func:`keys_and_values`) does not load cleanly; empty when it loads."""
+    checks = [F.when(kv["k"].isNull(), F.lit("malformed JSON object"))]
     for name, t in LOG_STAGING_COLUMNS:
         if t == "string":
             continue
-        raw = value_ignoring_case(F.col("entries"), name)
-        checks.append(F.when(F.col("entries").isNotNull() & raw.isNotNull() & convert(raw, t).isNull(),
-                             F.lit(f"value of {name} is not {t}")))
-    faults = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return (objects.select("path", "line_no", faults.alias("faults"))
-            .filter(F.size("faults") > 0)
-            .select("path", "line_no", F.explode("faults").alias("reason")))
+        raw = value_ignoring_case(kv, name)
+        checks.append(F.when(raw.isNotNull() & convert(raw, t).isNull(), F.lit(f"value of {name} is not {t}")))
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
 def load_rejects(lines: DataFrame) -> DataFrame:
@@ -74,17 +70,20 @@ def load_rejects(lines: DataFrame) -> DataFrame:
 
     A line is rejected when something other than complete objects remains
     on it (a cut-off or malformed tail) or when an object fails to parse or
-    holds a value that does not convert.  Blank lines are skipped.
+    holds a value that does not convert.  Blank lines are skipped.  Each
+    line is judged on its own, so this is a narrow map with no shuffle.
     """
     log_lines = files_under(lines, LOG_JSON_PREFIX).filter(F.trim("text") != "")
-    tails = (log_lines.filter(json_leftover(F.col("text")) != "")
-             .select("path", "line_no", F.lit("cut-off or malformed JSON after the complete objects")
-                     .alias("reason")))
-    faults = _object_faults(log_objects(lines))
-    reasons = (tails.unionByName(faults).groupBy("path", "line_no")
-               .agg(F.concat_ws("; ", F.array_sort(F.collect_set("reason"))).alias("reason")))
-    return (reasons.join(log_lines.select("path", "line_no", "text"), ["path", "line_no"])
-            .select("path", "line_no", "text", "reason"))
+    runs = json_object_runs(F.col("text"))
+    tail = F.when(leftover_after(F.col("text"), runs) != "",
+                  F.array(F.lit("cut-off or malformed JSON after the complete objects")))
+    parsed = F.transform(runs, lambda o: keys_and_values(F.trim(o)))
+    faults = F.flatten(F.transform(F.col("parsed"), _object_faults))
+    reasons = F.array_distinct(F.concat(F.coalesce(F.col("tail"), F.array().cast("array<string>")), faults))
+    return (log_lines.select("path", "line_no", "text", parsed.alias("parsed"), tail.alias("tail"))
+            .select("path", "line_no", "text", reasons.alias("reasons"))
+            .filter(F.size("reasons") > 0)
+            .select("path", "line_no", "text", F.concat_ws("; ", "reasons").alias("reason")))
 
 
 def log_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

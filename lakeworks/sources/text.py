@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # A flat JSON object: braces around anything but braces and quotes, or strings.
 JSON_OBJECT = r'\{[^{}"]*+(?:' + JSON_STRING + r'[^{}"]*+)*+\}'
-# Objects written back to back: each match must start where the previous ended
-# (\G), so a cut-off object stops the run and nothing inside it is mistaken
-# for a later object, even when a string holds '}{'.
-OBJECT_RUN = r'\G\s*+(' + JSON_OBJECT + r')'
 
 
 def files_under(lines: DataFrame, prefix: str) -> DataFrame:
@@ -51,16 +47,30 @@ def csv_field_count(text: Column) -> Column:
     return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
 
 
+def json_object_runs(text: Column) -> Column:
+    """The complete objects at the start of a line, each with the blanks before it, in order.
+
+    Objects are written back to back: each match must start where the
+    previous one ended (``\\G``), so a cut-off object stops the run and nothing
+    inside it is mistaken for a later object, even when a string holds '}{'.
+    """
+    return F.regexp_extract_all(text, F.lit(r'(\G\s*+' + JSON_OBJECT + r')'), 1)
+
+
 def json_objects(text: Column) -> Column:
     """Array of the complete JSON objects at the start of a line, in order."""
-    return F.regexp_extract_all(text, F.lit(OBJECT_RUN), 1)
+    return F.transform(json_object_runs(text), lambda m: F.trim(m))
+
+
+def leftover_after(text: Column, runs: Column) -> Column:
+    """What remains of a line after ``runs`` (from :func:`json_object_runs`), trimmed."""
+    used = F.aggregate(F.transform(runs, lambda m: F.length(m)), F.lit(0), lambda a, b: a + b)
+    return F.trim(F.substring(text, used + 1, 1 << 30))
 
 
 def json_leftover(text: Column) -> Column:
     """What remains of a line after its run of complete objects (a cut-off tail), trimmed."""
-    matched = F.regexp_extract_all(text, F.lit(r'(\G\s*+' + JSON_OBJECT + r')'), 1)
-    used = F.aggregate(F.transform(matched, lambda m: F.length(m)), F.lit(0), lambda a, b: a + b)
-    return F.trim(F.substring(text, used + 1, 1 << 30))
+    return leftover_after(text, json_object_runs(text))
 
 
 def explode_json_objects(lines: DataFrame) -> DataFrame:
@@ -74,8 +84,13 @@ def json_value_map(obj: Column) -> Column:
     return F.from_json(obj, "map<string,string>", {"mode": "PERMISSIVE"})
 
 
-def value_ignoring_case(entries: Column, name: str) -> Column:
-    """Value of the last key equal to ``name`` ignoring case, from ``map_entries`` of an object."""
-    wanted = name.lower()
-    hits = F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(wanted))
-    return F.try_element_at(hits, F.lit(-1))["value"]
+def keys_and_values(obj: Column) -> Column:
+    """Struct of a flat object's lower-cased keys ``k`` and values ``v`` (NULL arrays on bad JSON)."""
+    m = json_value_map(obj)
+    return F.struct(F.transform(F.map_keys(m), lambda k: F.lower(k)).alias("k"), F.map_values(m).alias("v"))
+
+
+def value_ignoring_case(kv: Column, name: str) -> Column:
+    """Value of the first key equal to ``name`` ignoring case, from :func:`keys_and_values`."""
+    pos = F.array_position(kv["k"], F.lit(name.lower())).cast("int")
+    return F.when(pos > 0, F.element_at(kv["v"], pos))
