@@ -18,14 +18,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 200_000
 DEFAULT_SALT_BUCKETS = 16
 _SALT = "__salt"
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; reads no more than ``rows + 1`` rows."""
-    return df.limit(rows + 1).count() <= rows
+    """True when ``df`` has at most ``rows`` rows.
+
+    Runs as an incremental collect of a constant column with a limit: Spark
+    scans one partition, then more only while fewer than ``rows + 1`` rows
+    were found, so a large table is rejected after reading a few splits and
+    at most ``rows + 1`` one-byte rows reach the driver.  Use it on tables
+    read from storage (optionally filtered or projected); a side computed
+    from the fact itself is better left to adaptive execution.
+    """
+    return len(df.select(F.lit(1).alias("one")).limit(rows + 1).collect()) <= rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -259,15 +259,15 @@ def catalogue_size_check(spark: SparkSession, tables_dir: str, expected_songs: i
         users = users_from_plays(log).agg(F.count_distinct("user_id")).first()[0]
         expected_songs = songs if expected_songs is None else expected_songs
         expected_users = users if expected_users is None else expected_users
-    observed = (catalog.agg(F.count_distinct("song_id").alias("songs"))
-                .crossJoin(log.filter(F.col("userId") != "")
-                           .agg(F.count_distinct("userId").alias("users"))))
-    pairs = F.array(
-        F.struct(F.lit("distinct_songs").alias("check"), F.col("songs").cast("bigint").alias("observed"),
-                 F.lit(expected_songs).cast("bigint").alias("expected")),
-        F.struct(F.lit("distinct_users").alias("check"), F.col("users").cast("bigint").alias("observed"),
-                 F.lit(expected_users).cast("bigint").alias("expected")))
-    report = observed.select(F.inline(pairs)).withColumn("passed", F.col("observed") == F.col("expected"))
+    songs_seen = catalog.agg(F.count_distinct("song_id").alias("observed"))
+    users_seen = log.filter(F.col("userId") != "").agg(F.count_distinct("userId").alias("observed"))
+    report = None
+    for name, seen, expected in (("distinct_songs", songs_seen, expected_songs),
+                                 ("distinct_users", users_seen, expected_users)):
+        row = seen.select(F.lit(name).alias("check"), F.col("observed").cast("bigint").alias("observed"),
+                          F.lit(expected).cast("bigint").alias("expected"))
+        report = row if report is None else report.unionByName(row)
+    report = report.withColumn("passed", F.col("observed") == F.col("expected"))
     path = output_dir(spark, tables_dir, "warehouse", "catalogue_size_check")
     write_parquet(report, path)
     report = spark.read.parquet(path)

@@ -431,13 +431,19 @@ FROM {_OLAP} v GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 
 
 def revenue_from_star(fact: DataFrame, movies: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
-    """Revenue by title, city and month from the star; equals the normalised report."""
-    joined = join_dimension(fact, movies.select(F.col("movie_key").alias("m_key"), "title"), [("movie_key", "m_key")])
-    joined = join_dimension(joined, customers.select(F.col("customer_key").alias("c_key"), "city"),
-                            [("customer_key", "c_key")])
+    """Revenue by title, city and month from the star; equals the normalised report.
+
+    The dimensions may be computed from the same inputs as the fact, so no
+    size check runs ahead of the joins; adaptive execution broadcasts a side
+    whose measured shuffle output turns out small.
+    """
+    m = movies.select(F.col("movie_key").alias("m_key"), "title")
+    c = customers.select(F.col("customer_key").alias("c_key"), "city")
+    d = dates.select(F.col("date_key").alias("d_key"), "month")
+    joined = fact.join(m, fact["movie_key"] == m["m_key"], "inner")
+    joined = joined.join(c, joined["customer_key"] == c["c_key"], "inner")
     # A payment without a date keeps its revenue under an unknown (NULL) month.
-    joined = join_dimension(joined, dates.select(F.col("date_key").alias("d_key"), "month"), [("date_key", "d_key")],
-                            "left")
+    joined = joined.join(d, joined["date_key"] == d["d_key"], "left")
     return (joined.groupBy("title", "city", F.col("month").cast("int").alias("month"))
             .agg(F.sum("sales_amount").cast(REVENUE).alias("revenue"))
             .orderBy(*[F.col(c).asc_nulls_last() for c in ("title", "city", "month")]))
