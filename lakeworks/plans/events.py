@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions import epoch_ms_to_date, epoch_ms_to_hour_of_day, event_flag, is_digits, try_cast
+from lakeworks.functions import (epoch_ms_to_date, epoch_ms_to_hour_of_day, epoch_ms_to_timestamp, event_flag,
+                                 is_digits, try_cast)
 from lakeworks.operators.keys import latest_per_key
 from lakeworks.operators.ranking import rows_with_max
 from lakeworks.operators.windows import count_at_or_after, count_up_to
@@ -445,3 +446,47 @@ def event_history_load(spark: SparkSession, tables_dir: str, buckets: int | None
     written = spark.read.option("header", "true").csv(out("plays"))
     return count_rows("table_name", {"plays": written, "session_item": t_items,
                                      "user_session_playlist": t_playlist, "song_listeners": t_listeners})
+
+
+# --------------------------------------------------------------------------- sessions and artists
+
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per known user's session: first and last event time, events, plays and distinct songs played.
+
+    A grouped aggregate with a map-side partial step; the busiest user is
+    spread over their many sessions.
+    """
+    log = _log(spark, tables_dir).filter(F.col("userId") != "")
+    is_play = F.col("page") == PLAY_PAGE
+    return (log.groupBy("userId", "sessionId")
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                 F.count(F.lit(1)).alias("events"), F.count_if(is_play).alias("plays"),
+                 F.count_distinct(F.when(is_play, F.col("song"))).alias("distinct_songs"))
+            .select("userId", "sessionId", epoch_ms_to_timestamp("first_ts").alias("session_start"),
+                    epoch_ms_to_timestamp("last_ts").alias("session_end"),
+                    ((F.col("last_ts") - F.col("first_ts")) / F.lit(1000)).alias("duration_seconds"),
+                    "events", "plays", "distinct_songs"))
+
+
+SESSION_SUMMARY_SQL = """
+SELECT userId, sessionId, make_timestamp((min(ts) // 1000) * 1000000) AS session_start,
+       make_timestamp((max(ts) // 1000) * 1000000) AS session_end,
+       (max(ts) - min(ts)) / 1000.0 AS duration_seconds, count(*) AS events,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT CASE WHEN page = 'NextSong' THEN song END) AS distinct_songs
+FROM song_log WHERE userId <> '' GROUP BY 1, 2
+"""
+
+
+def artist_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per artist: plays and distinct known listeners."""
+    plays = _plays(_log(spark, tables_dir)).filter(F.col("artist").isNotNull())
+    return plays.groupBy("artist").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("listeners"))
+
+
+ARTIST_REACH_SQL = """
+SELECT artist, count(*) AS plays, count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners
+FROM song_log WHERE page = 'NextSong' AND artist IS NOT NULL GROUP BY 1
+"""

@@ -280,3 +280,21 @@ def parse_customer_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_parquet(customer_export_rejects(lines),
                   output_dir(spark, tables_dir, "lake", "customer", "landing_rejects"))
     return customer_export_records(lines)
+
+
+def consent_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed customer records by research-consent state (consented, refused with 0, absent)."""
+    customers = read_table(spark, tables_dir, "customer_landing")
+    consent = F.col("shareWithResearchAsOfDate")
+    state = (F.when(consent.isNull(), F.lit("absent")).when(consent == 0, F.lit("refused"))
+             .otherwise(F.lit("consented")))
+    return customers.groupBy(state.alias("consent")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("email").alias("emails"))
+
+
+CONSENT_PROFILE_SQL = """
+SELECT CASE WHEN shareWithResearchAsOfDate IS NULL THEN 'absent'
+            WHEN shareWithResearchAsOfDate = 0 THEN 'refused' ELSE 'consented' END AS consent,
+       count(*) AS records, count(DISTINCT email) AS emails
+FROM customer_landing GROUP BY 1
+"""

@@ -150,8 +150,11 @@ SELECT t AS start_time, {_TIME_PARTS} FROM s
 def warehouse_tables(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """The five warehouse tables of the current version, by table name."""
     fact = songplays(log, catalog)
+    # The left join keeps every play, so the fact's start times are the plays' own:
+    # the time dimension needs no second pass through the catalogue join.
+    starts = _plays(log).select(epoch_ms_to_timestamp("ts").alias("start_time"))
     return {"songplays": fact, "users": users_from_plays(log), "songs": songs_table(catalog),
-            "artists": artists_table(catalog), "time": time_rows(fact.select("start_time"))}
+            "artists": artists_table(catalog), "time": time_rows(starts)}
 
 
 def music_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:

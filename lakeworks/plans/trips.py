@@ -65,3 +65,18 @@ def station_trip_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STATION_TRIP_FACTS_SQL = TRIP_DURATION_FACTS_SQL.replace("bikeid", "from_station_id")
+
+
+def station_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per (start station, end station) with the mean duration; round trips flagged."""
+    trips = read_table(spark, tables_dir, "bike_trips")
+    return (trips.groupBy("from_station_id", "to_station_id")
+            .agg(F.count(F.lit(1)).alias("trips"), F.avg(duration_seconds("tripduration")).alias("average_tripduration"))
+            .withColumn("round_trip", F.col("from_station_id") == F.col("to_station_id")))
+
+
+STATION_ROUTES_SQL = f"""
+SELECT from_station_id, to_station_id, count(*) AS trips, avg({_DURATION}) AS average_tripduration,
+       from_station_id = to_station_id AS round_trip
+FROM bike_trips GROUP BY 1, 2
+"""
