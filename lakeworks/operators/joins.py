@@ -48,7 +48,7 @@ def _pairs(on: Sequence[str | tuple[str, str]]) -> list[tuple[str, str]]:
 def skew_safe_join(big: DataFrame, small: DataFrame, on: Sequence[str | tuple[str, str]],
                    how: str = "inner", *, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-                   extra: Column | None = None) -> DataFrame:
+                   extra: Column | None = None, size_probe: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` with ``small`` on column pairs ``(big_col, small_col)``.
 
     ``how`` is one of ``inner``, ``left``, ``left_semi`` or ``left_anti``; the
@@ -56,9 +56,12 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: Sequence[str | tuple[st
     Key columns of both sides are kept (unless the join is a semi or anti join),
     so give the two sides distinct column names when both are needed.
     ``extra`` is an optional further predicate over both sides.
+    ``size_probe`` is a cheaper DataFrame with at least as many rows as
+    ``small`` (for example the table that ``small`` deduplicates); when given,
+    its size is checked instead, so ``small`` is not computed twice.
     """
     pairs = _pairs(on)
-    if has_at_most(small, max_broadcast_rows):
+    if has_at_most(small if size_probe is None else size_probe, max_broadcast_rows):
         right = F.broadcast(small)
         cond = [big[b] == right[s] for b, s in pairs]
         if extra is not None:

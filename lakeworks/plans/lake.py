@@ -68,8 +68,8 @@ def readings_of(readings: DataFrame, customers: DataFrame) -> DataFrame:
     otherwise the join is salted so a user with a third of all readings is
     spread over many tasks.
     """
-    emails = customers.select(F.col("email").alias("c_email")).distinct()
-    return skew_safe_join(readings, emails, [("user", "c_email")], "left_semi")
+    emails = customers.select(F.col("email").alias("c_email"))
+    return skew_safe_join(readings, emails.distinct(), [("user", "c_email")], "left_semi", size_probe=emails)
 
 
 def customers_with_readings(customers: DataFrame, readings: DataFrame) -> DataFrame:
@@ -78,21 +78,31 @@ def customers_with_readings(customers: DataFrame, readings: DataFrame) -> DataFr
     return customers.join(users, customers["email"] == users["r_user"], "left_semi")
 
 
-def device_readings_of(steps: DataFrame, customers: DataFrame) -> DataFrame:
-    """Step-trainer readings of devices owned by ``customers`` (each reading kept once)."""
-    serials = customers.select(F.col("serialNumber").alias("c_serial")).distinct()
-    return skew_safe_join(steps, serials, [("serialNumber", "c_serial")], "left_semi")
+def device_readings_of(steps: DataFrame, customers: DataFrame,
+                       customers_bound: DataFrame | None = None) -> DataFrame:
+    """Step-trainer readings of devices owned by ``customers`` (each reading kept once).
+
+    ``customers_bound`` is a cheaper superset of ``customers`` used for the
+    broadcast size check.
+    """
+    serials = customers.select(F.col("serialNumber").alias("c_serial"))
+    probe = serials if customers_bound is None else customers_bound
+    return skew_safe_join(steps, serials.distinct(), [("serialNumber", "c_serial")], "left_semi",
+                          size_probe=probe)
 
 
-def paired_readings(accel: DataFrame, customers: DataFrame, steps: DataFrame) -> DataFrame:
+def paired_readings(accel: DataFrame, customers: DataFrame, steps: DataFrame,
+                    customers_bound: DataFrame | None = None) -> DataFrame:
     """Each device reading paired with the owner's phone reading of the same millisecond.
 
     ``accel ⋈ customers`` on email (customers broadcast or salted against the
     hot user), then ``⋈ steps`` on (serial number, time), a key with so many
     values that it spreads evenly.  Multiplicities are those of the joins.
+    ``customers_bound`` is a cheaper superset of ``customers`` used to decide
+    whether they can be broadcast.
     """
     owners = customers.select(F.col("email").alias("c_email"), F.col("serialNumber").alias("c_serial"))
-    with_device = skew_safe_join(accel, owners, [("user", "c_email")], "inner")
+    with_device = skew_safe_join(accel, owners, [("user", "c_email")], "inner", size_probe=customers_bound)
     s = steps.select(F.col("serialNumber").alias("s_serial"), "sensorReadingTime", "distanceFromObject")
     joined = with_device.join(s, (with_device["c_serial"] == s["s_serial"])
                               & (with_device["timeStamp"] == s["sensorReadingTime"]), "inner")
@@ -152,7 +162,7 @@ def step_trainer_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     customers, accel, steps = _landing(spark, tables_dir)
     trusted = consenting(customers)
     curated = customers_with_readings(trusted, readings_of(accel, trusted))
-    return _write_zone(spark, device_readings_of(steps, curated),
+    return _write_zone(spark, device_readings_of(steps, curated, trusted),
                        zone_path(spark, tables_dir, "step_trainer", "trusted"), STEP_TRAINER_SCHEMA)
 
 
@@ -164,7 +174,7 @@ def _curated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     trusted = consenting(customers)
     trusted_accel = readings_of(accel, trusted)
     curated = customers_with_readings(trusted, trusted_accel)
-    return paired_readings(trusted_accel, curated, device_readings_of(steps, curated))
+    return paired_readings(trusted_accel, curated, device_readings_of(steps, curated, trusted), trusted)
 
 
 def machine_learning_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,10 +224,11 @@ def sensor_lake_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_device_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose user email or device serial number belongs to no landed customer."""
     customers, accel, steps = _landing(spark, tables_dir)
-    emails = customers.select(F.col("email").alias("c_email")).distinct()
-    serials = customers.select(F.col("serialNumber").alias("c_serial")).distinct()
-    orphan_accel = skew_safe_join(accel, emails, [("user", "c_email")], "left_anti")
-    orphan_steps = skew_safe_join(steps, serials, [("serialNumber", "c_serial")], "left_anti")
+    emails = customers.select(F.col("email").alias("c_email"))
+    serials = customers.select(F.col("serialNumber").alias("c_serial"))
+    orphan_accel = skew_safe_join(accel, emails.distinct(), [("user", "c_email")], "left_anti", size_probe=emails)
+    orphan_steps = skew_safe_join(steps, serials.distinct(), [("serialNumber", "c_serial")], "left_anti",
+                                  size_probe=serials)
     return count_rows("table_name", {"accelerometer_landing": orphan_accel,
                                      "step_trainer_landing": orphan_steps}, "orphan_rows")
 

@@ -60,12 +60,14 @@ def accelerometer_trusted_stream(spark: SparkSession, tables_dir: str) -> DataFr
 # --------------------------------------------------------------------------- play fact
 
 def incremental_fact_load(spark: SparkSession, landing_dir: str, log_schema: StructType, catalog: DataFrame,
-                          fact_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                          fact_dir: str, checkpoint: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Append the plays of newly landed log files to the fact table; earlier rows are never rewritten.
 
     Each file's plays become fact rows exactly as in the batch fact job
     (left join to the static catalogue), with their own event times even
-    when they arrive late.  Returns the fact table.
+    when they arrive late.  A backlog is taken ``max_files_per_trigger``
+    files per micro-batch, so catching up never builds one huge batch.
+    Returns the fact table.
     """
     stream = file_stream(spark, landing_dir, log_schema, max_files_per_trigger=max_files_per_trigger)
     _run_available(songplays(stream, catalog), "parquet", fact_dir, checkpoint)
@@ -81,7 +83,10 @@ def hourly_play_counts(spark: SparkSession, landing_dir: str, log_schema: Struct
 
     A watermarked one-hour window aggregate keeps per-hour counts in the
     checkpointed state store; hours older than the watermark are finalised
-    and their state dropped.  Each micro-batch writes the hours it changed
+    and their state dropped.  The watermark assumes files arrive in hour
+    order; a backlog landed all at once should be read in one batch (the
+    default) or capped with ``max_files_per_trigger`` only when its files'
+    modification times follow their hours.  Each micro-batch writes the hours it changed
     into its own ``batch_id`` partition (rewritten whole on a retry, so a
     replay cannot double count); the current count of an hour is the one
     written by its latest batch.
