@@ -41,3 +41,17 @@ def dedupe_by_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | st
                       *[F.col(c) for c in df.columns])
     best = df.groupBy(*key).agg(F.min(packed).alias("__best"))
     return best.select(*[F.col("__best")[c].alias(c) for c in df.columns])
+
+
+def key_lookup(table: DataFrame, keys: dict[str, object], order: Sequence[str] = ()) -> DataFrame:
+    """Rows of a keyed table with the given key values, in clustering order.
+
+    On a table bucketed by the partition key, an equality on that key reads
+    only the matching bucket.
+    """
+    cond = None
+    for name, value in keys.items():
+        part = F.col(name).isNull() if value is None else F.col(name) == F.lit(value)
+        cond = part if cond is None else cond & part
+    rows = table if cond is None else table.filter(cond)
+    return rows.orderBy(*order) if order else rows

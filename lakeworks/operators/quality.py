@@ -70,3 +70,26 @@ def raise_on_failure(report: DataFrame) -> None:
               .select("check").collect()]
     if failed:
         raise DataQualityError("data quality checks failed: " + ", ".join(sorted(failed)))
+
+
+def schema_check(df: DataFrame, expected: StructType) -> DataFrame:
+    """Compare a table's columns and types with the expected list.
+
+    One row per expected or actual column: ``column_name``, ``expected``
+    type, ``actual`` type (NULL when missing) and ``passed``.
+    """
+    actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    wanted = {f.name: f.dataType.simpleString() for f in expected.fields}
+    rows = [(name, wanted.get(name), actual.get(name), wanted.get(name) == actual.get(name))
+            for name in list(wanted) + [n for n in actual if n not in wanted]]
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, expected string, actual string, passed boolean")
+
+
+def foreign_key_check(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str, name: str) -> DataFrame:
+    """``name`` observes the non-NULL fact keys with no dimension row and passes when there are none."""
+    keys = dim.select(F.col(dim_key).alias("__k")).distinct()
+    orphans = fact.filter(F.col(fact_key).isNotNull()).join(keys, F.col(fact_key) == F.col("__k"), "left_anti")
+    return orphans.agg(F.count(F.lit(1)).alias("observed")).select(
+        F.lit(name).alias("check"), F.col("observed").cast("bigint").alias("observed"),
+        (F.col("observed") == 0).alias("passed"))

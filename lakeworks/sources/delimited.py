@@ -26,3 +26,19 @@ def load_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     if min_partitions is not None:
         typed = typed.repartition(min_partitions)
     return typed
+
+
+def read_csv_dir(spark: SparkSession, path: str, schema: StructType, header: bool = True,
+                 recursive: bool = True) -> DataFrame:
+    """Read every CSV file under a folder (and its sub-folders), skipping each file's header.
+
+    Fields are double-quoted with doubled quotes inside; blanks are kept as
+    they are; empty fields are NULL.  The source file of each row is kept in
+    ``source_file`` so rows can be traced and ordered by file.
+    """
+    df = (spark.read.schema(schema)
+          .option("header", str(header).lower()).option("escape", '"')
+          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+          .option("recursiveFileLookup", str(recursive).lower()).option("mode", "PERMISSIVE")
+          .csv(path))
+    return df.withColumn("source_file", F.col("_metadata.file_path"))
