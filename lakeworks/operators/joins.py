@@ -29,7 +29,7 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     Runs as an incremental collect of a constant column with a limit: Spark
     scans one partition, then more only while fewer than ``rows + 1`` rows
     were found, so a large table is rejected after reading a few splits and
-    at most ``rows + 1`` one-byte rows reach the driver.  Use it on tables
+    at most ``rows + 1`` one-byte rows reach the Spark driver.  Use it on tables
     read from storage (optionally filtered or projected); a side computed
     from the fact itself is better left to adaptive execution.
     """

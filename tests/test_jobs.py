@@ -121,3 +121,15 @@ def test_backfill_replaces_only_its_hours(spark, sf001):
     music.backfill_hour_range(spark, sf001, "2026-11-11 00:00", "2026-11-12 00:00")
     again = music.backfill_hour_range(spark, sf001, "2026-11-10 00:00", "2026-11-11 00:00").count()
     assert first == again and first > 0
+
+
+@pytest.mark.parametrize("query", [events.plays_by_hour, music.dim_time, music.fact_songplays,
+                                   rental.rental_dim_date, events.log_late_arrivals],
+                         ids=lambda q: q.__name__)
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, query):
+    utc = _bag(query(spark, sf001))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert _bag(query(spark, sf001)) == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
