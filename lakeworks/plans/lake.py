@@ -17,7 +17,7 @@ from lakeworks.functions import whole_number
 from lakeworks.operators.joins import skew_safe_join
 from lakeworks.plans.common import count_rows
 from lakeworks.schemas import schema
-from lakeworks.session import output_dir, read_table
+from lakeworks.session import materialize, output_dir, read_table
 from lakeworks.sinks.files import write_json_zone, write_parquet
 from lakeworks.sources.text import files_under, json_leftover, json_objects, json_value_map
 
@@ -173,7 +173,9 @@ def _curated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     customers, accel, steps = _landing(spark, tables_dir)
     trusted = consenting(customers)
     trusted_accel = readings_of(accel, trusted)
-    curated = customers_with_readings(trusted, trusted_accel)
+    # The curated customers are few but used twice; computing them once keeps
+    # the readings to one full scan plus one scan of the user column.
+    curated = materialize(customers_with_readings(trusted, trusted_accel))
     return paired_readings(trusted_accel, curated, device_readings_of(steps, curated, trusted), trusted)
 
 

@@ -351,12 +351,26 @@ def orphan_fact_rows(fact: DataFrame, customers: DataFrame, movies: DataFrame, s
 
 
 def rental_star_load(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Build and write the whole rental star, replacing earlier contents; report sizes and orphan keys."""
+    """Build and write the whole rental star, replacing earlier contents; report sizes and orphan keys.
+
+    The fact is written first and the date dimension is taken from its date
+    keys, so line items are joined to orders once.
+    """
     written = {}
-    for name, df in star_tables(spark, tables_dir, as_of).items():
+
+    def write(name: str, df: DataFrame) -> None:
         path = output_dir(spark, tables_dir, "rental", name)
         write_parquet(df, path)
         written[name] = spark.read.parquet(path)
+
+    tables = star_tables(spark, tables_dir, as_of)
+    write("fact_sales", tables["fact_sales"])
+    fact_days = written["fact_sales"].select(
+        F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("pay_date"))
+    write("dim_date", date_dimension(fact_days))
+    for name in ("dim_customer", "dim_movie", "dim_store"):
+        write(name, tables[name])
+    written = {name: written[name] for name in ("dim_date", "dim_customer", "dim_movie", "dim_store", "fact_sales")}
     counts = count_rows("table_name", written)
     orphans = orphan_fact_rows(written["fact_sales"], written["dim_customer"], written["dim_movie"],
                                written["dim_store"]).agg(F.count(F.lit(1)).alias("n"))

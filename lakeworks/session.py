@@ -53,6 +53,21 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For small derived tables that later steps use more than once: they are
+    read back from the checkpoint instead of being recomputed from the large
+    inputs, and a lost executor does not send the recomputation back to the
+    start.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(spark) + "/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def dataset_tag(tables_dir: str) -> str:
     """Short stable name for an input folder, so outputs of different inputs never mix."""
     clean = tables_dir.rstrip("/")
