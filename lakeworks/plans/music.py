@@ -17,7 +17,7 @@ from lakeworks.operators.keys import latest_per_key, surrogate_key
 from lakeworks.operators.quality import null_counts, raise_on_failure, table_checks
 from lakeworks.plans.common import count_rows, default_buckets, table_name
 from lakeworks.plans.events import file_hour_number
-from lakeworks.session import output_dir, read_table
+from lakeworks.session import materialize, output_dir, read_table
 from lakeworks.sinks.files import (append_new_keys, overwrite_partitions, upsert_by_key,
                                    write_keyed_table, write_parquet)
 
@@ -174,10 +174,12 @@ def music_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         written[name] = spark.read.parquet(paths[name])
     report = None
     for name, df in written.items():
-        part = table_checks(df, name)
+        part = table_checks(df, name).withColumn("table_name", F.lit(name))
         report = part if report is None else report.unionByName(part)
+    # One pass counts every table; the checks and the returned sizes both read that result.
+    report = materialize(report)
     raise_on_failure(report)
-    return count_rows("table_name", written)
+    return report.select("table_name", F.col("observed").alias("row_count"))
 
 
 # --------------------------------------------------------------------------- quality and layout
