@@ -79,16 +79,28 @@ def is_digits(c: str | Column) -> Column:
     return F.coalesce(_col(c).rlike("^[0-9]+$"), F.lit(False))
 
 
+# A decimal number as text: sign, integer digits, fraction digits, exponent; blanks around.
+_NUMBER = r"^\s*([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]{1,4}))?\s*$"
+
+
 def whole_number(text: str | Column, to_type: str = "bigint") -> Column:
     """Text to an integer type, NULL when it is not a whole number in range.
 
     Accepts signs, surrounding blanks, fractions of zero and exponents, so
-    ``'1793491234567.0'`` and ``'1.79349E+12'`` convert while ``'1.5'`` and
-    ``''`` do not.  Decimal arithmetic keeps every digit exact.
+    ``'1793491234567.0'`` and ``'1.79349E+12'`` convert while ``'1.5'``,
+    ``'3e-158'`` and ``''`` do not.  Wholeness is decided on the digits
+    themselves: the digits left after moving the decimal point by the
+    exponent must all be zeros, so no rounding can make a fraction whole.
     """
-    d = try_cast(F.trim(_col(text)), "decimal(38,9)")
-    whole = F.when(d == F.floor(d), d)
-    return try_cast(whole, to_type)
+    t = _col(text)
+    sign, int_digits, frac_digits, exponent = (F.regexp_extract(t, _NUMBER, i) for i in (1, 2, 3, 4))
+    digits = F.concat(int_digits, frac_digits)
+    shift = F.coalesce(try_cast(F.nullif(exponent, F.lit("")), "int"), F.lit(0))
+    point = F.length(int_digits) + shift
+    after_point = F.when(point >= 0, digits.substr(point + 1, F.lit(1 << 20))).otherwise(digits)
+    integer = F.when(point > 0, F.rpad(digits, point, "0")).otherwise(F.lit("0"))
+    whole = t.rlike(_NUMBER) & (F.length(digits) > 0) & (F.regexp_replace(after_point, "0", "") == "")
+    return F.when(whole, try_cast(F.concat(sign, integer), to_type))
 
 
 def play_id(session_id: str | Column, start_time: str | Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions import (epoch_ms_to_date, epoch_ms_to_hour_of_day, epoch_ms_to_timestamp, event_flag,
-                                 is_digits, try_cast)
+                                 is_digits, try_cast, whole_number)
 from lakeworks.operators.keys import latest_per_key
 from lakeworks.operators.ranking import rows_with_max
 from lakeworks.operators.windows import count_at_or_after, count_up_to
@@ -390,9 +390,7 @@ def csv_type_check(lines: DataFrame) -> DataFrame:
 
     def whole_misfit(name: str) -> F.Column:
         v = f[name]
-        d = try_cast(F.trim(v), "decimal(38,9)")
-        ok = d.isNotNull() & (d == F.floor(d)) & try_cast(d, "bigint").isNotNull()
-        return v.isNotNull() & ~ok
+        return v.isNotNull() & whole_number(v, "bigint").isNull()
 
     checks = {
         "itemInSession": int_misfit("itemInSession", "int"),
