@@ -489,3 +489,39 @@ ARTIST_REACH_SQL = """
 SELECT artist, count(*) AS plays, count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners
 FROM song_log WHERE page = 'NextSong' AND artist IS NOT NULL GROUP BY 1
 """
+
+
+def churn_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per known user: churned (confirmed a cancellation), downgraded, engagement counts and last level.
+
+    One grouped aggregate; the last level is a ``max(struct)`` over the
+    event order, so the busiest user is reduced inside each task first.
+    """
+    log = _log(spark, tables_dir).filter(F.col("userId") != "")
+    page = F.col("page")
+    last = F.max(F.struct("ts", "sessionId", "itemInSession", "level"))
+    return (log.groupBy("userId")
+            .agg(F.bool_or(page == "Cancellation Confirmation").alias("churned"),
+                 F.bool_or(page == DOWNGRADE_PAGE).alias("downgraded"),
+                 F.count_if(page == PLAY_PAGE).alias("plays"),
+                 F.count_if(page == "Thumbs Up").alias("thumbs_up"),
+                 F.count_if(page == "Thumbs Down").alias("thumbs_down"),
+                 F.count_distinct("sessionId").alias("sessions"),
+                 last.alias("last"))
+            .select("userId", "churned", "downgraded", "plays", "thumbs_up", "thumbs_down", "sessions",
+                    F.col("last.level").alias("last_level")))
+
+
+CHURN_PROFILE_SQL = """
+WITH ranked AS (
+  SELECT userId, level, row_number() OVER (PARTITION BY userId
+           ORDER BY ts DESC, sessionId DESC, itemInSession DESC, level DESC NULLS LAST) AS rn
+  FROM song_log WHERE userId <> '')
+SELECT l.userId, bool_or(page = 'Cancellation Confirmation') AS churned,
+       bool_or(page = 'Submit Downgrade') AS downgraded,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays, count(*) FILTER (WHERE page = 'Thumbs Up') AS thumbs_up,
+       count(*) FILTER (WHERE page = 'Thumbs Down') AS thumbs_down, count(DISTINCT sessionId) AS sessions,
+       any_value(r.level) AS last_level
+FROM song_log l JOIN ranked r ON r.userId = l.userId AND r.rn = 1
+WHERE l.userId <> '' GROUP BY l.userId
+"""
