@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeworks.session import materialize
+
 
 def surrogate_key(df: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Add a unique integer column without moving rows between tasks.
@@ -19,6 +21,27 @@ def surrogate_key(df: DataFrame, name: str, start: int = 1) -> DataFrame:
     return df.select((F.monotonically_increasing_id() + F.lit(start)).alias(name), *df.columns)
 
 
+def dense_surrogate_key(df: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Add consecutive integer keys ``start, start + 1, ...`` without moving rows between tasks.
+
+    The rows are first materialised in the shared checkpoint folder, so every
+    later pass sees the same partitions in the same order.  Each partition's
+    row count gives its offset (a running sum over one row per partition,
+    broadcast back), and a row's key is its partition offset plus its
+    position inside the partition.  Useful to continue a table's keys past
+    its current maximum.
+    """
+    stable = materialize(df)
+    local_bits = (1 << 33) - 1
+    numbered = stable.select(F.spark_partition_id().alias("__p"),
+                             F.monotonically_increasing_id().bitwiseAND(F.lit(local_bits)).alias("__i"), "*")
+    counts = numbered.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__p", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__o"))
+    keyed = numbered.join(F.broadcast(offsets), "__p")
+    return keyed.select((F.col("__o") + F.col("__i") + F.lit(start)).alias(name), *df.columns)
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
                    value_cols: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the values of the row that is last in ``order``.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.joins import join_dimension
-from lakeworks.operators.keys import surrogate_key
+from lakeworks.operators.keys import dense_surrogate_key
 from lakeworks.session import output_dir, read_table
 from lakeworks.sinks.files import write_parquet
 
@@ -59,7 +59,7 @@ def extract_lookup(df: DataFrame, column: str, id_col: str, lookup_path: str,
     """
     value_col = value_col or column
     values = df.select(F.col(column).alias(value_col)).filter(F.col(value_col).isNotNull()).distinct()
-    write_parquet(surrogate_key(values, id_col, start=1), lookup_path)
+    write_parquet(dense_surrogate_key(values, id_col, start=1), lookup_path)
     lookup = df.sparkSession.read.parquet(lookup_path)
     rows = join_dimension(df, lookup, [(column, value_col)], "left").drop(value_col, column)
     return lookup, rows

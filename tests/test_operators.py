@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions import (cents, date_key, date_parts, epoch_ms_to_date, epoch_ms_to_hour_of_day,
                                  epoch_ms_to_timestamp, is_weekend, play_id, whole_number)
 from lakeworks.operators.joins import skew_safe_join
-from lakeworks.operators.keys import dedupe_by_key, latest_per_key, surrogate_key
+from lakeworks.operators.keys import dedupe_by_key, dense_surrogate_key, latest_per_key, surrogate_key
 from lakeworks.operators.quality import (DataQualityError, has_rows_check, null_counts, raise_on_failure,
                                          table_checks)
 from lakeworks.operators.ranking import rows_with_max, top_k
@@ -172,3 +172,11 @@ def test_quality_checks_report_and_fail(spark):
     with pytest.raises(DataQualityError, match="empty_has_rows"):
         raise_on_failure(has_rows_check(empty, "empty_has_rows"))
     assert {r[0]: r[1] for r in null_counts(df).collect()} == {"a": 1, "b": 1}
+
+
+def test_dense_surrogate_keys_are_consecutive(spark):
+    df = spark.range(0, 997, numPartitions=6).withColumn("x", F.col("id") % 7).repartition(5, "x")
+    keyed = dense_surrogate_key(df, "sk", start=10)
+    keys = sorted(r[0] for r in keyed.select("sk").collect())
+    assert keys == list(range(10, 10 + 997))
+    assert sorted(r[0] for r in keyed.select("id").collect()) == list(range(997))
