@@ -381,31 +381,52 @@ def csv_type_check(lines: DataFrame) -> DataFrame:
     number.  One aggregate pass computes every count.
     """
     rows = event_csv_rows(lines)
+    checks = _csv_misfits(rows)
+    counts = rows.agg(*[F.count_if(c).alias(n) for n, c in checks.items()])
+    pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).cast("bigint").alias("bad_values"))
+                      for n in checks])
+    return counts.select(F.inline(pairs))
+
+
+def _csv_misfits(rows: DataFrame) -> dict[str, F.Column]:
+    """Per target column, a condition that is true when the line's value does not fit its type."""
     f = F.col("f")
 
-    def int_misfit(name: str, to_type: str) -> F.Column:
+    def int_misfit(name: str) -> F.Column:
         v = f[name]
-        ok = v.rlike(r"^\s*[+-]?[0-9]+\s*$") & try_cast(v, to_type).isNotNull()
+        ok = v.rlike(r"^\s*[+-]?[0-9]+\s*$") & try_cast(v, "int").isNotNull()
         return v.isNotNull() & ~ok
 
     def whole_misfit(name: str) -> F.Column:
         v = f[name]
         return v.isNotNull() & whole_number(v, "bigint").isNull()
 
-    checks = {
-        "itemInSession": int_misfit("itemInSession", "int"),
-        "sessionId": int_misfit("sessionId", "int"),
-        "status": int_misfit("status", "int"),
-        "userId": int_misfit("userId", "int"),
-        "registration": whole_misfit("registration"),
-        "ts": whole_misfit("ts"),
+    return {
+        "itemInSession": int_misfit("itemInSession"), "sessionId": int_misfit("sessionId"),
+        "status": int_misfit("status"), "userId": int_misfit("userId"),
+        "registration": whole_misfit("registration"), "ts": whole_misfit("ts"),
         "length": f["length"].isNotNull() & try_cast(f["length"], "double").isNull(),
-        "_fields": csv_field_count(F.col("text")) != 17,
+        "_fields": csv_field_count(F.col("text")) != len(EVENT_CSV_HEADER),
     }
-    counts = rows.agg(*[F.count_if(c).alias(n) for n, c in checks.items()])
-    pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).cast("bigint").alias("bad_values"))
-                      for n in checks])
-    return counts.select(F.inline(pairs))
+
+
+def csv_rejects(lines: DataFrame) -> DataFrame:
+    """Data lines of the daily CSV exports that do not load cleanly: ``path, line_no, text, reason``.
+
+    Judged line by line (a narrow map, no shuffle); the reason names every
+    misfit column, or the wrong field count.
+    """
+    rows = event_csv_rows(lines)
+    reasons = [F.when(cond, F.lit("wrong number of fields" if name == "_fields" else f"value of {name} does not fit"))
+               for name, cond in _csv_misfits(rows).items()]
+    found = F.filter(F.array(*reasons), lambda x: x.isNotNull())
+    return (rows.select("path", "line_no", "text", found.alias("reasons")).filter(F.size("reasons") > 0)
+            .select("path", "line_no", "text", F.concat_ws("; ", "reasons").alias("reason")))
+
+
+def event_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the daily event CSV files that would not load cleanly, with the reasons."""
+    return csv_rejects(read_table(spark, tables_dir, "landing_lines"))
 
 
 def event_csv_type_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -223,3 +223,44 @@ def test_event_csv_type_check_matches_python(spark, sf001):
                 counts["length"] += 1
     got = {r["column_name"]: r["bad_values"] for r in events.event_csv_type_check(spark, sf001).collect()}
     assert got == counts
+
+
+def test_event_csv_rejects_are_the_misfit_lines(spark, sf001):
+    lines = _lines(sf001)
+    lines = lines[lines["path"].str.startswith("event_data/") & (lines["line_no"] > 1)]
+    expected = set()
+    for path, line_no, text in zip(lines["path"], lines["line_no"], lines["text"]):
+        text = text[:-1] if text.endswith("\r") else text
+        fields = next(csv.reader([text]))
+        row = dict(zip(events.EVENT_CSV_HEADER, fields))
+        bad = len(fields) != 17
+        for c in ["itemInSession", "sessionId", "status", "userId"]:
+            v = row.get(c, "")
+            bad |= bool(v) and (not v.strip().lstrip("+-").isdigit() or _whole(v, 32) is None)
+        for c in ["registration", "ts"]:
+            v = row.get(c, "")
+            bad |= bool(v) and _whole(v, 64) is None
+        v = row.get("length", "")
+        if v:
+            try:
+                float(v)
+            except ValueError:
+                bad = True
+        if bad:
+            expected.add((path, int(line_no)))
+    got = {(r["path"], r["line_no"]) for r in events.event_csv_rejects(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_event_csv_rejects_on_made_up_bad_lines(spark):
+    # Made-up export lines: a good one, a short one, a non-numeric user id, a fractional time.
+    header = ",".join(events.EVENT_CSV_HEADER)
+    good = 'A,Logged In,Ann,F,0,Bee,12.5,free,"Town, ST",PUT,NextSong,1.79349E+12,7,Song,200,1793491234567.0,42'
+    rows = [("event_data/d/f.csv", 1, header), ("event_data/d/f.csv", 2, good),
+            ("event_data/d/f.csv", 3, "A,Logged In,Ann"),
+            ("event_data/d/f.csv", 4, good.replace(",42", ",x42")),
+            ("event_data/d/f.csv", 5, good.replace("1793491234567.0", "1793491234567.5") + "\r")]
+    lines = spark.createDataFrame(rows, "path string, line_no int, text string")
+    got = {r["line_no"]: r["reason"] for r in events.csv_rejects(lines).collect()}
+    assert got == {3: "wrong number of fields", 4: "value of userId does not fit",
+                   5: "value of ts does not fit"}
