@@ -9,6 +9,8 @@ file is loaded twice and a run with no new files adds nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -113,3 +115,13 @@ def current_hourly_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """The latest count written for each event hour."""
     updates = spark.read.parquet(counts_dir)
     return latest_per_key(updates, ["event_hour"], ["batch_id"], ["plays"]).select("event_hour", "plays")
+
+
+def final_hourly_counts(spark: SparkSession, counts_dir: str, lateness_hours: int = 48) -> DataFrame:
+    """Hours whose count can no longer change: they end ``lateness_hours`` or more before the newest hour."""
+    counts = current_hourly_counts(spark, counts_dir)
+    newest = counts.agg(F.max("event_hour")).first()[0]
+    if newest is None:
+        return counts
+    cutoff = newest - dt.timedelta(hours=lateness_hours)
+    return counts.filter(F.timestamp_add("HOUR", F.lit(1), F.col("event_hour")) <= F.lit(cutoff))

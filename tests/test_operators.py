@@ -180,3 +180,16 @@ def test_dense_surrogate_keys_are_consecutive(spark):
     keys = sorted(r[0] for r in keyed.select("sk").collect())
     assert keys == list(range(10, 10 + 997))
     assert sorted(r[0] for r in keyed.select("id").collect()) == list(range(997))
+
+
+def test_describe_matches_pandas(spark):
+    import pandas as pd
+    from lakeworks.operators.profile import describe
+    pdf = pd.DataFrame({"a": [1.0, 2.0, None, 4.0], "b": [10, 10, 10, 11]})
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "a double, b long")
+    got = {r["column_name"]: r for r in describe(df, ["a", "b"]).collect()}
+    for c in ["a", "b"]:
+        s = pdf[c].dropna()
+        assert got[c]["count"] == len(s)
+        assert abs(got[c]["mean"] - s.mean()) < 1e-12 and abs(got[c]["stddev"] - s.std()) < 1e-12
+        assert (got[c]["min"], got[c]["max"]) == (s.min(), s.max())
