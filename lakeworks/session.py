@@ -83,3 +83,9 @@ def output_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def register_tables(spark: SparkSession, tables_dir: str, names: list[str]) -> None:
+    """Register input tables as temporary views, so they can be queried with ``spark.sql``."""
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)

@@ -133,3 +133,12 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001, query):
         assert _bag(query(spark, sf001)) == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_sql_route_equals_dataframe_route(spark, sf001):
+    from lakeworks.session import register_tables
+    register_tables(spark, sf001, ["song_log"])
+    by_sql = spark.sql("SELECT DISTINCT page FROM song_log EXCEPT SELECT DISTINCT page FROM song_log WHERE userId = ''")
+    assert _bag(by_sql) == _bag(events.pages_never_visited_anonymously(spark, sf001))
+    females = spark.sql("SELECT count(DISTINCT userId) FROM song_log WHERE gender = 'F' AND userId <> ''").first()[0]
+    assert females == events.female_user_count(spark, sf001).first()[0]
