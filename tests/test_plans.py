@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from lakeworks.plans import events, lake, music, rental, ssb
+from lakeworks.plans import events, inventory, lake, music, orders, rental, ssb, staging, trips
 
 
 def _plan(df) -> str:
@@ -16,10 +16,26 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-PURE_QUERIES = [events.plays_by_hour, events.top_artist, events.downgrade_phase, events.plays_between_home_visits,
-                events.song_title_counts, music.fact_songplays, music.dim_songs_played, music.fact_songplays_matched,
-                lake.research_readings_without_pii, lake.orphan_device_readings, rental.olap_base_cube,
-                rental.revenue_cube, rental.revenue_3nf, rental.top_titles, ssb.ssb_two_dim, ssb.ssb_drill]
+PURE_QUERIES = [
+    events.plays_by_hour, events.top_artist, events.downgrade_phase, events.plays_between_home_visits,
+    events.song_title_counts, events.song_length_profile, events.female_user_count, events.anonymous_session_pages,
+    events.pages_never_visited_anonymously, events.approx_daily_listeners, events.log_late_arrivals,
+    events.event_csv_type_check, events.event_csv_rejects, events.session_summary, events.artist_reach,
+    events.churn_profile, staging.log_load_rejects, staging.stage_log_json_paths,
+    music.fact_songplays, music.dim_users, music.dim_songs, music.dim_artists, music.dim_time, music.dim_songs_played,
+    music.dim_artists_played, music.dim_users_all, music.dim_time_all, music.fact_songplays_matched,
+    music.songplay_id_repeats, music.songplays_null_counts, music.approx_catalog_size,
+    lake.research_readings_without_pii, lake.orphan_device_readings, lake.shared_customer_emails,
+    lake.consent_profile, lake.parse_customer_exports,
+    rental.olap_base_cube, rental.olap_slice, rental.olap_dice, rental.olap_roll_up, rental.olap_drill_down,
+    rental.revenue_grouping_sets, rental.revenue_cube, rental.revenue_cube_by_unions, rental.rental_dim_date,
+    rental.rental_dim_customer, rental.rental_dim_movie, rental.rental_dim_store, rental.rental_fact_sales,
+    rental.top_districts, rental.top_titles, rental.top_cities, rental.revenue_by_month, rental.revenue_3nf,
+    rental.revenue_star, rental.customer_spend,
+    ssb.ssb_one_dim, ssb.ssb_two_dim, ssb.ssb_drill,
+    orders.order_amounts, orders.order_totals_by_priority, orders.big_spenders,
+    trips.station_routes, inventory.table_row_counts,
+]
 
 
 @pytest.mark.parametrize("query", PURE_QUERIES, ids=lambda q: q.__name__)
