@@ -60,3 +60,26 @@ def count_up_to(df: DataFrame, key: Sequence[str], ts: str, tiebreak: Sequence[s
     earlier = _bucket_totals(rows, key, descending=False)
     joined = with_inside.join(earlier, [*key, "__b"], "inner")
     return joined.select(*df.columns, (F.col("__in") + F.col("__other")).cast("bigint").alias(out))
+
+
+def previous_value(df: DataFrame, key: Sequence[str], ts: str, tiebreak: Sequence[str], value: str, out: str,
+                   bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the same key (by ``ts``, then ``tiebreak``).
+
+    Inside a time bucket the previous row comes from a window over
+    ``(key, bucket)``; the first row of a bucket takes the last value of the
+    key's previous non-empty bucket, found from one summary row per bucket.
+    The first row of a key gets NULL.
+    """
+    rows = df.withColumn("__b", F.floor(F.col(ts) / F.lit(bucket_ms)))
+    order = [F.col(ts).asc()] + [F.col(c).asc() for c in tiebreak]
+    inside = Window.partitionBy(*key, "__b").orderBy(*order)
+    with_inside = (rows.withColumn("__prev", F.lag(value).over(inside))
+                   .withColumn("__first", F.row_number().over(inside) == 1))
+    last = F.max(F.struct(*[F.col(c) for c in [ts, *tiebreak, value]]))[value]
+    buckets = rows.groupBy(*key, "__b").agg(last.alias("__last"))
+    by_bucket = Window.partitionBy(*key).orderBy("__b")
+    carried = buckets.select(*key, "__b", F.lag("__last").over(by_bucket).alias("__carry"))
+    joined = with_inside.join(carried, [*key, "__b"], "inner")
+    prev = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))
+    return joined.select(*df.columns, prev.alias(out))

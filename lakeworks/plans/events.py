@@ -15,7 +15,7 @@ from lakeworks.functions import (epoch_ms_to_date, epoch_ms_to_hour_of_day, epoc
                                  is_digits, try_cast, whole_number)
 from lakeworks.operators.keys import latest_per_key
 from lakeworks.operators.ranking import rows_with_max
-from lakeworks.operators.windows import count_at_or_after, count_up_to
+from lakeworks.operators.windows import count_at_or_after, count_up_to, previous_value
 from lakeworks.plans.common import count_rows, default_buckets, table_name
 from lakeworks.session import materialize, output_dir, read_table
 from lakeworks.sinks.files import write_keyed_table, write_quoted_csv
@@ -546,3 +546,27 @@ SELECT l.userId, bool_or(page = 'Cancellation Confirmation') AS churned,
 FROM song_log l JOIN ranked r ON r.userId = l.userId AND r.rn = 1
 WHERE l.userId <> '' GROUP BY l.userId
 """
+
+
+def level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event at which a known user's level differs from their previous event's (free ↔ paid).
+
+    Events are ordered per user by time, session, item and page; the
+    previous-event lookup is split by time bucket so the busiest user is not
+    one task.
+    """
+    log = _log(spark, tables_dir).filter(F.col("userId") != "").select(
+        "userId", "ts", "sessionId", "itemInSession", "page", "level")
+    marked = previous_value(log, ["userId"], "ts", ["sessionId", "itemInSession", "page"], "level", "from_level")
+    return (marked.filter(F.col("from_level").isNotNull() & (F.col("from_level") != F.col("level")))
+            .select("userId", "ts", "sessionId", "itemInSession", "from_level", F.col("level").alias("to_level")))
+
+
+LEVEL_CHANGES_SQL = """
+WITH r AS (
+  SELECT userId, ts, sessionId, itemInSession, level,
+         lag(level) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession, page) AS prev
+  FROM song_log WHERE userId <> '')
+SELECT userId, ts, sessionId, itemInSession, prev AS from_level, level AS to_level FROM r
+WHERE prev IS NOT NULL AND prev <> level
+"""

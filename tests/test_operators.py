@@ -14,7 +14,7 @@ from lakeworks.operators.keys import dedupe_by_key, dense_surrogate_key, latest_
 from lakeworks.operators.quality import (DataQualityError, has_rows_check, null_counts, raise_on_failure,
                                          table_checks)
 from lakeworks.operators.ranking import rows_with_max, top_k
-from lakeworks.operators.windows import count_at_or_after, count_up_to
+from lakeworks.operators.windows import count_at_or_after, count_up_to, previous_value
 from lakeworks.sinks.files import append_new_keys, upsert_by_key
 
 
@@ -193,3 +193,21 @@ def test_describe_matches_pandas(spark):
         assert got[c]["count"] == len(s)
         assert abs(got[c]["mean"] - s.mean()) < 1e-12 and abs(got[c]["stddev"] - s.std()) < 1e-12
         assert (got[c]["min"], got[c]["max"]) == (s.min(), s.max())
+
+
+@pytest.mark.parametrize("bucket_ms", [1, 10, 100000])
+def test_previous_value_matches_brute_force(spark, bucket_ms):
+    rnd = random.Random(4)
+    # Made-up events; no two rows of a user share (ts, s, i), so the order is total.
+    rows = []
+    for n in range(300):
+        user = "hot" if rnd.random() < 0.4 else f"u{rnd.randint(1, 4)}"
+        rows.append((user, rnd.randint(0, 60) * 5, n, rnd.choice(["free", "paid", None])))
+    df = spark.createDataFrame(rows, "u string, ts long, i int, level string")
+    got = sorted(tuple(r) for r in previous_value(df, ["u"], "ts", ["i"], "level", "prev",
+                                                  bucket_ms=bucket_ms).collect())
+    expected = []
+    for user in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == user), key=lambda r: (r[1], r[2]))
+        expected += [r + (ordered[k - 1][3] if k else None,) for k, r in enumerate(ordered)]
+    assert got == sorted(expected)

@@ -21,7 +21,7 @@ PURE_QUERIES = [
     events.song_title_counts, events.song_length_profile, events.female_user_count, events.anonymous_session_pages,
     events.pages_never_visited_anonymously, events.approx_daily_listeners, events.log_late_arrivals,
     events.event_csv_type_check, events.event_csv_rejects, events.session_summary, events.artist_reach,
-    events.churn_profile, staging.log_load_rejects, staging.stage_log_json_paths,
+    events.churn_profile, events.level_changes, staging.log_load_rejects, staging.stage_log_json_paths,
     music.fact_songplays, music.dim_users, music.dim_songs, music.dim_artists, music.dim_time, music.dim_songs_played,
     music.dim_artists_played, music.dim_users_all, music.dim_time_all, music.fact_songplays_matched,
     music.songplay_id_repeats, music.songplays_null_counts, music.approx_catalog_size,
