@@ -70,7 +70,10 @@ def test_bucketed_layout_joins_without_shuffle(spark, sf001):
     assert not re.search(r"hashpartitioning\((lo_partkey|p_partkey)", plan)
 
 
-def test_per_user_windows_are_split_by_time_bucket(spark, sf001):
-    plan = _plan(events.downgrade_phase(spark, sf001))
+@pytest.mark.parametrize("query", [events.downgrade_phase, events.level_changes,
+                                   events.plays_between_home_visits], ids=lambda q: q.__name__)
+def test_per_user_windows_are_split_by_time_bucket(spark, sf001, query):
+    plan = _plan(query(spark, sf001))
     assert re.search(r"hashpartitioning\(userId#\d+, __b#\d+", plan)
-    assert "SinglePartition" not in plan
+    windows = re.findall(r"\(\d+\) Window\nInput[^\n]*\nArguments: [^\n]*\], \[([^\]]*)\]", plan)
+    assert windows and all(spec.strip() for spec in windows)
