@@ -78,3 +78,30 @@ def test_json_objects_match_python_decoder(spark, objs, cut, spaced):
         json_objects(F.col("t")).alias("o"), json_leftover(F.col("t")).alias("rest")).first()
     assert [json.loads(o) for o in got["o"]] == objs
     assert got["rest"] == tail.strip()
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 3), st.sampled_from(["free", "paid"])),
+                         min_size=1, max_size=8), min_size=1, max_size=3))
+def test_upserts_in_batches_equal_one_upsert(spark, tmp_path_factory, batches):
+    from lakeworks.sinks.files import upsert_by_key
+    # Made-up user rows (user, time, level); times are made unique within a user so "latest" is defined.
+    seen, clean = set(), []
+    for batch in batches:
+        rows = [(u, t, lvl) for u, t, lvl in batch if (u, t) not in seen and not seen.add((u, t))]
+        if rows:
+            clean.append(rows)
+    if not clean:
+        return
+    base = tmp_path_factory.mktemp("upsert")
+    for batch in clean:  # any batch order: the latest time wins, whenever it arrives
+        result = upsert_by_key(spark, str(base / "batched"), spark.createDataFrame(batch, "u int, t int, level string"),
+                               ["u"], ["t"])
+    everything = spark.createDataFrame([r for b in clean for r in b], "u int, t int, level string")
+    once = upsert_by_key(spark, str(base / "once"), everything, ["u"], ["t"])
+    latest = {}
+    for u, t, lvl in (r for b in clean for r in b):
+        if u not in latest or t > latest[u][0]:
+            latest[u] = (t, lvl)
+    assert sorted(map(tuple, once.collect())) == sorted((u, t, lvl) for u, (t, lvl) in latest.items())
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, once.collect()))
