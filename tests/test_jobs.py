@@ -142,3 +142,10 @@ def test_sql_route_equals_dataframe_route(spark, sf001):
     assert _bag(by_sql) == _bag(events.pages_never_visited_anonymously(spark, sf001))
     females = spark.sql("SELECT count(DISTINCT userId) FROM song_log WHERE gender = 'F' AND userId <> ''").first()[0]
     assert females == events.female_user_count(spark, sf001).first()[0]
+
+
+def test_command_line_resolves_jobs(spark, sf001, capsys):
+    from lakeworks.__main__ import main, resolve
+    assert resolve("plans.rental.revenue_cube") is rental.revenue_cube
+    main(["plans.events.female_user_count", sf001])
+    assert capsys.readouterr().out.strip() == "1"
