@@ -8,6 +8,8 @@ Both load functions return the row count of each table they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -323,7 +325,7 @@ WHERE rn = 1
 
 
 def _hour_number(stamp: str) -> int:
-    import datetime as dt
+    """Hours since the epoch of a ``'YYYY-MM-DD HH:MM'`` UTC time."""
     t = dt.datetime.strptime(stamp, "%Y-%m-%d %H:%M").replace(tzinfo=dt.timezone.utc)
     return int(t.timestamp()) // 3600
 
