@@ -149,3 +149,13 @@ def test_command_line_resolves_jobs(spark, sf001, capsys):
     assert resolve("plans.rental.revenue_cube") is rental.revenue_cube
     main(["plans.events.female_user_count", sf001])
     assert capsys.readouterr().out.strip() == "1"
+
+
+@pytest.mark.parametrize("query", ["ssb_one_dim", "ssb_two_dim", "ssb_drill", "ssb_same_dist"])
+def test_tuned_and_plain_layouts_agree(spark, sf001, query):
+    from lakeworks.plans import ssb
+    fn = getattr(ssb, query)
+    plain, tuned = fn(spark, sf001, layout="plain").collect(), fn(spark, sf001, layout="tuned").collect()
+    assert len(plain) == len(tuned)
+    for a, b in zip(plain, tuned):
+        assert a[:-1] == b[:-1] and (a[-1] == b[-1] or abs(a[-1] - b[-1]) <= 1e-9 * abs(a[-1]))
