@@ -156,6 +156,8 @@ def test_tuned_and_plain_layouts_agree(spark, sf001, query):
     from lakeworks.plans import ssb
     fn = getattr(ssb, query)
     plain, tuned = fn(spark, sf001, layout="plain").collect(), fn(spark, sf001, layout="tuned").collect()
+    if query in ("ssb_one_dim", "ssb_two_dim"):  # reports without a defined order compare as bags
+        plain, tuned = sorted(plain, key=repr), sorted(tuned, key=repr)
     assert len(plain) == len(tuned)
     for a, b in zip(plain, tuned):
         assert a[:-1] == b[:-1] and (a[-1] == b[-1] or abs(a[-1] - b[-1]) <= 1e-9 * abs(a[-1]))
