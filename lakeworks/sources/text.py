@@ -42,8 +42,12 @@ def csv_fields(text: Column, names: Sequence[str]) -> Column:
 
 
 def csv_field_count(text: Column) -> Column:
-    """Number of fields on a CSV line, counting commas outside quoted fields."""
-    unquoted = F.regexp_replace(text, r'"(?:[^"]|"")*+"', "Q")
+    """Number of fields on a CSV line, counting commas outside quoted fields.
+
+    A quoted field is matched as a run of non-quotes broken only by doubled
+    quotes, so even a very long field is matched without deep regex recursion.
+    """
+    unquoted = F.regexp_replace(text, r'"[^"]*+(?:""[^"]*+)*+"', "Q")
     return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
 
 

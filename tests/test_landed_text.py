@@ -264,3 +264,18 @@ def test_event_csv_rejects_on_made_up_bad_lines(spark):
     got = {r["line_no"]: r["reason"] for r in events.csv_rejects(lines).collect()}
     assert got == {3: "wrong number of fields", 4: "value of userId does not fit",
                    5: "value of ts does not fit"}
+
+
+def test_very_long_values_parse(spark):
+    # Made-up lines with a 200,000-character quoted CSV field and JSON string.
+    long_text = "la, " * 50000 + 'x""y'
+    csv_line = f'"{long_text}",b,c'
+    json_line = '{"a": "' + "é}{" * 60000 + '", "b": 1}{"a": "cut'
+    from pyspark.sql import functions as F
+
+    from lakeworks.sources.text import csv_field_count, csv_fields, json_leftover, json_objects
+    df = spark.createDataFrame([(csv_line, json_line)], "c string, j string")
+    row = df.select(csv_field_count(F.col("c")).alias("n"), csv_fields(F.col("c"), ["x", "y", "z"]).alias("f"),
+                    F.size(json_objects(F.col("j"))).alias("objs"), json_leftover(F.col("j")).alias("tail")).first()
+    assert row["n"] == 3 and row["f"]["x"] == long_text.replace('""', '"') and row["f"]["z"] == "c"
+    assert row["objs"] == 1 and row["tail"] == '{"a": "cut'
