@@ -36,9 +36,14 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return len(df.select(F.lit(1).alias("one")).limit(rows + 1).collect()) <= rows
 
 
+def broadcast_allowed(df: DataFrame) -> bool:
+    """False when the session turned broadcast joins off (``autoBroadcastJoinThreshold`` = -1)."""
+    return df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip() != "-1"
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its size is proven to be bounded."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    """Mark ``df`` for broadcast only when its size is proven to be bounded (and broadcasts are on)."""
+    return F.broadcast(df) if broadcast_allowed(df) and has_at_most(df, max_rows) else df
 
 
 def _pairs(on: Sequence[str | tuple[str, str]]) -> list[tuple[str, str]]:
@@ -61,7 +66,7 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: Sequence[str | tuple[st
     its size is checked instead, so ``small`` is not computed twice.
     """
     pairs = _pairs(on)
-    if has_at_most(small if size_probe is None else size_probe, max_broadcast_rows):
+    if broadcast_allowed(small) and has_at_most(small if size_probe is None else size_probe, max_broadcast_rows):
         right = F.broadcast(small)
         cond = [big[b] == right[s] for b, s in pairs]
         if extra is not None:

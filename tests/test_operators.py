@@ -1,7 +1,9 @@
 """Operators on small invented rows, each compared with a brute-force Python version."""
 
+import contextlib
 import datetime as dt
 import hashlib
+import io
 import random
 
 import pytest
@@ -211,3 +213,23 @@ def test_previous_value_matches_brute_force(spark, bucket_ms):
         ordered = sorted((r for r in rows if r[0] == user), key=lambda r: (r[1], r[2]))
         expected += [r + (ordered[k - 1][3] if k else None,) for k, r in enumerate(ordered)]
     assert got == sorted(expected)
+
+
+def test_explicit_broadcast_respects_a_session_that_turned_it_off(spark):
+    from lakeworks.operators.joins import join_dimension
+    fact = spark.range(100).withColumnRenamed("id", "k")
+    dim = spark.range(10).withColumnRenamed("id", "d")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            join_dimension(fact, dim, [("k", "d")]).explain()
+        assert "BroadcastHashJoin" not in out.getvalue()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        join_dimension(fact, dim, [("k", "d")]).explain()
+    assert "BroadcastHashJoin" in out.getvalue()
