@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions import (epoch_ms_to_date, epoch_ms_to_hour_of_day, epoch_ms_to_timestamp, event_flag,
                                  is_digits, try_cast, whole_number)
-from lakeworks.operators.keys import latest_per_key
+from lakeworks.operators.keys import dedupe_by_key, latest_per_key
 from lakeworks.operators.ranking import rows_with_max
 from lakeworks.operators.windows import count_at_or_after, count_up_to, previous_value
 from lakeworks.plans.common import count_rows, default_buckets, table_name
@@ -253,9 +253,9 @@ SELECT avg(n)::DOUBLE AS avg_plays, round(avg(n))::BIGINT AS avg_plays_rounded F
 
 def session_items(log: DataFrame) -> DataFrame:
     """One row per (sessionId, itemInSession) of plays with artist, song and length."""
-    plays = log.filter(F.col("artist").isNotNull())
-    return (plays.select("sessionId", "itemInSession", "artist", "song", "length")
-            .dropDuplicates(["sessionId", "itemInSession"]))
+    plays = log.filter(F.col("artist").isNotNull()).select("sessionId", "itemInSession", "artist", "song", "length")
+    # Rows sharing a key are copies; picking by value keeps reruns identical even if they were not.
+    return dedupe_by_key(plays, ["sessionId", "itemInSession"], ["artist", "song", "length"])
 
 
 def session_item_lookup(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
@@ -275,9 +275,9 @@ SELECT DISTINCT sessionId, itemInSession, artist, song, length FROM song_log WHE
 def session_playlists(log: DataFrame) -> DataFrame:
     """One row per (userId, sessionId, itemInSession) of plays by users with a numeric id."""
     plays = log.filter(F.col("artist").isNotNull() & is_digits("userId"))
-    return (plays.select(F.col("userId").cast("bigint").alias("userId"), "sessionId", "itemInSession",
-                         "artist", "song", "firstName", "lastName")
-            .dropDuplicates(["userId", "sessionId", "itemInSession"]))
+    rows = plays.select(F.col("userId").cast("bigint").alias("userId"), "sessionId", "itemInSession",
+                        "artist", "song", "firstName", "lastName")
+    return dedupe_by_key(rows, ["userId", "sessionId", "itemInSession"], ["artist", "song", "firstName", "lastName"])
 
 
 def user_session_playlist(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
