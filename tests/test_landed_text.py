@@ -279,3 +279,12 @@ def test_very_long_values_parse(spark):
                     F.size(json_objects(F.col("j"))).alias("objs"), json_leftover(F.col("j")).alias("tail")).first()
     assert row["n"] == 3 and row["f"]["x"] == long_text.replace('""', '"') and row["f"]["z"] == "c"
     assert row["objs"] == 1 and row["tail"] == '{"a": "cut'
+
+
+def test_repeated_keys_do_not_fail_staging(spark):
+    # Made-up log lines: an exact repeated key, and two keys that differ only in case.
+    rows = [("log_json/x.json", 1, '{"userId": "1", "userId": "2", "page": "Home", "ts": 5}'),
+            ("log_json/x.json", 2, '{"userId": "3", "USERID": "4", "page": "Home", "ts": 6}')]
+    lines = spark.createDataFrame(rows, "path string, line_no int, text string")
+    got = {r["ts"]: r["userId"] for r in staging.staged_events(staging.log_objects(lines)).collect()}
+    assert got == {5: "2", 6: "3"}
