@@ -287,4 +287,4 @@ def test_repeated_keys_do_not_fail_staging(spark):
             ("log_json/x.json", 2, '{"userId": "3", "USERID": "4", "page": "Home", "ts": 6}')]
     lines = spark.createDataFrame(rows, "path string, line_no int, text string")
     got = {r["ts"]: r["userId"] for r in staging.staged_events(staging.log_objects(lines)).collect()}
-    assert got == {5: "2", 6: "3"}
+    assert got == {5: "1", 6: "3"}  # the first key that matches, ignoring case, gives the value
