@@ -25,3 +25,8 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                               F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"))
                      for c in columns])
     return stats.select(F.inline(rows))
+
+
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """How often each whole value occurs (a line count, not a word count); NULL is a value of its own."""
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))

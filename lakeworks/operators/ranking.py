@@ -29,3 +29,9 @@ def rows_with_max(df: DataFrame, measure: str) -> DataFrame:
     """
     top = df.agg(F.max(measure).alias("__max"))
     return df.join(F.broadcast(top), F.col(measure) == F.col("__max"), "inner").drop("__max")
+
+
+def sort_as_number(df: DataFrame, column: str, descending: bool = False) -> DataFrame:
+    """Order rows by a text column read as a number; text that is not a number sorts last."""
+    key = F.col(column).try_cast("decimal(38,9)")
+    return df.orderBy(key.desc_nulls_last() if descending else key.asc_nulls_last(), F.col(column))

@@ -139,3 +139,9 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, key: str) ->
         fresh = df
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+def append_rows(spark: SparkSession, path: str, rows: list[tuple], schema: str) -> DataFrame:
+    """Append literal rows (given as tuples in ``schema`` order) to the table at ``path``."""
+    spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
+    return spark.read.parquet(path)

@@ -1,8 +1,9 @@
-"""JSON files: reading zones and registering schema-on-read tables."""
+"""JSON and plain-text files: reading zones and lines, registering schema-on-read tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -26,3 +27,9 @@ def register_json_table(spark: SparkSession, name: str, path: str, schema: Struc
     """
     spark.catalog.createTable(name, path=path, source="json", schema=schema, mode="FAILFAST")
     return spark.table(name)
+
+
+def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """One row per text line (``value``) with the file it came from (``source_file``)."""
+    df = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path)
+    return df.withColumn("source_file", F.col("_metadata.file_path"))

@@ -90,3 +90,22 @@ def test_schema_and_foreign_key_checks(spark):
     dim = spark.createDataFrame([(1,)], "k int")
     row = foreign_key_check(fact, "k", dim, "k", "fact_k_exists").first()
     assert (row["observed"], row["passed"]) == (1, False)
+
+
+def test_lines_literal_rows_value_counts_and_numeric_text_order(spark, tmp_path):
+    from lakeworks.operators.profile import value_counts
+    from lakeworks.operators.ranking import sort_as_number
+    from lakeworks.sinks.files import append_rows
+    from lakeworks.sources.json_files import read_lines
+    # Made-up title lines; the repeated line must be counted as a whole line.
+    folder = tmp_path / "titles"
+    folder.mkdir()
+    (folder / "a.txt").write_text("Deep Dreams\nData House Rock\nDeep Dreams\n", encoding="utf-8")
+    lines = read_lines(spark, str(folder))
+    assert {r["value"]: r["count"] for r in value_counts(lines, "value").collect()} == {
+        "Deep Dreams": 2, "Data House Rock": 1}
+    table = append_rows(spark, str(tmp_path / "t"), [(1, "a")], "id int, name string")
+    table = append_rows(spark, str(tmp_path / "t"), [(2, "b")], "id int, name string")
+    assert sorted(map(tuple, table.collect())) == [(1, "a"), (2, "b")]
+    ids = spark.createDataFrame([("10",), ("9",), ("x",), ("100",)], "v string")
+    assert [r[0] for r in sort_as_number(ids, "v").collect()] == ["9", "10", "100", "x"]
