@@ -125,3 +125,12 @@ def final_hourly_counts(spark: SparkSession, counts_dir: str, lateness_hours: in
         return counts
     cutoff = newest - dt.timedelta(hours=lateness_hours)
     return counts.filter(F.timestamp_add("HOUR", F.lit(1), F.col("event_hour")) <= F.lit(cutoff))
+
+
+# Plays per event hour for the hours that end 48 hours or more before the newest hour with plays.
+FINAL_HOURLY_COUNTS_SQL = """
+WITH c AS (SELECT make_timestamp((ts // 3600000) * 3600000000) AS event_hour, count(*) AS plays
+           FROM song_log WHERE page = 'NextSong' GROUP BY 1)
+SELECT event_hour, plays FROM c
+WHERE event_hour + INTERVAL 1 HOUR <= (SELECT max(event_hour) FROM c) - INTERVAL 48 HOUR
+"""

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lakeworks.plans.music import songplays
 from lakeworks.session import read_table
-from lakeworks.streaming.loads import (final_hourly_counts, hourly_play_counts, incremental_fact_load,
-                                      stream_trusted_readings)
+from lakeworks.streaming.loads import (FINAL_HOURLY_COUNTS_SQL, final_hourly_counts, hourly_play_counts,
+                                      incremental_fact_load, stream_trusted_readings)
+from tests.oracle import assert_same_rows
 from lakeworks.plans.lake import ACCELEROMETER_SCHEMA, consenting, readings_of
 
 
@@ -54,6 +55,7 @@ def test_hourly_counts_with_late_files_equal_batch_counts(spark, sf001, tmp_path
     hour = F.timestamp_add("HOUR", F.floor(F.col("ts") / 3600000), F.expr("timestamp_ntz'1970-01-01 00:00:00'"))
     expected = plays.groupBy(hour.alias("event_hour")).agg(F.count(F.lit(1)).alias("plays"))
     assert _bag(result) == _bag(expected)
+    assert_same_rows(final_hourly_counts(spark, counts_dir), sf001, FINAL_HOURLY_COUNTS_SQL)
     final = _bag(final_hourly_counts(spark, counts_dir))
     newest = max(r[0] for r in _bag(expected))
     assert final and all(r in _bag(expected) for r in final)
