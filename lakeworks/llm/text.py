@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.session import shared_dir
+
 #: A run of letters in any script.
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -50,3 +53,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int,
     chosen = bounded_rows(known, "key", most)
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     return texts.join(F.broadcast(chosen), "key")
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as Parquet under a new shared folder and read them back.
+
+    For intermediate tables too large for ``checkpoint()``, which does not compress.
+    """
+    folder = f"{shared_dir(rows.sparkSession)}/lakeworks/{name}-{uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
