@@ -80,7 +80,15 @@ def is_digits(c: str | Column) -> Column:
 
 
 # A decimal number as text: sign, integer digits, fraction digits, exponent; blanks around.
-_NUMBER = r"^\s*([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]{1,4}))?\s*$"
+_NUMBER = r"^\s*([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\s*$"
+
+
+def decimal_number(text: str | Column) -> Column:
+    """Text to double, NULL unless it is a plain decimal number.
+
+    A cast alone also takes type suffixes, so it would read ``'12.5d'`` as 12.5.
+    """
+    return F.when(_col(text).rlike(_NUMBER), try_cast(F.trim(_col(text)), "double"))
 
 
 def whole_number(text: str | Column, to_type: str = "bigint") -> Column:
@@ -95,9 +103,9 @@ def whole_number(text: str | Column, to_type: str = "bigint") -> Column:
     t = _col(text)
     sign, int_digits, frac_digits, exponent = (F.regexp_extract(t, _NUMBER, i) for i in (1, 2, 3, 4))
     digits = F.concat(int_digits, frac_digits)
-    shift = F.coalesce(try_cast(F.nullif(exponent, F.lit("")), "int"), F.lit(0))
+    shift = F.when(exponent == "", F.lit(0)).otherwise(try_cast(exponent, "int"))
     point = F.length(int_digits) + shift
-    after_point = F.when(point >= 0, digits.substr(point + 1, F.lit(1 << 20))).otherwise(digits)
+    after_point = F.when(point >= 0, digits.substr(point + 1, F.length(digits))).otherwise(digits)
     integer = F.when(point > 0, F.rpad(digits, point, "0")).otherwise(F.lit("0"))
     whole = t.rlike(_NUMBER) & (F.length(digits) > 0) & (F.regexp_replace(after_point, "0", "") == "")
     return F.when(whole, try_cast(F.concat(sign, integer), to_type))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions import (epoch_ms_to_date, epoch_ms_to_hour_of_day, epoch_ms_to_timestamp, event_flag,
-                                 is_digits, try_cast, whole_number)
+from lakeworks.functions import (decimal_number, epoch_ms_to_date, epoch_ms_to_hour_of_day, epoch_ms_to_timestamp,
+                                 event_flag, is_digits, try_cast, whole_number)
 from lakeworks.operators.keys import dedupe_by_key, latest_per_key
 from lakeworks.operators.ranking import rows_with_max
 from lakeworks.operators.windows import count_at_or_after, count_up_to, previous_value
@@ -405,7 +405,7 @@ def _csv_misfits(rows: DataFrame) -> dict[str, F.Column]:
         "itemInSession": int_misfit("itemInSession"), "sessionId": int_misfit("sessionId"),
         "status": int_misfit("status"), "userId": int_misfit("userId"),
         "registration": whole_misfit("registration"), "ts": whole_misfit("ts"),
-        "length": f["length"].isNotNull() & try_cast(f["length"], "double").isNull(),
+        "length": f["length"].isNotNull() & decimal_number(f["length"]).isNull(),
         "_fields": csv_field_count(F.col("text")) != len(EVENT_CSV_HEADER),
     }
 

@@ -20,8 +20,8 @@ from lakeworks.operators.quality import null_counts, raise_on_failure, table_che
 from lakeworks.plans.common import count_rows, default_buckets, table_name
 from lakeworks.plans.events import file_hour_number
 from lakeworks.session import materialize, output_dir, read_table
-from lakeworks.sinks.files import (append_new_keys, overwrite_partitions, upsert_by_key,
-                                   write_keyed_table, write_parquet)
+from lakeworks.sinks.files import (append_new_keys, committed, overwrite_partitions, path_exists,
+                                   upsert_by_key, write_keyed_table, write_parquet)
 
 FACT_COLUMNS = ["play_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id",
                 "location", "user_agent"]
@@ -256,16 +256,22 @@ def catalogue_size_check(spark: SparkSession, tables_dir: str, expected_songs: i
                          expected_users: int | None = None) -> DataFrame:
     """Exact distinct-song and distinct-user counts compared with expected values.
 
-    Without expected values the check reconciles the raw inputs with the
-    warehouse tables built from them: distinct song ids of the songs table
-    and distinct user ids of the users table.  Fails when a check does not pass.
+    Expected values that are not given come from the stored warehouse tables,
+    loaded first if absent: the songs of the warehouse, and the users of the
+    earlier warehouse, which also lists users without plays.  So the check
+    fails when the input has gained songs or users since the load.
     """
     log, catalog = _inputs(spark, tables_dir)
-    if expected_songs is None or expected_users is None:
-        songs = songs_table(catalog).agg(F.count_distinct("song_id")).first()[0]
-        users = users_from_plays(log).agg(F.count_distinct("user_id")).first()[0]
-        expected_songs = songs if expected_songs is None else expected_songs
-        expected_users = users if expected_users is None else expected_users
+    if expected_songs is None:
+        path = output_dir(spark, tables_dir, "warehouse", "songs")
+        if not committed(spark, path):
+            write_parquet(songs_table(catalog), path)
+        expected_songs = spark.read.parquet(path).agg(F.count_distinct("song_id")).first()[0]
+    if expected_users is None:
+        path = output_dir(spark, tables_dir, "warehouse_earlier", "users")
+        if not committed(spark, path):
+            write_parquet(all_event_users(log), path)
+        expected_users = spark.read.parquet(path).agg(F.count_distinct("user_id")).first()[0]
     songs_seen = catalog.agg(F.count_distinct("song_id").alias("observed"))
     users_seen = log.filter(F.col("userId") != "").agg(F.count_distinct("userId").alias("observed"))
     report = None
@@ -336,16 +342,24 @@ def backfill_hour_range(spark: SparkSession, tables_dir: str, start: str = "2026
 
     Files are chosen by the hour in their name, not by event time.  The load
     is stored partitioned by file hour and written with dynamic partition
-    overwrite, so rerunning a range replaces exactly those hours.
+    overwrite, so rerunning a range replaces exactly those hours; an hour
+    that no longer has plays becomes empty.
     """
     h0, h1 = _hour_number(start), _hour_number(end)
     log, catalog = _inputs(spark, tables_dir)
     chosen = log.withColumn("file_hour", file_hour_number()).filter(
         (F.col("file_hour") >= h0) & (F.col("file_hour") < h1))
     path = output_dir(spark, tables_dir, "warehouse", "songplays_by_file_hour")
-    overwrite_partitions(songplays(chosen, catalog, keep=("file_hour",)), path, ["file_hour"])
-    loaded = spark.read.parquet(path)
-    return loaded.filter((F.col("file_hour") >= h0) & (F.col("file_hour") < h1)).select(*FACT_COLUMNS)
+    plays = songplays(chosen, catalog, keep=("file_hour",))
+    in_range = (F.col("file_hour") >= h0) & (F.col("file_hour") < h1)
+    stored = lambda: spark.read.schema(plays.schema).parquet(path).filter(in_range)
+    hours = lambda df: {r[0] for r in df.select("file_hour").distinct().collect()}
+    before = hours(stored()) if path_exists(spark, path) else set()
+    overwrite_partitions(plays, path, ["file_hour"])
+    nothing = spark.createDataFrame([], plays.drop("file_hour").schema)
+    for hour in sorted(before - hours(chosen.filter(F.col("page") == "NextSong"))):
+        write_parquet(nothing, f"{path}/file_hour={hour}")
+    return stored().select(*FACT_COLUMNS)
 
 
 BACKFILL_HOUR_RANGE_SQL = FACT_SONGPLAYS_SQL.replace(

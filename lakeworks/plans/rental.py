@@ -204,7 +204,7 @@ def revenue_cube_by_unions(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = [pays.groupBy("month", "country").agg(total),
              pays.groupBy("month").agg(total),
              pays.groupBy("country").agg(total),
-             pays.agg(total)]
+             pays.agg(total, F.count(F.lit(1)).alias("rows")).filter("rows > 0").drop("rows")]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part, allowMissingColumns=True)
@@ -226,7 +226,7 @@ UNION ALL SELECT NULL, NULL, CAST(sum(amount) AS DECIMAL(38,2)) FROM v
 
 def date_dimension(pays: DataFrame) -> DataFrame:
     """One row per payment date with integer key, calendar parts and weekend flag."""
-    days = pays.select(F.col("pay_date").alias("date")).distinct()
+    days = pays.select(F.col("pay_date").alias("date")).dropna().distinct()
     return days.select(
         date_key("date").alias("date_key"), "date", F.year("date").cast("smallint").alias("year"),
         F.quarter("date").cast("smallint").alias("quarter"), F.month("date").cast("smallint").alias("month"),
@@ -245,7 +245,7 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS date, CAST(year(
        CAST(quarter(d) AS SMALLINT) AS quarter, CAST(month(d) AS SMALLINT) AS month,
        CAST(day(d) AS SMALLINT) AS day, CAST(weekofyear(d) AS SMALLINT) AS week,
        dayofweek(d) IN (0, 6) AS is_weekend
-FROM (SELECT DISTINCT d FROM {_PAY} p)
+FROM (SELECT DISTINCT d FROM {_PAY} p WHERE d IS NOT NULL)
 """
 
 

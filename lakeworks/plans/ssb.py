@@ -68,7 +68,7 @@ def lineorders(lineitem: DataFrame, orders: DataFrame, first_day: dt.date | None
 
 def _geography(nation: DataFrame, region: DataFrame) -> DataFrame:
     return join_dimension(nation.select("n_nationkey", "n_name", "n_regionkey"),
-                          region.select("r_regionkey", "r_name"), [("n_regionkey", "r_regionkey")])
+                          region.select("r_regionkey", "r_name"), [("n_regionkey", "r_regionkey")], "left")
 
 
 def ssb_part(part: DataFrame) -> DataFrame:
@@ -77,22 +77,36 @@ def ssb_part(part: DataFrame) -> DataFrame:
 
 def ssb_supplier(supplier: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     geo = _geography(nation, region)
-    return join_dimension(supplier.select("s_suppkey", "s_nationkey"), geo, [("s_nationkey", "n_nationkey")]) \
+    return join_dimension(supplier.select("s_suppkey", "s_nationkey"), geo, [("s_nationkey", "n_nationkey")], "left") \
         .select("s_suppkey", F.col("n_name").alias("s_city"), F.col("r_name").alias("s_region"))
 
 
 def ssb_customer(customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     geo = _geography(nation, region)
-    return join_dimension(customer.select("c_custkey", "c_nationkey"), geo, [("c_nationkey", "n_nationkey")]) \
+    return join_dimension(customer.select("c_custkey", "c_nationkey"), geo, [("c_nationkey", "n_nationkey")], "left") \
         .select("c_custkey", F.col("n_name").alias("c_city"), F.col("r_name").alias("c_region"))
 
 
 def ssb_dates(orders: DataFrame) -> DataFrame:
-    days = orders.select(F.to_date("o_orderdate").alias("d")).distinct()
+    days = orders.select(F.to_date("o_orderdate").alias("d")).dropna().distinct()
     return days.select(date_key("d").alias("d_datekey"), F.year("d").cast("int").alias("d_year"),
                        F.date_format("d", "MMMyyyy").alias("d_yearmonth"), F.col("d").alias("d_date"))
 
 
+def input_version(spark: SparkSession, tables_dir: str) -> str:
+    """Short name for the state of the input files: their paths, sizes and modification times.
+
+    Stored copies carry it in their names, so a changed input is never answered from an old copy.
+    """
+    files = None
+    for name in ("lineitem", "orders", "part", "supplier", "customer", "nation", "region"):
+        seen = read_table(spark, tables_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files = seen if files is None else files.unionByName(seen)
+    state = files.agg(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0))).first()[0]
+    return format(state & (1 << 64) - 1, "016x")
+
+
 def plain_tables(spark: SparkSession, tables_dir: str, first_day: dt.date | None = None,
                  last_day: dt.date | None = None) -> SsbTables:
     """SSB tables as views over the shared tables (plain layout)."""
@@ -106,26 +120,28 @@ def plain_tables(spark: SparkSession, tables_dir: str, first_day: dt.date | None
 def ssb_star_build(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
     """Store the SSB tables in the tuned layout and report their row counts."""
     n = buckets or default_buckets(spark)
+    version = input_version(spark, tables_dir)
     plain = plain_tables(spark, tables_dir)
-    lineorder = write_keyed_table(spark, plain.lineorder, table_name(tables_dir, "ssb_lineorder"),
-                                  output_dir(spark, tables_dir, "ssb", "lineorder"),
+    lineorder = write_keyed_table(spark, plain.lineorder, table_name(tables_dir, f"ssb_lineorder_{version}"),
+                                  output_dir(spark, tables_dir, "ssb", version, "lineorder"),
                                   ["lo_partkey"], ["lo_orderdate"], n)
-    part = write_keyed_table(spark, plain.part, table_name(tables_dir, "ssb_part"),
-                             output_dir(spark, tables_dir, "ssb", "part"), ["p_partkey"], ["p_partkey"], n)
+    part = write_keyed_table(spark, plain.part, table_name(tables_dir, f"ssb_part_{version}"),
+                             output_dir(spark, tables_dir, "ssb", version, "part"), ["p_partkey"], ["p_partkey"], n)
     small = {}
     for name, df in (("supplier", plain.supplier), ("customer", plain.customer), ("dwdate", plain.dwdate)):
-        path = output_dir(spark, tables_dir, "ssb", name)
-        write_parquet(df.coalesce(1), path)
+        path = output_dir(spark, tables_dir, "ssb", version, name)
+        write_parquet(df, path)
         small[name] = spark.read.parquet(path)
     return count_rows("table_name", {"lineorder": lineorder, "part": part, **small})
 
 
 def tuned_tables(spark: SparkSession, tables_dir: str) -> SsbTables:
-    """The stored tuned layout, built first when it does not exist yet."""
-    names = {n: table_name(tables_dir, f"ssb_{n}") for n in ("lineorder", "part")}
+    """The stored tuned layout of the inputs as they are now, built first when it does not exist yet."""
+    version = input_version(spark, tables_dir)
+    names = {n: table_name(tables_dir, f"ssb_{n}_{version}") for n in ("lineorder", "part")}
     if not all(spark.catalog.tableExists(v) for v in names.values()):
         ssb_star_build(spark, tables_dir)
-    small = {n: spark.read.parquet(output_dir(spark, tables_dir, "ssb", n)) for n in ("supplier", "customer", "dwdate")}
+    small = {n: spark.read.parquet(output_dir(spark, tables_dir, "ssb", version, n)) for n in ("supplier", "customer", "dwdate")}
     return SsbTables(spark.table(names["lineorder"]), spark.table(names["part"]), small["supplier"],
                      small["customer"], small["dwdate"])
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions import whole_number, try_cast
+from lakeworks.functions import decimal_number, try_cast, whole_number
 from lakeworks.session import output_dir, read_table
 from lakeworks.sinks.files import write_parquet
 from lakeworks.sources.text import (explode_json_objects, files_under, json_object_runs, keys_and_values,
@@ -37,7 +37,7 @@ def convert(text: Column, to_type: str) -> Column:
     if to_type in ("int", "bigint"):
         return whole_number(text, to_type)
     if to_type == "double":
-        return try_cast(F.trim(text), "double")
+        return decimal_number(text)
     return text
 
 
@@ -73,7 +73,7 @@ def load_rejects(lines: DataFrame) -> DataFrame:
     holds a value that does not convert.  Blank lines are skipped.  Each
     line is judged on its own, so this is a narrow map with no shuffle.
     """
-    log_lines = files_under(lines, LOG_JSON_PREFIX).filter(F.trim("text") != "")
+    log_lines = files_under(lines, LOG_JSON_PREFIX).filter(F.col("text").rlike(r"\S"))
     runs = json_object_runs(F.col("text"))
     tail = F.when(leftover_after(F.col("text"), runs) != "",
                   F.array(F.lit("cut-off or malformed JSON after the complete objects")))

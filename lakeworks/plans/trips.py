@@ -31,13 +31,15 @@ def facts_calculator(df: DataFrame, fact_column: str, groupby_column: str) -> Da
 
 
 def load_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the trip export into the trips table (replacing it), typed, and fail when it is empty."""
+    """Load the trip export into the trips table (replacing it), typed.
+
+    An empty export fails before anything is written, so the old table stays.
+    """
     trips = read_table(spark, tables_dir, "bike_trips").withColumn("tripduration", duration_seconds("tripduration"))
+    raise_on_failure(has_rows_check(trips, "trips_has_rows"))
     path = output_dir(spark, tables_dir, "trips", "trips")
     write_parquet(trips, path)
-    loaded = spark.read.parquet(path)
-    raise_on_failure(has_rows_check(loaded, "trips_has_rows"))
-    return loaded
+    return spark.read.parquet(path)
 
 
 def _facts(spark: SparkSession, tables_dir: str, groupby_column: str) -> DataFrame:

@@ -16,8 +16,19 @@ from pyspark.sql import functions as F
 # backslash escapes, then quote.  Loops are possessive and unrolled so the
 # regex engine never backtracks or recurses per character.
 JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# A flat JSON object: braces around anything but braces and quotes, or strings.
-JSON_OBJECT = r'\{[^{}"]*+(?:' + JSON_STRING + r'[^{}"]*+)*+\}'
+# How deep objects may be nested inside an object of a landed line.
+NESTED_LEVELS = 16
+
+
+def _object_pattern(levels: int) -> str:
+    """A JSON object: braces around anything but braces and quotes, strings, or objects one level less deep."""
+    pattern = r'\{[^{}"]*+(?:' + JSON_STRING + r'[^{}"]*+)*+\}'
+    for _ in range(levels):
+        pattern = r'\{[^{}"]*+(?:(?:' + JSON_STRING + "|" + pattern + r')[^{}"]*+)*+\}'
+    return pattern
+
+
+JSON_OBJECT = _object_pattern(NESTED_LEVELS)
 
 
 def files_under(lines: DataFrame, prefix: str) -> DataFrame:
@@ -67,9 +78,9 @@ def json_objects(text: Column) -> Column:
 
 
 def leftover_after(text: Column, runs: Column) -> Column:
-    """What remains of a line after ``runs`` (from :func:`json_object_runs`), trimmed."""
+    """What remains of a line after ``runs`` (from :func:`json_object_runs`), without white space around it."""
     used = F.aggregate(F.transform(runs, lambda m: F.length(m)), F.lit(0), lambda a, b: a + b)
-    return F.trim(F.substring(text, used + 1, 1 << 30))
+    return F.regexp_replace(F.substring(text, used + 1, 1 << 30), r"^\s++|\s++$", "")
 
 
 def json_leftover(text: Column) -> Column:

@@ -54,7 +54,10 @@ def accelerometer_trusted_stream(spark: SparkSession, tables_dir: str) -> DataFr
     """Streaming trust gate over the landed accelerometer table; returns the trusted zone."""
     zone = output_dir(spark, tables_dir, "streams", "accelerometer_trusted", "zone")
     checkpoint = output_dir(spark, tables_dir, "streams", "accelerometer_trusted", "checkpoint")
-    readings = file_stream(spark, tables_dir.rstrip("/"), ACCELEROMETER_SCHEMA, "accelerometer_landing.parquet")
+    name = "accelerometer_landing.parquet"
+    one_file = all(f.endswith("/" + name) for f in read_table(spark, tables_dir, "accelerometer_landing").inputFiles())
+    readings = (file_stream(spark, tables_dir.rstrip("/"), ACCELEROMETER_SCHEMA, name) if one_file
+                else file_stream(spark, f"{tables_dir.rstrip('/')}/{name}", ACCELEROMETER_SCHEMA))
     stream_trusted_readings(readings, read_table(spark, tables_dir, "customer_landing"), zone, checkpoint)
     return spark.read.schema(ACCELEROMETER_SCHEMA).json(zone)
 

@@ -149,8 +149,7 @@ def test_json_objects_split_on_json_boundaries(spark):
     assert got[1]["o"] == ['{"n":"ok"}'] and got[1]["t"] == '{"n":"cut}{'
     assert got[2]["o"] == [] and got[2]["t"] == ""
     assert got[3]["o"] == ['{"n":"é","k":[1]}'] and got[3]["t"] == ""
-    # Only flat objects are records; a nested object is left over and so rejected.
-    assert got[4]["o"] == [] and got[4]["t"] == '{"n":{"nested":1}}'
+    assert got[4]["o"] == ['{"n":{"nested":1}}'] and got[4]["t"] == ""
 
 
 def _expected_plays(tables_dir):
