@@ -69,12 +69,16 @@ def dedupe_by_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | st
 def key_lookup(table: DataFrame, keys: dict[str, object], order: Sequence[str] = ()) -> DataFrame:
     """Rows of a keyed table with the given key values, in clustering order.
 
-    On a table bucketed by the partition key, an equality on that key reads
-    only the matching bucket.
+    A key may be given as one value or as a list of wanted values.  On a
+    table bucketed by the partition key, only the buckets that can hold the
+    wanted keys are read.
     """
     cond = None
     for name, value in keys.items():
-        part = F.col(name).isNull() if value is None else F.col(name) == F.lit(value)
+        if isinstance(value, (list, tuple, set)):
+            part = F.col(name).isin(list(value))
+        else:
+            part = F.col(name).isNull() if value is None else F.col(name) == F.lit(value)
         cond = part if cond is None else cond & part
     rows = table if cond is None else table.filter(cond)
     return rows.orderBy(*order) if order else rows

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.session import dataset_tag
+from lakeworks.session import dataset_tag, read_table
 
 
 def default_buckets(spark: SparkSession) -> int:
@@ -20,6 +21,20 @@ def table_name(tables_dir: str, name: str) -> str:
     return re.sub(r"[^0-9A-Za-z_]", "_", f"{name}__{dataset_tag(tables_dir)}").lower()
 
 
+def input_version(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> str:
+    """Short name for the state of the tables' files: their paths, sizes and modification times.
+
+    Stored copies carry it, so a changed input is never answered from an old copy.
+    """
+    files = None
+    for name in names:
+        seen = read_table(spark, tables_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files = seen if files is None else files.unionByName(seen)
+    state = files.agg(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0))).first()[0]
+    return format(state & (1 << 64) - 1, "016x")
+
+
 def count_rows(name_col: str, tables: dict[str, DataFrame], count_col: str = "row_count") -> DataFrame:
     """One ``(name, count)`` row per table, each counted by its own aggregate."""
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias(count_col))

@@ -8,15 +8,17 @@ questions asked of it, and build query tables keyed for three lookups.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions import (decimal_number, epoch_ms_to_date, epoch_ms_to_hour_of_day, epoch_ms_to_timestamp,
                                  event_flag, is_digits, try_cast, whole_number)
-from lakeworks.operators.keys import dedupe_by_key, latest_per_key
+from lakeworks.operators.keys import dedupe_by_key, key_lookup, latest_per_key
 from lakeworks.operators.ranking import rows_with_max
 from lakeworks.operators.windows import count_at_or_after, count_up_to, previous_value
-from lakeworks.plans.common import count_rows, default_buckets, table_name
+from lakeworks.plans.common import count_rows, default_buckets, input_version, table_name
 from lakeworks.session import materialize, output_dir, read_table
 from lakeworks.sinks.files import write_keyed_table, write_quoted_csv
 from lakeworks.sources.text import csv_field_count, csv_fields, files_under, strip_line_end
@@ -259,12 +261,18 @@ def session_items(log: DataFrame) -> DataFrame:
 
 
 def session_item_lookup(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
-    """Query table keyed by session and item: stored bucketed by session, sorted by item."""
+    """Query table keyed by session and item: stored bucketed by session, sorted by item.
+
+    The table's ``input_version`` property names the state of the log it was built from.
+    """
+    version = input_version(spark, tables_dir, ["song_log"])
     table = session_items(_log(spark, tables_dir))
     name = table_name(tables_dir, "session_item")
-    return write_keyed_table(spark, table, name, output_dir(spark, tables_dir, "events", "session_item"),
-                             ["sessionId"], ["sessionId", "itemInSession"],
-                             buckets or default_buckets(spark))
+    stored = write_keyed_table(spark, table, name, output_dir(spark, tables_dir, "events", "session_item"),
+                               ["sessionId"], ["sessionId", "itemInSession"],
+                               buckets or default_buckets(spark))
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('input_version' = '{version}')")
+    return stored
 
 
 SESSION_ITEM_LOOKUP_SQL = """
@@ -272,6 +280,27 @@ SELECT DISTINCT sessionId, itemInSession, artist, song, length FROM song_log WHE
 """
 
 
+def session_plays_lookup(spark: SparkSession, tables_dir: str, sessions: Sequence[int] = (182, 338)) -> DataFrame:
+    """Plays of the given sessions in play order, answered from the stored session query table.
+
+    The table is built first when there is none for the log as it is now.
+    Sessions without plays give no rows.
+    """
+    name = table_name(tables_dir, "session_item")
+    built_from = None
+    if spark.catalog.tableExists(name):
+        properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        built_from = properties.get("input_version")
+    if built_from != input_version(spark, tables_dir, ["song_log"]):
+        session_item_lookup(spark, tables_dir)
+    return key_lookup(spark.table(name), {"sessionId": list(sessions)}, ["sessionId", "itemInSession"])
+
+
+SESSION_PLAYS_LOOKUP_SQL = f"""
+SELECT * FROM ({SESSION_ITEM_LOOKUP_SQL}) WHERE sessionId IN (182, 338) ORDER BY sessionId, itemInSession
+"""
+
+
 def session_playlists(log: DataFrame) -> DataFrame:
     """One row per (userId, sessionId, itemInSession) of plays by users with a numeric id."""
     plays = log.filter(F.col("artist").isNotNull() & is_digits("userId"))

@@ -15,10 +15,11 @@ from pyspark.sql.types import StructType
 
 from lakeworks.functions import whole_number
 from lakeworks.operators.joins import skew_safe_join
-from lakeworks.plans.common import count_rows
+from lakeworks.plans.common import count_rows, table_name
 from lakeworks.schemas import schema
 from lakeworks.session import materialize, output_dir, read_table
 from lakeworks.sinks.files import write_json_zone, write_parquet
+from lakeworks.sources.json_files import register_json_table
 from lakeworks.sources.text import files_under, json_leftover, json_objects, json_value_map
 
 CUSTOMER_SCHEMA = schema(
@@ -146,6 +147,36 @@ def accelerometer_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
 ACCELEROMETER_TRUSTED_SQL = f"SELECT * FROM {_AT}"
 
 
+def reading_activity(customers: DataFrame, readings: DataFrame) -> DataFrame:
+    """Number of readings and first and last reading time per distinct customer email (0 and NULL without any).
+
+    Readings are counted per user before the join, so a user with a large
+    share of them costs one row there.
+    """
+    per_user = readings.groupBy(F.col("user").alias("email")).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("timeStamp").alias("first_reading"),
+        F.max("timeStamp").alias("last_reading"))
+    return customers.select("email").distinct().join(per_user, "email", "left").select(
+        "email", F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"), "first_reading", "last_reading")
+
+
+def customer_reading_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per consenting customer, asked of the trusted JSON zones through tables with declared columns."""
+    customer_trusted(spark, tables_dir)
+    accelerometer_trusted(spark, tables_dir)
+    customers = register_json_table(spark, table_name(tables_dir, "customer_trusted"),
+                                    zone_path(spark, tables_dir, "customer", "trusted"), CUSTOMER_SCHEMA)
+    readings = register_json_table(spark, table_name(tables_dir, "accelerometer_trusted"),
+                                   zone_path(spark, tables_dir, "accelerometer", "trusted"), ACCELEROMETER_SCHEMA)
+    return reading_activity(customers, readings)
+
+
+CUSTOMER_READING_ACTIVITY_SQL = f"""
+SELECT c.email, count(a.user) AS readings, min(a.timeStamp) AS first_reading, max(a.timeStamp) AS last_reading
+FROM (SELECT DISTINCT email FROM {_CT}) c LEFT JOIN {_AT} a ON a.user = c.email GROUP BY 1
+"""
+
+
 def customer_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated customer zone: consenting customers with at least one trusted reading."""
     customers, accel, _ = _landing(spark, tables_dir)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from lakeworks.functions import date_parts, epoch_ms_to_timestamp, play_id, try_cast
 from lakeworks.operators.joins import skew_safe_join
 from lakeworks.operators.keys import latest_per_key, surrogate_key
-from lakeworks.operators.quality import null_counts, raise_on_failure, table_checks
+from lakeworks.operators.quality import expected_value_check, null_counts, raise_on_failure, table_checks
 from lakeworks.plans.common import count_rows, default_buckets, table_name
 from lakeworks.plans.events import file_hour_number
+from lakeworks.plans.staging import stage_log_json, stage_song_json
 from lakeworks.session import materialize, output_dir, read_table
 from lakeworks.sinks.files import (append_new_keys, committed, overwrite_partitions, path_exists,
                                    upsert_by_key, write_keyed_table, write_parquet)
@@ -159,6 +160,15 @@ def warehouse_tables(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]
             "artists": artists_table(catalog), "time": time_rows(starts)}
 
 
+def store_warehouse(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write the warehouse tables under ``folder``: new play ids are appended, dimensions replaced."""
+    written = {"songplays": append_new_keys(spark, tables["songplays"], f"{folder}/songplays", "play_id")}
+    for name in ("users", "songs", "artists", "time"):
+        write_parquet(tables[name], f"{folder}/{name}")
+        written[name] = spark.read.parquet(f"{folder}/{name}")
+    return written
+
+
 def music_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the warehouse end to end, check it, and report each table's row count.
 
@@ -168,12 +178,7 @@ def music_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     table is empty.
     """
     log, catalog = _inputs(spark, tables_dir)
-    tables = warehouse_tables(log, catalog)
-    paths = {name: output_dir(spark, tables_dir, "warehouse", name) for name in tables}
-    written = {"songplays": append_new_keys(spark, tables["songplays"], paths["songplays"], "play_id")}
-    for name in ("users", "songs", "artists", "time"):
-        write_parquet(tables[name], paths[name])
-        written[name] = spark.read.parquet(paths[name])
+    written = store_warehouse(spark, warehouse_tables(log, catalog), output_dir(spark, tables_dir, "warehouse"))
     report = None
     for name, df in written.items():
         part = table_checks(df, name).withColumn("table_name", F.lit(name))
@@ -184,6 +189,21 @@ def music_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("table_name", F.col("observed").alias("row_count"))
 
 
+def warehouse_load_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the landed log and song files, load the warehouse from them, check it and report row counts.
+
+    Both stagings record what did not load cleanly.  Fails with
+    :class:`~lakeworks.operators.quality.DataQualityError` when the song
+    dimension and the staged songs hold different numbers of song ids.
+    """
+    log, catalog = stage_log_json(spark, tables_dir), stage_song_json(spark, tables_dir)
+    written = store_warehouse(spark, warehouse_tables(log, catalog), output_dir(spark, tables_dir, "file_warehouse"))
+    song_ids = F.count_distinct("song_id")
+    staged = catalog.agg(song_ids).first()[0]
+    raise_on_failure(expected_value_check(spark, "songs_match_staging", written["songs"].agg(song_ids), staged))
+    return materialize(count_rows("table_name", {"staging_events": log, "staging_songs": catalog, **written}))
+
+
 # --------------------------------------------------------------------------- quality and layout
 
 def songplay_id_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -489,12 +489,24 @@ def movie_languages(films: DataFrame, languages: DataFrame) -> DataFrame:
     """Films with their language (required) and original language (optional).
 
     The language table plays two roles: an inner join for the language and a
-    left join for the original language, which may be NULL.
+    left join for the original language, which may be NULL or unknown.
     """
     lang = languages.select(F.col("language_id").alias("l_id"), F.col("name").alias("language"))
     orig = languages.select(F.col("language_id").alias("o_id"), F.col("name").alias("original_language"))
     joined = join_dimension(films, lang, [("language_id", "l_id")], "inner")
     joined = join_dimension(joined, orig, [("original_language_id", "o_id")], "left")
-    return joined.select(F.col("p_partkey").alias("movie_key"), F.col("p_partkey").alias("film_id"),
-                         F.col("p_name").alias("title"), F.col("p_type").alias("rating"), "language",
-                         "original_language")
+    return joined.select(F.col("film_id").alias("movie_key"), "film_id", "title", "description", "release_year",
+                         "language", "original_language", "rental_duration", "length", "rating", "special_features")
+
+
+def dim_movie_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie dimension with the names of each film's language and original language."""
+    return movie_languages(*_t(spark, tables_dir, "films", "languages"))
+
+
+DIM_MOVIE_LANGUAGES_SQL = """
+SELECT f.film_id AS movie_key, f.film_id, f.title, f.description, f.release_year, l.name AS language,
+       o.name AS original_language, f.rental_duration, f.length, f.rating, f.special_features
+FROM films f JOIN languages l ON l.language_id = f.language_id
+LEFT JOIN languages o ON o.language_id = f.original_language_id
+"""

@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions import date_key
 from lakeworks.operators.joins import broadcast_if_small, join_dimension
-from lakeworks.plans.common import count_rows, default_buckets, table_name
+from lakeworks.plans.common import count_rows, default_buckets, input_version, table_name
 from lakeworks.session import output_dir, read_table
 from lakeworks.sinks.files import write_keyed_table, write_parquet
 
+SHARED_TABLES = ("lineitem", "orders", "part", "supplier", "customer", "nation", "region")
+
 
 @dataclass
 class SsbTables:
@@ -93,25 +95,11 @@ def ssb_dates(orders: DataFrame) -> DataFrame:
                        F.date_format("d", "MMMyyyy").alias("d_yearmonth"), F.col("d").alias("d_date"))
 
 
-def input_version(spark: SparkSession, tables_dir: str) -> str:
-    """Short name for the state of the input files: their paths, sizes and modification times.
-
-    Stored copies carry it in their names, so a changed input is never answered from an old copy.
-    """
-    files = None
-    for name in ("lineitem", "orders", "part", "supplier", "customer", "nation", "region"):
-        seen = read_table(spark, tables_dir, name).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        files = seen if files is None else files.unionByName(seen)
-    state = files.agg(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0))).first()[0]
-    return format(state & (1 << 64) - 1, "016x")
-
-
 def plain_tables(spark: SparkSession, tables_dir: str, first_day: dt.date | None = None,
                  last_day: dt.date | None = None) -> SsbTables:
     """SSB tables as views over the shared tables (plain layout)."""
     t = {n: read_table(spark, tables_dir, n)
-         for n in ("lineitem", "orders", "part", "supplier", "customer", "nation", "region")}
+         for n in SHARED_TABLES}
     return SsbTables(lineorders(t["lineitem"], t["orders"], first_day, last_day), ssb_part(t["part"]),
                      ssb_supplier(t["supplier"], t["nation"], t["region"]),
                      ssb_customer(t["customer"], t["nation"], t["region"]), ssb_dates(t["orders"]))
@@ -120,7 +108,7 @@ def plain_tables(spark: SparkSession, tables_dir: str, first_day: dt.date | None
 def ssb_star_build(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
     """Store the SSB tables in the tuned layout and report their row counts."""
     n = buckets or default_buckets(spark)
-    version = input_version(spark, tables_dir)
+    version = input_version(spark, tables_dir, SHARED_TABLES)
     plain = plain_tables(spark, tables_dir)
     lineorder = write_keyed_table(spark, plain.lineorder, table_name(tables_dir, f"ssb_lineorder_{version}"),
                                   output_dir(spark, tables_dir, "ssb", version, "lineorder"),
@@ -137,7 +125,7 @@ def ssb_star_build(spark: SparkSession, tables_dir: str, buckets: int | None = N
 
 def tuned_tables(spark: SparkSession, tables_dir: str) -> SsbTables:
     """The stored tuned layout of the inputs as they are now, built first when it does not exist yet."""
-    version = input_version(spark, tables_dir)
+    version = input_version(spark, tables_dir, SHARED_TABLES)
     names = {n: table_name(tables_dir, f"ssb_{n}_{version}") for n in ("lineorder", "part")}
     if not all(spark.catalog.tableExists(v) for v in names.values()):
         ssb_star_build(spark, tables_dir)

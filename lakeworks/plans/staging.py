@@ -1,9 +1,10 @@
-"""Staging of the landed JSON event log.
+"""Staging of the landed JSON event log and song files.
 
-Landed log files arrive dirty: key names in any case, numbers written as
-strings or with a fraction, several objects on one line, lines cut off
-mid-object.  Staging turns every complete object into one typed row and
-records every line that did not load cleanly, with a reason.
+Landed files arrive dirty: key names in any case, numbers written as
+strings or with a fraction, several objects on one line or one object over
+several lines, texts cut off mid-object.  Staging turns every complete object
+into one typed row and records every log line and song file that did not load
+cleanly, with a reason.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from lakeworks.functions import decimal_number, try_cast, whole_number
 from lakeworks.session import output_dir, read_table
 from lakeworks.sinks.files import write_parquet
-from lakeworks.sources.text import (explode_json_objects, files_under, json_object_runs, keys_and_values,
-                                    leftover_after, value_ignoring_case)
+from lakeworks.sources.text import (explode_json_objects, files_under, json_object_runs, json_objects,
+                                    keys_and_values, leftover_after, value_ignoring_case)
 
 LOG_JSON_PREFIX = "log_json/"
 
@@ -28,6 +29,13 @@ LOG_STAGING_COLUMNS = [
     ("userAgent", "string"), ("userId", "string"),
 ]
 
+# Staging columns of the song catalogue and their types, in table order.
+SONG_STAGING_COLUMNS = [
+    ("num_songs", "int"), ("artist_id", "string"), ("artist_latitude", "double"), ("artist_longitude", "double"),
+    ("artist_location", "string"), ("artist_name", "string"), ("song_id", "string"), ("title", "string"),
+    ("duration", "double"), ("year", "int"),
+]
+
 # Ordered JSON paths mapping the raw log to the staging columns (exact key names).
 LOG_JSON_PATHS = [f"$.{name}" for name, _ in LOG_STAGING_COLUMNS]
 
@@ -47,17 +55,22 @@ def log_objects(lines: DataFrame) -> DataFrame:
     return objs.withColumn("kv", keys_and_values(F.col("obj")))
 
 
-def staged_events(objects: DataFrame) -> DataFrame:
-    """Typed staging rows, one per parsed object; keys match columns ignoring case."""
+def staged_rows(objects: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Typed rows of ``columns`` and the path, one per parsed object; keys match columns ignoring case."""
     parsed = objects.filter(F.col("kv.k").isNotNull())
-    cols = [convert(value_ignoring_case(F.col("kv"), name), t).alias(name) for name, t in LOG_STAGING_COLUMNS]
+    cols = [convert(value_ignoring_case(F.col("kv"), name), t).alias(name) for name, t in columns]
     return parsed.select(*cols, "path")
 
 
-def _object_faults(kv: Column) -> Column:
+def staged_events(objects: DataFrame) -> DataFrame:
+    """Typed staging rows of the event log, one per parsed object."""
+    return staged_rows(objects, LOG_STAGING_COLUMNS)
+
+
+def _object_faults(kv: Column, columns: list[tuple[str, str]]) -> Column:
     """Reasons a parsed object (:func:`keys_and_values`) does not load cleanly; empty when it loads."""
     checks = [F.when(kv["k"].isNull(), F.lit("malformed JSON object"))]
-    for name, t in LOG_STAGING_COLUMNS:
+    for name, t in columns:
         if t == "string":
             continue
         raw = value_ignoring_case(kv, name)
@@ -65,25 +78,31 @@ def _object_faults(kv: Column) -> Column:
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
-def load_rejects(lines: DataFrame) -> DataFrame:
-    """Log lines that did not load cleanly: ``path, line_no, text, reason``.
+def faulty_texts(texts: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Rows whose JSON ``text`` does not load cleanly into ``columns``, with a ``reason`` column added.
 
-    A line is rejected when something other than complete objects remains
-    on it (a cut-off or malformed tail) or when an object fails to parse or
-    holds a value that does not convert.  Blank lines are skipped.  Each
-    line is judged on its own, so this is a narrow map with no shuffle.
+    A text is rejected when something other than complete objects remains
+    in it (a cut-off or malformed tail) or when an object fails to parse or
+    holds a value that does not convert.  Blank texts are skipped.  Each
+    text is judged on its own, so this is a narrow map with no shuffle.
     """
-    log_lines = files_under(lines, LOG_JSON_PREFIX).filter(F.col("text").rlike(r"\S"))
+    kept = texts.columns
     runs = json_object_runs(F.col("text"))
     tail = F.when(leftover_after(F.col("text"), runs) != "",
                   F.array(F.lit("cut-off or malformed JSON after the complete objects")))
     parsed = F.transform(runs, lambda o: keys_and_values(F.trim(o)))
-    faults = F.flatten(F.transform(F.col("parsed"), _object_faults))
+    faults = F.flatten(F.transform(F.col("parsed"), lambda kv: _object_faults(kv, columns)))
     reasons = F.array_distinct(F.concat(F.coalesce(F.col("tail"), F.array().cast("array<string>")), faults))
-    return (log_lines.select("path", "line_no", "text", parsed.alias("parsed"), tail.alias("tail"))
-            .select("path", "line_no", "text", reasons.alias("reasons"))
+    return (texts.filter(F.col("text").rlike(r"\S"))
+            .select(*kept, parsed.alias("parsed"), tail.alias("tail"))
+            .select(*kept, reasons.alias("reasons"))
             .filter(F.size("reasons") > 0)
-            .select("path", "line_no", "text", F.concat_ws("; ", "reasons").alias("reason")))
+            .select(*kept, F.concat_ws("; ", "reasons").alias("reason")))
+
+
+def load_rejects(lines: DataFrame) -> DataFrame:
+    """Log lines that did not load cleanly: ``path, line_no, text, reason``."""
+    return faulty_texts(files_under(lines, LOG_JSON_PREFIX).select("path", "line_no", "text"), LOG_STAGING_COLUMNS)
 
 
 def log_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,6 +119,27 @@ def stage_log_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(staged_path)
 
 
+def file_texts(lines: DataFrame) -> DataFrame:
+    """Whole text of each small landed file, its lines in order: ``path, text``."""
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "text")))
+    return lines.groupBy("path").agg(F.array_join(F.transform(in_order, lambda x: x["text"]), "\n").alias("text"))
+
+
+def staged_songs(files: DataFrame) -> DataFrame:
+    """Typed song rows, one per complete object of the song files (:func:`file_texts`)."""
+    objects = files.select("path", F.explode(json_objects(F.col("text"))).alias("obj"))
+    return staged_rows(objects.withColumn("kv", keys_and_values(F.col("obj"))), SONG_STAGING_COLUMNS)
+
+
+def stage_song_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed song files into the typed song staging table (replaced each run) and record rejects."""
+    files = file_texts(read_table(spark, tables_dir, "song_files"))
+    staged_path = output_dir(spark, tables_dir, "staging", "songs")
+    write_parquet(staged_songs(files), staged_path)
+    write_parquet(faulty_texts(files, SONG_STAGING_COLUMNS), output_dir(spark, tables_dir, "staging", "songs_rejects"))
+    return spark.read.parquet(staged_path)
+
+
 def staged_by_paths(lines: DataFrame, json_paths: list[str] | None = None) -> DataFrame:
     """Staging by an ordered list of JSON paths: the n-th path fills the n-th staging column.
 

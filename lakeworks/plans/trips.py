@@ -14,6 +14,18 @@ from lakeworks.functions import try_cast
 from lakeworks.operators.quality import has_rows_check, raise_on_failure
 from lakeworks.session import output_dir, read_table
 from lakeworks.sinks.files import write_parquet
+from lakeworks.sources.text import csv_field_count, csv_fields, strip_line_end
+
+# Columns of the trips table and their types, in the order of the landed CSV fields.
+TRIP_COLUMNS = [
+    ("trip_id", "bigint"), ("start_time", "timestamp_ntz"), ("end_time", "timestamp_ntz"), ("bikeid", "int"),
+    ("tripduration", "double"), ("from_station_id", "int"), ("from_station_name", "string"), ("to_station_id", "int"),
+    ("to_station_name", "string"), ("usertype", "string"), ("gender", "string"), ("birthyear", "int"),
+]
+# How a value of each type is written; durations may have commas between thousands.
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DURATION = r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?$"
 
 
 def duration_seconds(text: str | Column) -> Column:
@@ -42,6 +54,49 @@ def load_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _trip_value(text: Column, to_type: str) -> Column:
+    """One CSV field as a value of its column, NULL when it does not fit."""
+    if to_type == "double":
+        return F.when(text.rlike(DURATION), duration_seconds(text))
+    if to_type == "string":
+        return text
+    return F.when(text.rlike(TIME if to_type == "timestamp_ntz" else WHOLE_NUMBER), try_cast(text, to_type))
+
+
+def parsed_trip_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of landed trip files with their typed columns and the ``reasons`` why they do not fit.
+
+    Line 1 of each file is its header.  ``reasons`` is empty for a line with
+    one field per column whose every non-empty value fits.  Empty fields are
+    NULL.  Lines are judged one by one, without a shuffle.
+    """
+    line = strip_line_end(F.coalesce("text", F.lit("")))
+    names = [name for name, _ in TRIP_COLUMNS]
+    split = lines.filter(F.col("line_no") > 1).select(
+        "path", "line_no", "text", csv_fields(line, names).alias("f"), csv_field_count(line).alias("n"))
+    raw = {name: F.nullif(F.col("f")[name], F.lit("")) for name in names}
+    typed = split.select("path", "line_no", "text", "n", *[raw[n].alias(f"raw_{n}") for n in names],
+                         *[_trip_value(raw[n], t).alias(n) for n, t in TRIP_COLUMNS])
+    faults = [F.when(F.col("n") != len(names), F.format_string(f"%d fields instead of {len(names)}", "n"))]
+    faults += [F.when(F.col(f"raw_{n}").isNotNull() & F.col(n).isNull(), F.lit(f"value of {n} is not {t}"))
+               for n, t in TRIP_COLUMNS if t != "string"]
+    return typed.select("path", "line_no", "text", *names, F.array_compact(F.array(*faults)).alias("reasons"))
+
+
+def trip_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed trip CSV files into a typed trips table (replaced each run); set unfit lines aside.
+
+    Each reject is stored with its file, line number, text and reason.
+    """
+    parsed = parsed_trip_lines(read_table(spark, tables_dir, "trip_files"))
+    path = output_dir(spark, tables_dir, "trips", "trips_from_files")
+    write_parquet(parsed.filter(F.size("reasons") == 0).select(*[n for n, _ in TRIP_COLUMNS]), path)
+    rejects = parsed.filter(F.size("reasons") > 0)
+    write_parquet(rejects.select("path", "line_no", "text", F.concat_ws("; ", "reasons").alias("reason")),
+                  output_dir(spark, tables_dir, "trips", "trips_from_files_rejects"))
+    return spark.read.parquet(path)
+
+
 def _facts(spark: SparkSession, tables_dir: str, groupby_column: str) -> DataFrame:
     trips = load_trips(spark, tables_dir)
     path = output_dir(spark, tables_dir, "trips", f"trip_facts_by_{groupby_column}")

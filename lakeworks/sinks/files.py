@@ -11,6 +11,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeworks.operators.keys import latest_per_key
 
@@ -129,12 +130,12 @@ def upsert_by_key(spark: SparkSession, table_dir: str, updates: DataFrame, key:
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, key: str) -> DataFrame:
     """Append rows whose ``key`` is not yet in the table at ``path``; existing rows stay.
 
-    Rows of ``df`` that share a new key are all appended.  Returns the table
-    after the append.
+    Rows of ``df`` that share a new key are all appended; NULL counts as a
+    key like any other.  Returns the table after the append.
     """
     if committed(spark, path):
-        known = spark.read.parquet(path).select(key).distinct()
-        fresh = df.join(known, key, "left_anti")
+        known = spark.read.parquet(path).select(F.col(key).alias("known_key")).distinct()
+        fresh = df.join(known, F.col(key).eqNullSafe(F.col("known_key")), "left_anti")
     else:
         fresh = df
     fresh.write.mode("append").parquet(path)

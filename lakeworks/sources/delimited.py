@@ -9,18 +9,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 
 def load_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
-                   header: bool = False, min_partitions: int | None = None) -> DataFrame:
+                   header: bool = False, min_partitions: int | None = None, quote: str = '"') -> DataFrame:
     """Read every delimited part under a folder or prefix (or one file) by position.
 
     Columns are read as text and converted with ``try_cast`` so a bad value
     becomes NULL instead of failing the load.  Gzip parts are decompressed
-    by extension.  A gzip file cannot be split, so one large file is read by
+    by extension.  An empty ``quote`` takes quotes as ordinary characters, for
+    exports that never quote a field.  A gzip file cannot be split, so one large file is read by
     one task; ``min_partitions`` spreads the rows out again afterwards.
     """
     text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
     raw = (spark.read.schema(text_schema)
            .option("sep", sep).option("header", str(header).lower())
-           .option("escape", '"').option("mode", "PERMISSIVE")
+           .option("quote", quote).option("escape", '"').option("mode", "PERMISSIVE")
            .csv(path))
     typed = raw.select(*[try_cast(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
     if min_partitions is not None:

@@ -23,8 +23,10 @@ def register_json_table(spark: SparkSession, name: str, path: str, schema: Struc
     """Catalog table over JSON files with a fixed schema read at query time.
 
     Malformed JSON fails the query (``FAILFAST``) instead of silently
-    producing NULL rows, as a table defined over landed files should.
+    producing NULL rows, as a table defined over landed files should.  An
+    earlier table of that name is redefined; its files stay.
     """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="json", schema=schema, mode="FAILFAST")
     return spark.table(name)
 

@@ -62,6 +62,23 @@ def accelerometer_trusted_stream(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.schema(ACCELEROMETER_SCHEMA).json(zone)
 
 
+# --------------------------------------------------------------------------- clean log
+
+def clean_event_log(spark: SparkSession, landing_dir: str, log_schema: StructType, clean_dir: str,
+                    checkpoint: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """Append every event of newly landed log files once, however often and late it is delivered again.
+
+    Events are told apart by session and item number.  A second delivery may
+    come at any time, so the checkpointed state keeps the key of every event
+    seen and no watermark drops any.  For long histories choose the RocksDB
+    state store (``spark.sql.streaming.stateStore.providerClass``), which
+    holds these keys on disk.  Returns the clean log.
+    """
+    stream = file_stream(spark, landing_dir, log_schema, max_files_per_trigger=max_files_per_trigger)
+    _run_available(stream.dropDuplicates(["sessionId", "itemInSession"]), "parquet", clean_dir, checkpoint)
+    return spark.read.schema(log_schema).parquet(clean_dir)
+
+
 # --------------------------------------------------------------------------- play fact
 
 def incremental_fact_load(spark: SparkSession, landing_dir: str, log_schema: StructType, catalog: DataFrame,

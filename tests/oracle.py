@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["song_log", "song_catalog", "landing_lines", "customer_landing", "accelerometer_landing",
           "step_trainer_landing", "bike_trips", "lineitem", "orders", "customer", "supplier", "part",
-          "nation", "region"]
+          "nation", "region", "films", "languages"]
 
 
 def data_dir(sf: str) -> str:
