@@ -19,8 +19,8 @@ from lakeworks.operators.keys import dedupe_by_key, key_lookup, latest_per_key
 from lakeworks.operators.ranking import rows_with_max
 from lakeworks.operators.windows import count_at_or_after, count_up_to, previous_value
 from lakeworks.plans.common import count_rows, default_buckets, input_version, table_name
-from lakeworks.session import materialize, output_dir, read_table
-from lakeworks.sinks.files import write_keyed_table, write_quoted_csv
+from lakeworks.session import output_dir, read_table
+from lakeworks.sinks.files import write_keyed_table, write_parquet, write_quoted_csv
 from lakeworks.sources.text import csv_field_count, csv_fields, files_under, strip_line_end
 
 PLAY_PAGE = "NextSong"
@@ -475,8 +475,10 @@ def event_history_load(spark: SparkSession, tables_dir: str, buckets: int | None
     def out(*parts: str) -> str:
         return output_dir(spark, tables_dir, "event_history", *parts)
 
-    # Parsed once into the checkpoint folder; the play file and the three tables read that copy.
-    plays = materialize(consolidate_plays(lines).withColumn("file_name", F.regexp_extract("path", r"([^/]+)$", 1)))
+    # Parsed once; the play file and the three tables each read only their columns of that copy.
+    parsed = consolidate_plays(lines).withColumn("file_name", F.regexp_extract("path", r"([^/]+)$", 1))
+    write_parquet(parsed, out("parsed_plays"))
+    plays = spark.read.parquet(out("parsed_plays"))
     write_quoted_csv(plays.select(*PLAY_FILE_COLUMNS), out("plays"))
     order = ["file_name", "path", "line_no"]
     items = latest_per_key(plays, ["sessionId", "itemInSession"], order, ["artist", "song", "length"])

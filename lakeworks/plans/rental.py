@@ -344,9 +344,9 @@ def orphan_fact_rows(fact: DataFrame, customers: DataFrame, movies: DataFrame, s
     def hits(dim: DataFrame, key: str, flag: str) -> DataFrame:
         return dim.select(F.col(key).alias(f"{flag}_key"), F.lit(True).alias(flag)).distinct()
 
-    marked = (fact.join(hits(customers, "customer_key", "c_hit"), fact["customer_key"] == F.col("c_hit_key"), "left")
-              .join(hits(movies, "movie_key", "m_hit"), F.col("movie_key") == F.col("m_hit_key"), "left")
-              .join(hits(stores, "store_key", "s_hit"), F.col("store_key") == F.col("s_hit_key"), "left"))
+    marked = join_dimension(fact, hits(customers, "customer_key", "c_hit"), [("customer_key", "c_hit_key")], "left")
+    marked = join_dimension(marked, hits(movies, "movie_key", "m_hit"), [("movie_key", "m_hit_key")], "left")
+    marked = join_dimension(marked, hits(stores, "store_key", "s_hit"), [("store_key", "s_hit_key")], "left")
     return marked.filter(F.col("c_hit").isNull() | F.col("m_hit").isNull() | F.col("s_hit").isNull())
 
 
@@ -444,21 +444,19 @@ FROM {_OLAP} v GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
 
 
-def revenue_from_star(fact: DataFrame, movies: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
+def revenue_from_star(fact: DataFrame, movies: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue by title, city and month from the star; equals the normalised report.
 
-    The dimensions may be computed from the same inputs as the fact, so no
-    size check runs ahead of the joins; adaptive execution broadcasts a side
-    whose measured shuffle output turns out small.
+    The month is part of the fact's date key (yyyymmdd), so the date
+    dimension need not be joined.  A payment without a date keeps its revenue
+    under an unknown (NULL) month.
     """
     m = movies.select(F.col("movie_key").alias("m_key"), "title")
     c = customers.select(F.col("customer_key").alias("c_key"), "city")
-    d = dates.select(F.col("date_key").alias("d_key"), "month")
-    joined = fact.join(m, fact["movie_key"] == m["m_key"], "inner")
-    joined = joined.join(c, joined["customer_key"] == c["c_key"], "inner")
-    # A payment without a date keeps its revenue under an unknown (NULL) month.
-    joined = joined.join(d, joined["date_key"] == d["d_key"], "left")
-    return (joined.groupBy("title", "city", F.col("month").cast("int").alias("month"))
+    joined = join_dimension(fact, m, [("movie_key", "m_key")])
+    joined = join_dimension(joined, c, [("customer_key", "c_key")])
+    month = F.floor(F.col("date_key") / 100) % 100
+    return (joined.groupBy("title", "city", month.cast("int").alias("month"))
             .agg(F.sum("sales_amount").cast(REVENUE).alias("revenue"))
             .orderBy(*[F.col(c).asc_nulls_last() for c in ("title", "city", "month")]))
 
@@ -466,7 +464,7 @@ def revenue_from_star(fact: DataFrame, movies: DataFrame, customers: DataFrame,
 def revenue_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue by title, city and month from the star schema."""
     star = star_tables(spark, tables_dir)
-    return revenue_from_star(star["fact_sales"], star["dim_movie"], star["dim_customer"], star["dim_date"])
+    return revenue_from_star(star["fact_sales"], star["dim_movie"], star["dim_customer"])
 
 
 REVENUE_STAR_SQL = REVENUE_3NF_SQL

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions import date_key
-from lakeworks.operators.joins import broadcast_if_small, join_dimension
+from lakeworks.operators.joins import join_dimension
 from lakeworks.plans.common import count_rows, default_buckets, input_version, table_name
 from lakeworks.session import output_dir, read_table
 from lakeworks.sinks.files import write_keyed_table, write_parquet
@@ -193,11 +193,13 @@ WHERE p.p_type = 'PROMO' AND r.r_name = 'AMERICA' GROUP BY 1, 2
 def drill(t: SsbTables, cities: tuple[str, ...] = ("NATION_15", "NATION_20"),
           yearmonth: str = "Dec1997") -> DataFrame:
     """Revenue by customer city, supplier city and year for chosen cities in one month."""
-    days = broadcast_if_small(t.dwdate.filter(F.col("d_yearmonth") == yearmonth).select("d_datekey", "d_year"))
-    lo = t.lineorder.join(days, F.col("lo_orderdate") == F.col("d_datekey"), "inner")
+    month = dt.datetime.strptime(yearmonth, "%b%Y")
+    first_key = month.year * 10000 + month.month * 100
+    # Date keys are yyyymmdd, so the month is a range of keys and no date table is read.
+    lo = t.lineorder.filter(F.col("lo_orderdate").between(first_key + 1, first_key + 31))
     lo = join_dimension(lo, t.customer.filter(F.col("c_city").isin(*cities)), [("lo_custkey", "c_custkey")])
     lo = join_dimension(lo, t.supplier.filter(F.col("s_city").isin(*cities)), [("lo_suppkey", "s_suppkey")])
-    return (lo.groupBy("c_city", "s_city", F.col("d_year").cast("int").alias("year"))
+    return (lo.groupBy("c_city", "s_city", F.lit(month.year).cast("int").alias("year"))
             .agg(F.sum("lo_revenue").alias("revenue"))
             .orderBy(F.col("year").asc_nulls_last(), F.col("revenue").desc_nulls_last(),
                      F.col("c_city").asc_nulls_last(), F.col("s_city").asc_nulls_last()))

@@ -73,12 +73,13 @@ def write_keyed_table(spark: SparkSession, df: DataFrame, table: str, path: str,
                       buckets: int) -> DataFrame:
     """Store a query table bucketed by its partition key and sorted by its clustering columns.
 
-    Rows are first hash-partitioned the way the buckets are, so each task
-    writes exactly one bucket file.  A later lookup on the bucket key reads
+    Rows are first hash-partitioned the way the buckets are, so a bucket is
+    one file, or a few: adaptive execution splits a partition that a hot key
+    makes large over several tasks.  A later lookup on the bucket key reads
     one bucket, and joins on it need no shuffle.  Rewriting the same input
-    replaces the table with identical contents.
+    replaces the table with the same rows.
     """
-    (df.repartition(buckets, *bucket_cols)
+    (df.hint("rebalance", buckets, *[F.col(c) for c in bucket_cols])
        .write.mode("overwrite").format("parquet").option("path", path)
        .bucketBy(buckets, *bucket_cols).sortBy(*sort_cols)
        .saveAsTable(table))

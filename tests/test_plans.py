@@ -5,8 +5,9 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakeworks.plans import events, inventory, lake, music, orders, rental, ssb, staging, trips
+from lakeworks.plans import charts, events, inventory, lake, music, orders, rental, ssb, staging, trips
 
 
 def _plan(df) -> str:
@@ -17,6 +18,8 @@ def _plan(df) -> str:
 
 
 PURE_QUERIES = [
+    charts.weekly_song_chart, charts.also_played_songs, events.session_plays_lookup, staging.stage_song_json,
+    trips.trip_csv_load, lake.customer_reading_activity, rental.dim_movie_languages,
     events.plays_by_hour, events.top_artist, events.downgrade_phase, events.plays_between_home_visits,
     events.song_title_counts, events.song_length_profile, events.female_user_count, events.anonymous_session_pages,
     events.pages_never_visited_anonymously, events.approx_daily_listeners, events.log_late_arrivals,
@@ -77,3 +80,20 @@ def test_per_user_windows_are_split_by_time_bucket(spark, sf001, query):
     assert re.search(r"hashpartitioning\(userId#\d+, __b#\d+", plan)
     windows = re.findall(r"\(\d+\) Window\nInput[^\n]*\nArguments: [^\n]*\], \[([^\]]*)\]", plan)
     assert windows and all(spec.strip() for spec in windows)
+
+
+def test_session_lookup_follows_the_log_and_reads_few_buckets(spark, sf0001, tmp_path):
+    log = spark.read.parquet(f"{sf0001}/song_log.parquet")
+    wanted = [r[0] for r in log.filter("artist is not null").select("sessionId").distinct().limit(2).collect()]
+    log.filter(F.col("sessionId") != wanted[0]).write.parquet(f"{tmp_path}/song_log.parquet")
+    before = events.session_plays_lookup(spark, str(tmp_path), [*wanted, wanted[1], -1]).collect()
+    assert {r["sessionId"] for r in before} == {wanted[1]}
+    log.filter(F.col("sessionId") == wanted[0]).write.mode("append").parquet(f"{tmp_path}/song_log.parquet")
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    try:
+        rows = events.session_plays_lookup(spark, str(tmp_path), wanted[:1])
+        assert "SelectedBucketsCount: 1 out of" in _plan(rows)
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    assert {r["sessionId"] for r in rows.collect()} == {wanted[0]}
+    assert events.session_plays_lookup(spark, str(tmp_path), []).count() == 0

@@ -1,10 +1,13 @@
 """A key holding a third of the rows is spread over many tasks by the skew-aware operators."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.operators.joins import skew_safe_join
 from lakeworks.operators.windows import count_at_or_after
+from lakeworks.sinks.files import write_keyed_table
 
 ROWS = 30000
 
@@ -53,3 +56,17 @@ def test_time_bucketed_window_spreads_a_hot_user(static_plans):
                                bucket_ms=100_000)
     assert phases.count() == ROWS
     assert _largest_task_share(phases) < 0.12
+
+
+def test_hot_bucket_is_written_by_several_tasks(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        rows = _events(spark).withColumn("note", F.sha2(F.col("ts").cast("string"), 256))
+        table = write_keyed_table(spark, rows, "skew_test_events", str(tmp_path / "t"), ["user"], ["user", "ts"], 4)
+        hot = {os.path.basename(r[0]) for r in
+               table.filter("user = 'hot'").select("_metadata.file_path").distinct().collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert table.count() == ROWS
+    assert len(hot) > 1
+    assert len({name.split("_")[1].split(".")[0] for name in hot}) == 1  # files of one bucket
