@@ -24,14 +24,12 @@ def table_name(tables_dir: str, name: str) -> str:
 def input_version(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> str:
     """Short name for the state of the tables' files: their paths, sizes and modification times.
 
-    Stored copies carry it, so a changed input is never answered from an old copy.
+    Stored copies carry it, so a changed input is never answered from an old
+    copy.  The files are listed, not read.
     """
-    files = None
-    for name in names:
-        seen = read_table(spark, tables_dir, name).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        files = seen if files is None else files.unionByName(seen)
-    state = files.agg(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0))).first()[0]
+    folders = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+    state = files.agg(F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))).first()[0]
     return format(state & (1 << 64) - 1, "016x")
 
 

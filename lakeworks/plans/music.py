@@ -17,7 +17,7 @@ from lakeworks.functions import date_parts, epoch_ms_to_timestamp, play_id, try_
 from lakeworks.operators.joins import skew_safe_join
 from lakeworks.operators.keys import latest_per_key, surrogate_key
 from lakeworks.operators.quality import expected_value_check, null_counts, raise_on_failure, table_checks
-from lakeworks.plans.common import count_rows, default_buckets, table_name
+from lakeworks.plans.common import count_rows, default_buckets, input_version, table_name
 from lakeworks.plans.events import file_hour_number
 from lakeworks.plans.staging import stage_log_json, stage_song_json
 from lakeworks.session import materialize, output_dir, read_table
@@ -334,7 +334,7 @@ def user_latest_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     any number, merge correctly; the result shows the user columns.
     """
     updates = latest_user_rows(read_table(spark, tables_dir, "song_log"))
-    table = upsert_by_key(spark, output_dir(spark, tables_dir, "warehouse", "users_latest"), updates,
+    table = upsert_by_key(spark, output_dir(spark, tables_dir, "warehouse", "users_by_id"), updates,
                           ["user_id"], ["ts", "session_id", "item_in_session"])
     return table.select("user_id", "first_name", "last_name", "gender", "level")
 
@@ -356,30 +356,56 @@ def _hour_number(stamp: str) -> int:
     return int(t.timestamp()) // 3600
 
 
-def backfill_hour_range(spark: SparkSession, tables_dir: str, start: str = "2026-11-10 00:00",
-                        end: str = "2026-11-13 00:00") -> DataFrame:
-    """Load the plays of the log files of hours ``[start, end)`` (UTC), replacing earlier loads.
+def hours_between(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows whose ``file_hour`` lies in ``[start, end)``."""
+    return rows.filter((F.col("file_hour") >= _hour_number(start)) & (F.col("file_hour") < _hour_number(end)))
+
+
+def log_by_file_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event log stored in one folder per file hour (column ``file_hour``), as hourly landing leaves it.
 
-    Files are chosen by the hour in their name, not by event time.  The load
-    is stored partitioned by file hour and written with dynamic partition
-    overwrite, so rerunning a range replaces exactly those hours; an hour
-    that no longer has plays becomes empty.
+    Stored once per state of the log.  A filter on ``file_hour`` reads only the folders of those hours.
     """
-    h0, h1 = _hour_number(start), _hour_number(end)
-    log, catalog = _inputs(spark, tables_dir)
-    chosen = log.withColumn("file_hour", file_hour_number()).filter(
-        (F.col("file_hour") >= h0) & (F.col("file_hour") < h1))
-    path = output_dir(spark, tables_dir, "warehouse", "songplays_by_file_hour")
+    path = output_dir(spark, tables_dir, "log_by_file_hour", input_version(spark, tables_dir, ["song_log"]))
+    log = read_table(spark, tables_dir, "song_log").withColumn("file_hour", file_hour_number())
+    if not committed(spark, path):
+        write_parquet(log.hint("rebalance", "file_hour"), path, partition_by=["file_hour"])
+    return spark.read.schema(log.schema).parquet(path)
+
+
+def load_hours(log: DataFrame, catalog: DataFrame, path: str, start: str, end: str) -> DataFrame:
+    """Write the plays of the files of hours ``[start, end)`` over those of earlier loads; return them.
+
+    ``log`` is stored by ``file_hour`` and so is the load: both read and
+    replace exactly the hours in range.  An hour that no longer has plays
+    becomes empty.
+    """
+    spark = log.sparkSession
+    chosen = hours_between(log, start, end)
     plays = songplays(chosen, catalog, keep=("file_hour",))
-    in_range = (F.col("file_hour") >= h0) & (F.col("file_hour") < h1)
-    stored = lambda: spark.read.schema(plays.schema).parquet(path).filter(in_range)
-    hours = lambda df: {r[0] for r in df.select("file_hour").distinct().collect()}
-    before = hours(stored()) if path_exists(spark, path) else set()
+
+    def loaded() -> DataFrame:
+        return hours_between(spark.read.schema(plays.schema).parquet(path), start, end)
+
+    def hours(rows: DataFrame) -> set[int]:
+        return {r[0] for r in rows.select("file_hour").distinct().collect()}
+
+    before = hours(loaded()) if path_exists(spark, path) else set()
     overwrite_partitions(plays, path, ["file_hour"])
     nothing = spark.createDataFrame([], plays.drop("file_hour").schema)
-    for hour in sorted(before - hours(chosen.filter(F.col("page") == "NextSong"))):
+    for hour in sorted(before - hours(_plays(chosen))):
         write_parquet(nothing, f"{path}/file_hour={hour}")
-    return stored().select(*FACT_COLUMNS)
+    return loaded().select(*FACT_COLUMNS)
+
+
+def backfill_hour_range(spark: SparkSession, tables_dir: str, start: str = "2026-11-10 00:00",
+                        end: str = "2026-11-13 00:00") -> DataFrame:
+    """Load the plays of the log files of hours ``[start, end)`` (UTC), replacing earlier loads.
+
+    Files are chosen by the hour in their name, not by event time.
+    """
+    return load_hours(log_by_file_hour(spark, tables_dir), read_table(spark, tables_dir, "song_catalog"),
+                      output_dir(spark, tables_dir, "warehouse", "songplays_by_file_hour"), start, end)
 
 
 BACKFILL_HOUR_RANGE_SQL = FACT_SONGPLAYS_SQL.replace(

@@ -5,25 +5,30 @@ order (amount = extended price rounded to cents, dated by the order date,
 paid by the order's customer); a *film* is a part (rating = part type), a
 *store* is a supplier, a customer's *city* is its nation, its *country* the
 nation's region and its *district* the nation plus market segment.
+
+The OLAP reports are answered from the stored cells of the finest revenue
+cube; only the job that stores the cells joins the tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions import cents, date_key, is_weekend
 from lakeworks.operators.joins import join_dimension
 from lakeworks.operators.keys import surrogate_key
 from lakeworks.operators.ranking import top_k
-from lakeworks.plans.common import count_rows
+from lakeworks.plans.common import count_rows, input_version
 from lakeworks.session import output_dir, read_table
-from lakeworks.sinks.files import write_parquet
+from lakeworks.sinks.files import committed, write_parquet
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 REVENUE = "decimal(38,2)"
+CUBE_DIMENSIONS = ["day", "rating", "district", "city", "country"]
+CUBE_TABLES = ["lineitem", "orders", "part", "customer", "nation", "region"]
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -42,7 +47,7 @@ def payments(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
                          cents("l_extendedprice").alias("amount"))
 
 
-def customer_geography(customer: DataFrame, nation: DataFrame, region: DataFrame | None = None) -> DataFrame:
+def customer_geography(customer: DataFrame, nation: DataFrame, region: DataFrame | None = None, how: str = "inner") -> DataFrame:
     """Customers with city (nation), district (nation + segment) and, given regions, country."""
     geo = join_dimension(customer.select("c_custkey", "c_name", "c_nationkey", "c_mktsegment"),
                          nation.select("n_nationkey", "n_name", "n_regionkey"),
@@ -50,7 +55,7 @@ def customer_geography(customer: DataFrame, nation: DataFrame, region: DataFrame
     cols = ["c_custkey", "c_name", F.col("n_name").alias("city"),
             F.concat("n_name", F.lit(" "), "c_mktsegment").alias("district")]
     if region is not None:
-        geo = join_dimension(geo, region.select("r_regionkey", "r_name"), [("n_regionkey", "r_regionkey")])
+        geo = join_dimension(geo, region.select("r_regionkey", "r_name"), [("n_regionkey", "r_regionkey")], how)
         cols.append(F.col("r_name").alias("country"))
     return geo.select(*cols)
 
@@ -63,12 +68,13 @@ def olap_view(spark: SparkSession, tables_dir: str, with_region: bool = False) -
     pays = payments(lineitem, orders)
     films = part.select("p_partkey", F.col("p_type").alias("rating"), F.col("p_name").alias("title"))
     pays = join_dimension(pays, films, [("film", "p_partkey")])
-    pays = join_dimension(pays, customer_geography(customer, nation, region), [("customer", "c_custkey")])
+    pays = join_dimension(pays, customer_geography(customer, nation, region, "left"), [("customer", "c_custkey")])
     return pays.withColumnRenamed("pay_date", "day")
 
 
-def _revenue(df: DataFrame, *dims: str) -> DataFrame:
-    return df.groupBy(*dims).agg(F.sum("amount").cast(REVENUE).alias("revenue"))
+def _revenue(df: DataFrame, *dims: str, of: str = "amount") -> DataFrame:
+    """Revenue per combination of ``dims``, from payments or, with ``of="revenue"``, from cube cells."""
+    return df.groupBy(*dims).agg(F.sum(of).cast(REVENUE).alias("revenue"))
 
 
 def _top_cells(cells: DataFrame, dims: list[str], k: int = 20) -> DataFrame:
@@ -94,10 +100,37 @@ ORDER BY revenue DESC, {order} LIMIT {k}"""
 
 # --------------------------------------------------------------------------- OLAP slices
 
+def cube_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The finest cells of the revenue cube: revenue and payments per day, rating, district, city and country."""
+    return olap_view(spark, tables_dir, with_region=True).groupBy(*CUBE_DIMENSIONS).agg(
+        F.sum("amount").cast(REVENUE).alias("revenue"), F.count(F.lit(1)).alias("payments"))
+
+
+def stored_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored cells; computed and stored first if the tables have changed since, so reports join nothing."""
+    path = output_dir(spark, tables_dir, "rental_cube", input_version(spark, tables_dir, CUBE_TABLES))
+    if not committed(spark, path):
+        write_parquet(cube_cells(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
+def revenue_cube_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the revenue cube at its finest level, store it in place of earlier cells and return it."""
+    path = output_dir(spark, tables_dir, "rental_cube", input_version(spark, tables_dir, CUBE_TABLES))
+    write_parquet(cube_cells(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
+REVENUE_CUBE_STORE_SQL = f"""
+SELECT day, rating, district, city, r.r_name AS country, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue, count(*) AS payments
+FROM {_OLAP} v LEFT JOIN region r ON v.n_regionkey = r.r_regionkey GROUP BY ALL
+"""
+
+
 def olap_base_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue by day, rating and customer city; the twenty largest cells."""
     dims = ["day", "rating", "city"]
-    return _top_cells(_revenue(olap_view(spark, tables_dir), *dims), dims)
+    return _top_cells(_revenue(stored_cube(spark, tables_dir), *dims, of="revenue"), dims)
 
 
 OLAP_BASE_CUBE_SQL = _top_sql("day, rating, city", "day, rating, city")
@@ -105,8 +138,8 @@ OLAP_BASE_CUBE_SQL = _top_sql("day, rating, city", "day, rating, city")
 
 def olap_slice(spark: SparkSession, tables_dir: str, rating: str = "PROMO") -> DataFrame:
     """One rating fixed: revenue by day, rating and city, twenty largest cells."""
-    view = olap_view(spark, tables_dir).filter(F.col("rating") == rating)
-    cells = _revenue(view, "day", "rating", "city")
+    view = stored_cube(spark, tables_dir).filter(F.col("rating") == rating)
+    cells = _revenue(view, "day", "rating", "city", of="revenue")
     order = [F.col("revenue").desc_nulls_last(), F.col("day").asc_nulls_last(), F.col("city").asc_nulls_last()]
     return top_k(cells.select("day", "rating", "city", "revenue"), order, 20)
 
@@ -118,9 +151,9 @@ def olap_dice(spark: SparkSession, tables_dir: str, ratings: tuple[str, ...] = (
               cities: tuple[str, ...] = ("NATION_1", "NATION_5"),
               days: tuple[int, ...] = (1, 15, 30)) -> DataFrame:
     """Several values fixed on rating, city and day of month: all matching cells."""
-    view = olap_view(spark, tables_dir).filter(
+    view = stored_cube(spark, tables_dir).filter(
         F.col("rating").isin(*ratings) & F.col("city").isin(*cities) & F.dayofmonth("day").isin(*days))
-    return _revenue(view, "day", "rating", "city")
+    return _revenue(view, "day", "rating", "city", of="revenue")
 
 
 OLAP_DICE_SQL = f"""
@@ -133,7 +166,7 @@ GROUP BY day, rating, city
 def olap_roll_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roll-up from city to country: revenue by day, rating and country, twenty largest cells."""
     dims = ["day", "rating", "country"]
-    return _top_cells(_revenue(olap_view(spark, tables_dir, with_region=True), *dims), dims)
+    return _top_cells(_revenue(stored_cube(spark, tables_dir), *dims, of="revenue"), dims)
 
 
 OLAP_ROLL_UP_SQL = _top_sql("day, rating, country", "day, rating, country",
@@ -144,7 +177,7 @@ OLAP_ROLL_UP_SQL = _top_sql("day, rating, country", "day, rating, country",
 def olap_drill_down(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drill-down from city to district: revenue by day, rating and district, twenty largest cells."""
     dims = ["day", "rating", "district"]
-    return _top_cells(_revenue(olap_view(spark, tables_dir), *dims), dims)
+    return _top_cells(_revenue(stored_cube(spark, tables_dir), *dims, of="revenue"), dims)
 
 
 OLAP_DRILL_DOWN_SQL = _top_sql("day, rating, district", "day, rating, district")
@@ -162,7 +195,7 @@ def store_country_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     geo = join_dimension(geo, region.select("r_regionkey", "r_name"), [("n_regionkey", "r_regionkey")])
     pays = join_dimension(pays, geo.select("s_suppkey", F.col("r_name").alias("country")),
                           [("store", "s_suppkey")])
-    return pays.select(F.month("pay_date").cast("int").alias("month"), "country", "amount")
+    return pays.select(F.year("pay_date").alias("year"), F.month("pay_date").cast("int").alias("month"), "country", "amount")
 
 
 def revenue_grouping_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,6 +255,38 @@ UNION ALL SELECT NULL, NULL, CAST(sum(amount) AS DECIMAL(38,2)) FROM v
 """
 
 
+def revenue_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by year, month and store country in reading order, each subtotal right after the lines it adds up.
+
+    Lines are told apart by their grouping level, so a payment without a date
+    or country is a line of its own and never taken for a total.  Only the
+    statement's lines, a few per month, are brought together for numbering.
+    """
+    lines = (store_country_payments(spark, tables_dir)
+             .groupingSets([["year", "month", "country"], ["year", "month"], ["year"], []], "year", "month", "country")
+             .agg(F.grouping_id().alias("g"), F.sum("amount").cast(REVENUE).alias("revenue"), F.count(F.lit(1)).alias("n"))
+             .filter("n > 0"))
+    order = []
+    for bit, part in ((4, "year"), (2, "month"), (1, "country")):
+        order += [F.col("g").bitwiseAND(bit), F.col(part).asc_nulls_last()]
+    level = F.when(F.col("g") == 7, "total").when(F.col("g") == 3, "year").when(F.col("g") == 1, "month").otherwise("country")
+    return lines.select(F.row_number().over(Window.orderBy(*order)).alias("line_no"), level.alias("level"), "year", "month",
+                        "country", "revenue").orderBy("line_no")
+
+
+REVENUE_STATEMENT_SQL = f"""
+WITH v AS (SELECT CAST(year(p.d) AS INTEGER) AS year, CAST(month(p.d) AS INTEGER) AS month, r.r_name AS country, p.amount
+           FROM {_PAY} p JOIN supplier s ON p.store = s.s_suppkey JOIN nation n ON s.s_nationkey = n.n_nationkey
+           JOIN region r ON n.n_regionkey = r.r_regionkey),
+l AS (SELECT 'country' AS level, 0 AS y, 0 AS m, 0 AS c, year, month, country, sum(amount) AS s FROM v GROUP BY year, month, country
+      UNION ALL SELECT 'month', 0, 0, 1, year, month, NULL, sum(amount) FROM v GROUP BY year, month
+      UNION ALL SELECT 'year', 0, 1, 1, year, NULL, NULL, sum(amount) FROM v GROUP BY year
+      UNION ALL SELECT 'total', 1, 1, 1, NULL, NULL, NULL, sum(amount) FROM v HAVING count(*) > 0)
+SELECT CAST(row_number() OVER (ORDER BY y, year NULLS LAST, m, month NULLS LAST, c, country NULLS LAST) AS INTEGER) AS line_no,
+       level, year, month, country, CAST(s AS DECIMAL(38,2)) AS revenue FROM l ORDER BY line_no
+"""
+
+
 # --------------------------------------------------------------------------- star schema
 
 def date_dimension(pays: DataFrame) -> DataFrame:

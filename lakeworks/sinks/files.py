@@ -1,21 +1,21 @@
 """Table and zone writers.
 
-Paths come from the caller.  A writer never overwrites a folder it is
-reading from: upserts write a new version folder next to the old one, and
-append-only loads add files to an existing folder.
+Paths come from the caller.  Upserts replace only the parts of a table that
+they change, and append-only loads add files to an existing folder.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.keys import latest_per_key
+from lakeworks.session import materialize
 
-_VERSION = re.compile(r"^v=(\d+)$")
+#: Partition column of tables that are split by a hash of their key.
+KEY_PART = "key_part"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -86,46 +86,35 @@ def write_keyed_table(spark: SparkSession, df: DataFrame, table: str, path: str,
     return spark.table(table)
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    if not path_exists(spark, table_dir):
-        return []
-    fs, hpath = _fs(spark, table_dir)
-    found = []
-    for status in fs.listStatus(hpath):
-        match = _VERSION.match(status.getPath().getName())
-        if match and committed(spark, status.getPath().toString()):
-            found.append(int(match.group(1)))
-    return sorted(found)
-
-
-def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the newest committed version of a versioned table, or None."""
-    versions = _versions(spark, table_dir)
-    return f"{table_dir.rstrip('/')}/v={versions[-1]:06d}" if versions else None
-
-
-def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The current version of a versioned table, or None when nothing was written yet."""
-    current = current_version_path(spark, table_dir)
-    return spark.read.parquet(current) if current else None
-
-
 def upsert_by_key(spark: SparkSession, table_dir: str, updates: DataFrame, key: Sequence[str],
-                  order: Sequence[str]) -> DataFrame:
-    """Merge ``updates`` into a versioned table: per key, the row last in ``order`` wins.
-
-    The merged table is written to a new version folder and becomes current
-    only once committed, so a failed run leaves the previous version intact
-    and the old folder is never overwritten while it is read.
+                  order: Sequence[str], parts: int = 32) -> DataFrame:
+    """Merge ``updates`` into the table at ``table_dir``: per key, the row last in ``order`` wins.
+
+    The table is split into ``parts`` by a hash of the key, and only the parts
+    that hold a changed key are rewritten; the files of the others stay as
+    they are.  Updates that are not later than the stored row change nothing,
+    so merging the same input again writes nothing.  Spark puts each part in
+    place after its rows are complete.  ``parts`` belongs to the table: keep it
+    the same from run to run.
     """
-    versions = _versions(spark, table_dir)
-    current = read_versioned(spark, table_dir)
-    merged_input = updates if current is None else current.unionByName(updates)
-    values = [c for c in updates.columns if c not in key and c not in order]
-    merged = latest_per_key(merged_input, key, order, values).select(*updates.columns)
-    target = f"{table_dir.rstrip('/')}/v={(versions[-1] + 1 if versions else 1):06d}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    columns = updates.columns
+    split = updates.withColumn(KEY_PART, F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int"))
+    values = [c for c in columns if c not in key and c not in order]
+    if not path_exists(spark, table_dir):
+        overwrite_partitions(latest_per_key(split, [*key, KEY_PART], order, values), table_dir, [KEY_PART])
+        return spark.read.schema(split.schema).parquet(table_dir).select(*columns)
+    stored = spark.read.schema(split.schema).parquet(table_dir)
+    known = stored.select(*[F.col(c).alias(f"known_{c}") for c in (*key, KEY_PART)],
+                          F.struct(*order).alias("known_order"))
+    same_key = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in (*key, KEY_PART)]
+    later = materialize(latest_per_key(split, [*key, KEY_PART], order, values).join(
+        known, [*same_key, F.col("known_order") >= F.struct(*order)], "left_anti"))
+    touched = [row[0] for row in later.select(KEY_PART).distinct().collect()]
+    if touched:
+        merged = stored.filter(F.col(KEY_PART).isin(touched)).unionByName(later)
+        overwrite_partitions(latest_per_key(merged, [*key, KEY_PART], order, values), table_dir, [KEY_PART])
+        spark.catalog.refreshByPath(table_dir)
+    return spark.read.schema(split.schema).parquet(table_dir).select(*columns)
 
 
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, key: str) -> DataFrame:

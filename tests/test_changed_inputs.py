@@ -19,7 +19,7 @@ from lakeworks.streaming import loads
 def copy_tables(source, target, *names):
     os.makedirs(target, exist_ok=True)
     for name in names:
-        shutil.copy(os.path.join(source, f"{name}.parquet"), target)
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(target, f"{name}.parquet"))
     return str(target)
 
 

@@ -152,6 +152,22 @@ def test_upsert_is_repeatable_and_batches_compose(spark, tmp_path):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, after.collect()))
 
 
+def test_upsert_rewrites_only_the_parts_of_changed_keys(spark, tmp_path):
+    path = str(tmp_path / "users")
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+    upsert_by_key(spark, path, spark.range(200).selectExpr("id as k", "1 as t", "'a' as v"), ["k"], ["t"], parts=8)
+    before = files()
+    change = spark.createDataFrame([(7, 2, "b"), (8, 0, "old")], "k long, t int, v string")
+    after = upsert_by_key(spark, path, change, ["k"], ["t"], parts=8)
+    assert after.count() == 200 and after.filter("v = 'b'").count() == 1 and after.filter("v = 'old'").count() == 0
+    kept = before.keys() & files().keys()
+    assert all(before[f] == files()[f] for f in kept) and len({f.rsplit("/", 2)[1] for f in kept}) == 7
+    assert len({f.rsplit("/", 2)[1] for f in files()}) == 8 and len(files()) < len(before) + 2
+    now = files()
+    upsert_by_key(spark, path, change, ["k"], ["t"], parts=8)
+    assert files() == now
+
+
 def test_append_new_keys_skips_known_ids(spark, tmp_path):
     path = str(tmp_path / "facts")
     rows = spark.createDataFrame([("p1", 1), ("p1", 2), ("p2", 3)], "id string, v int")

@@ -12,7 +12,8 @@ from lakeworks.plans import charts, events, inventory, lake, music, orders, rent
 from tests.oracle import assert_same_rows
 
 MODULES = [charts, events, inventory, lake, music, orders, rental, ssb, trips]
-ORDERED = {"revenue_3nf", "revenue_star", "ssb_drill", "ssb_same_dist", "session_plays_lookup"}
+ORDERED = {"revenue_3nf", "revenue_star", "ssb_drill", "ssb_same_dist", "session_plays_lookup",
+           "revenue_statement"}
 # Approximate distinct counts may differ from the exact SQL by up to 5%.
 TOLERANCE = {"approx_daily_listeners": 0.05}
 PAIRS = sorted((m.__name__.rsplit(".", 1)[1], name[:-4].lower())

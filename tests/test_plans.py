@@ -34,7 +34,7 @@ PURE_QUERIES = [
     rental.revenue_grouping_sets, rental.revenue_cube, rental.revenue_cube_by_unions, rental.rental_dim_date,
     rental.rental_dim_customer, rental.rental_dim_movie, rental.rental_dim_store, rental.rental_fact_sales,
     rental.top_districts, rental.top_titles, rental.top_cities, rental.revenue_by_month, rental.revenue_3nf,
-    rental.revenue_star, rental.customer_spend,
+    rental.revenue_star, rental.customer_spend, rental.revenue_statement, rental.revenue_cube_store,
     ssb.ssb_one_dim, ssb.ssb_two_dim, ssb.ssb_drill,
     orders.order_amounts, orders.order_totals_by_priority, orders.big_spenders,
     trips.station_routes, inventory.table_row_counts,
@@ -97,3 +97,14 @@ def test_session_lookup_follows_the_log_and_reads_few_buckets(spark, sf0001, tmp
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     assert {r["sessionId"] for r in rows.collect()} == {wanted[0]}
     assert events.session_plays_lookup(spark, str(tmp_path), []).count() == 0
+
+
+def test_backfill_reads_only_the_folders_of_its_hours(spark, sf0001):
+    hours = music.hours_between(music.log_by_file_hour(spark, sf0001), "2026-11-10 00:00", "2026-11-11 00:00")
+    assert re.search(r"PartitionFilters: \[[^\]]*file_hour#\d+L >= ", _plan(hours))
+
+
+@pytest.mark.parametrize("report", [rental.olap_base_cube, rental.olap_slice, rental.olap_dice, rental.olap_roll_up, rental.olap_drill_down])
+def test_cube_reports_join_no_tables(spark, sf0001, report):
+    plan = _plan(report(spark, sf0001))
+    assert "Join" not in plan and "lineitem" not in plan and "rental_cube" in plan
