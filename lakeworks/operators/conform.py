@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from lakeworks.functions import try_cast, whole_number
+from lakeworks.sinks.files import write_parquet
 
 
 def conform_to_schema(df: DataFrame, target: StructType,
@@ -48,3 +50,43 @@ def conform_to_schema(df: DataFrame, target: StructType,
                .select(F.inline("faults"))) if faults else df.sparkSession.createDataFrame(
         [], "column_name string, value string, reason string")
     return rows, rejects
+
+
+class TableRules(NamedTuple):
+    """What a table demands of its rows: columns that are never NULL, text limits in UTF-8 bytes, a primary key."""
+
+    required: tuple[str, ...] = ()
+    limits: Mapping[str, int] = {}
+    text_limit: int = 256
+    key: str | None = None
+
+
+def load_under_rules(df: DataFrame, rules: TableRules, path: str) -> DataFrame:
+    """Write the rows of ``df`` under ``path``, each in the folder of its ``outcome``; return them with ``reason``.
+
+    ``outcome`` is ``loaded``, ``unfit`` (a rule is broken, named in
+    ``reason``) or ``repeated`` (another fit row with the same key is loaded).
+    The folder ``outcome=loaded`` is the table.  The rows are stored once with
+    a number before keys are compared, so a key that many rows share costs a
+    task no more than any other.
+    """
+    spark = df.sparkSession
+    faults = [F.when(F.col(c).isNull(), F.lit(f"{c} is missing")) for c in rules.required]
+    for field in df.schema.fields:
+        if isinstance(field.dataType, StringType):
+            most = rules.limits.get(field.name, rules.text_limit)
+            faults.append(F.when(F.octet_length(field.name) > most, F.lit(f"{field.name} is longer than {most} bytes")))
+    judged = df.withColumn("reason", F.nullif(F.concat_ws("; ", *faults), F.lit("")))
+    outcome = F.when(F.col("reason").isNotNull(), "unfit")
+    if rules.key is None:
+        judged = judged.withColumn("outcome", outcome.otherwise("loaded"))
+    else:
+        write_parquet(judged.withColumn("row_number", F.monotonically_increasing_id()), f"{path}_judged")
+        judged = spark.read.parquet(f"{path}_judged")
+        first = judged.filter("reason is null").groupBy(rules.key).agg(F.min("row_number").alias("first")).select("first")
+        judged = judged.join(first, F.col("row_number") == F.col("first"), "left").withColumn(
+            "outcome", outcome.when(F.col("first").isNotNull(), "loaded").otherwise("repeated")) \
+            .withColumn("reason", F.when(F.col("outcome") == "repeated", f"{rules.key} is loaded already").otherwise(F.col("reason")))
+    written = judged.select(*df.columns, "reason", "outcome")
+    write_parquet(written, path, partition_by=["outcome"])
+    return spark.read.schema(written.schema).parquet(path)

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 
 class DataQualityError(ValueError):
@@ -94,3 +95,52 @@ def foreign_key_check(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: s
     return orphans.agg(F.count(F.lit(1)).alias("observed")).select(
         F.lit(name).alias("check"), F.col("observed").cast("bigint").alias("observed"),
         (F.col("observed") == 0).alias("passed"))
+
+
+def _sql_check(spark: SparkSession, position: int, query: str, expected: bool | int | float | str | None) -> DataFrame:
+    """One report row: the first column of the query's first row against ``expected``."""
+    found = spark.sql(query).limit(1)
+    value, number = F.col("v"), isinstance(found.schema[0].dataType, NumericType)
+    text = F.lit(expected).cast("string")
+    same = value == F.lit(expected) if number and isinstance(expected, (int, float)) and not isinstance(expected, bool) \
+        else value.cast("string") == text
+    passed = value.isNull() if expected is None else F.coalesce(same, F.lit(False))
+    return found.toDF("v", *[f"v{i}" for i in range(1, len(found.columns))]).agg(F.first("v").alias("v")).select(
+        F.lit(position).alias("position"), F.lit(query).alias("check_sql"), text.alias("expected"),
+        value.cast("string").alias("observed"), passed.alias("passed"))
+
+
+def run_sql_checks(spark: SparkSession, checks: Sequence[tuple[str, bool | int | float | str | None]]) -> list[tuple]:
+    """Run every ``(query, expected)`` and return ``(position, check_sql, expected, observed, passed)`` rows.
+
+    A check passes when the first column of the query's first row equals
+    ``expected``; NULL or no row passes only if None is expected.  All checks
+    run as one job, so they share what they read.  A query that cannot run
+    fails its own check: one with an error in it is left out, and if the job
+    itself fails, each check runs alone.
+    """
+    rows, ready = {}, {}
+    for position, (query, expected) in enumerate(checks, start=1):
+        shown = None if expected is None else str(expected).lower() if isinstance(expected, bool) else str(expected)
+        rows[position] = (position, query, shown, None, False)
+        try:
+            ready[position] = _sql_check(spark, position, query, expected)
+        except PySparkException:
+            continue
+
+    def run(parts: list[DataFrame]) -> None:
+        report = parts[0]
+        for part in parts[1:]:
+            report = report.unionByName(part)
+        rows.update({row["position"]: tuple(row) for row in report.collect()})
+
+    try:
+        if ready:
+            run(list(ready.values()))
+    except PySparkException:
+        for part in ready.values():
+            try:
+                run([part])
+            except PySparkException:
+                continue
+    return [rows[position] for position in sorted(rows)]

@@ -93,3 +93,34 @@ r AS (SELECT *, row_number() OVER (PARTITION BY artist, song ORDER BY sessions D
       FROM p)
 SELECT artist, song, rank, other_artist, other_song, sessions FROM r WHERE rank <= 10
 """
+
+
+def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the listeners who started in one week, how many play songs in each later week.
+
+    The log is first reduced to one row per listener and week.
+    """
+    week = F.to_date(F.date_trunc("week", F.timestamp_millis("ts")))
+    active = (read_table(spark, tables_dir, "song_log").filter("page = 'NextSong' and userId <> ''")
+              .select("userId", week.alias("week")).distinct())
+    started = active.groupBy("userId").agg(F.min("week").alias("cohort_week"), F.collect_list("week").alias("weeks"))
+    weeks_between = (F.datediff("week", "cohort_week") / 7).cast("int")
+    heard = (started.select("cohort_week", F.explode("weeks").alias("week"))
+             .groupBy("cohort_week", weeks_between.alias("weeks_after")).agg(F.count(F.lit(1)).alias("heard")))
+    last = F.max(F.max(F.date_add("cohort_week", F.col("weeks_after") * 7))).over(Window.partitionBy())
+    cohorts = heard.groupBy("cohort_week").agg(F.sum(F.when(F.col("weeks_after") == 0, F.col("heard"))).alias("members"), last.alias("last"))
+    grid = cohorts.select("cohort_week", "members", F.explode(F.sequence(
+        F.lit(0), (F.datediff("last", "cohort_week") / 7).cast("int"))).alias("weeks_after"))
+    listeners = F.coalesce("heard", F.lit(0)).cast("bigint")
+    return grid.join(heard, ["cohort_week", "weeks_after"], "left").select(
+        "cohort_week", "weeks_after", listeners.alias("listeners"), (listeners / F.col("members")).alias("share"))
+
+
+LISTENER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT userId AS u, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS w
+           FROM song_log WHERE page = 'NextSong' AND userId <> ''),
+c AS (SELECT u, min(w) AS cohort FROM a GROUP BY u), n AS (SELECT cohort, count(*) AS members FROM c GROUP BY cohort),
+g AS (SELECT cohort, members, CAST(unnest(range(0, (SELECT max(w) FROM a) - cohort + 1, 7)) // 7 AS INTEGER) AS k FROM n)
+SELECT g.cohort AS cohort_week, g.k AS weeks_after, count(a.u) AS listeners, count(a.u) / any_value(members) AS share
+FROM g JOIN c ON c.cohort = g.cohort LEFT JOIN a ON a.u = c.u AND a.w = g.cohort + 7 * g.k GROUP BY 1, 2
+"""

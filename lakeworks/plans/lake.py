@@ -19,7 +19,7 @@ from lakeworks.plans.common import count_rows, table_name
 from lakeworks.schemas import schema
 from lakeworks.session import materialize, output_dir, read_table
 from lakeworks.sinks.files import write_json_zone, write_parquet
-from lakeworks.sources.json_files import register_json_table
+from lakeworks.sources.json_files import read_concatenated_json, register_json_table
 from lakeworks.sources.text import files_under, json_leftover, json_objects, json_value_map
 
 CUSTOMER_SCHEMA = schema(
@@ -235,7 +235,12 @@ def sensor_lake_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each stage reads the zone written by the stage before, as separate jobs
     in a lake do; each zone is replaced, so a rerun gives the same zones.
     """
-    customers, accel, steps = _landing(spark, tables_dir)
+    return _zone_sizes(rebuild_zones(spark, tables_dir, read_table(spark, tables_dir, "customer_landing")))
+
+
+def rebuild_zones(spark: SparkSession, tables_dir: str, customers: DataFrame) -> dict[str, DataFrame]:
+    """Write all five zones for the landed ``customers`` and return them by name."""
+    _, accel, steps = _landing(spark, tables_dir)
 
     def zone(entity: str, level: str) -> str:
         return zone_path(spark, tables_dir, entity, level)
@@ -247,9 +252,32 @@ def sensor_lake_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                      STEP_TRAINER_SCHEMA)
     ml = _write_zone(spark, paired_readings(at, cc, st), zone("machine_learning", "curated"),
                      CURATED_SCHEMA)
-    return count_rows("zone_table", {"customer_trusted": ct, "accelerometer_trusted": at,
-                                     "customer_curated": cc, "step_trainer_trusted": st,
-                                     "machine_learning_curated": ml})
+    return {"customer_trusted": ct, "accelerometer_trusted": at, "customer_curated": cc, "step_trainer_trusted": st,
+            "machine_learning_curated": ml}
+
+
+def _zone_sizes(zones: dict[str, DataFrame]) -> DataFrame:
+    return count_rows("zone_table", zones)
+
+
+def research_withdrawal(spark: SparkSession, tables_dir: str, emails: DataFrame | None = None) -> DataFrame:
+    """Withdraw customers from research: rewrite every zone without them and report rows before, removed and left.
+
+    ``emails`` has one column of emails to withdraw; by default those with a
+    record that does not consent.  Readings of a shared device stay while
+    another curated customer owns it.  The landing tables do not change.
+    """
+    customers = read_table(spark, tables_dir, "customer_landing")
+    if emails is None:
+        consent = F.col("shareWithResearchAsOfDate")
+        emails = customers.filter(consent.isNull() | (consent == 0)).select("email")
+    gone = emails.toDF("gone").distinct()
+    before = materialize(_zone_sizes(rebuild_zones(spark, tables_dir, customers)))
+    staying = customers.join(gone, F.col("email") == F.col("gone"), "left_anti")
+    left = materialize(_zone_sizes(rebuild_zones(spark, tables_dir, staying)))
+    return before.withColumnRenamed("row_count", "rows_before").join(left, "zone_table").select(
+        "zone_table", "rows_before", (F.col("rows_before") - F.col("row_count")).alias("rows_removed"),
+        F.col("row_count").alias("rows_left"))
 
 
 # --------------------------------------------------------------------------- landing checks
@@ -299,8 +327,12 @@ def customer_export_records(lines: DataFrame) -> DataFrame:
     Objects are cut at JSON boundaries (``'}{'`` inside a string does not
     split one); keys map to columns by exact name; times stay epoch ms.
     """
-    exports = files_under(lines, CUSTOMER_EXPORT_PREFIX)
-    objs = exports.select("path", F.explode(json_objects(F.col("text"))).alias("obj"))
+    return customer_records(files_under(lines, CUSTOMER_EXPORT_PREFIX))
+
+
+def customer_records(texts: DataFrame) -> DataFrame:
+    """Customer records of texts (``path``, ``text``) that hold complete objects back to back."""
+    objs = texts.select("path", F.explode(json_objects(F.col("text"))).alias("obj"))
     parsed = objs.select("path", json_value_map(F.col("obj")).alias("m")).filter(F.col("m").isNotNull())
     cols = []
     for field in CUSTOMER_SCHEMA.fields:
@@ -326,6 +358,11 @@ def parse_customer_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_export_records(lines)
 
 
+def load_customer_exports(spark: SparkSession, files: str) -> DataFrame:
+    """Customer records of the export files at ``files``, each a single line of any length that many tasks share."""
+    return customer_records(read_concatenated_json(spark, files))
+
+
 def consent_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed customer records by research-consent state (consented, refused with 0, absent)."""
     customers = read_table(spark, tables_dir, "customer_landing")

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions import date_parts, epoch_ms_to_timestamp, play_id, try_cast
+from lakeworks.operators.conform import TableRules, load_under_rules
 from lakeworks.operators.joins import skew_safe_join
 from lakeworks.operators.keys import latest_per_key, surrogate_key
-from lakeworks.operators.quality import expected_value_check, null_counts, raise_on_failure, table_checks
+from lakeworks.operators.quality import (expected_value_check, null_counts, raise_on_failure, run_sql_checks,
+                                         table_checks)
 from lakeworks.plans.common import count_rows, default_buckets, input_version, table_name
 from lakeworks.plans.events import file_hour_number
 from lakeworks.plans.staging import stage_log_json, stage_song_json
@@ -204,6 +206,72 @@ def warehouse_load_from_files(spark: SparkSession, tables_dir: str) -> DataFrame
     return materialize(count_rows("table_name", {"staging_events": log, "staging_songs": catalog, **written}))
 
 
+# What the warehouse tables demand of their rows.
+WAREHOUSE_RULES = {
+    "songplays": TableRules(("play_id", "start_time", "user_id"), {"play_id": 32, "location": 500}, key="play_id"),
+    "users": TableRules(("user_id",), key="user_id"),
+    "songs": TableRules(("song_id",), {"title": 500}, key="song_id"),
+    "artists": TableRules(("artist_id",), {"name": 500, "location": 500}),
+    "time": TableRules(("start_time",), key="start_time"),
+}
+
+
+def constrained_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the warehouse tables under their rules; report source, loaded, unfit and repeated rows of each.
+
+    Every row that is not loaded is kept beside its table with the reason.
+    """
+    report = None
+    for name, rows in warehouse_tables(*_inputs(spark, tables_dir)).items():
+        loaded = load_under_rules(rows, WAREHOUSE_RULES[name], output_dir(spark, tables_dir, "ruled_warehouse", name))
+        counts = loaded.agg(F.count(F.lit(1)).alias("source_rows"),
+                            *[F.count_if(F.col("outcome") == o).alias(f"{o}_rows") for o in ("loaded", "unfit", "repeated")])
+        part = counts.select(F.lit(name).alias("table_name"), "*")
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
+def catalogue_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Played songs that the catalogue does not match, with plays, listeners and the reason.
+
+    Plays are first reduced to one row per artist, song and whole-second
+    length, so a popular song joins the catalogue once.
+    """
+    log, catalog = _inputs(spark, tables_dir)
+    plays = _plays(log).select("artist", "song", F.floor("length").alias("len_s"), F.nullif("userId", F.lit("")).alias("listener"))
+    kinds = plays.groupBy("artist", "song", "len_s").agg(F.count(F.lit(1)).alias("plays"))
+    named = catalog.select(F.col("artist_name").alias("c_artist"), F.col("title").alias("c_song"), F.floor("duration").alias("c_len"))
+    same = [F.col("artist") == F.col("c_artist"), F.col("song") == F.col("c_song")]
+    unmatched = materialize(kinds.join(named, [*same, F.col("len_s") == F.col("c_len")], "left_anti"))
+    key = [F.col(c).eqNullSafe(F.col(f"u_{c}")) for c in ("artist", "song", "len_s")]
+    listeners = (plays.distinct().join(unmatched.select(*[F.col(c).alias(f"u_{c}") for c in ("artist", "song", "len_s")]), key, "left_semi")
+                 .groupBy("artist", "song").agg(F.count_distinct("listener").alias("listeners")))
+    gaps = unmatched.groupBy("artist", "song").agg(F.sum("plays").alias("plays"))
+
+    titles = named.select("c_artist", "c_song").distinct()
+    plain = [F.lower(F.trim(c)) for c in ("c_artist", "c_song")]
+    spelt = titles.select(plain[0].alias("s_artist"), plain[1].alias("s_song")).distinct()
+    judged = (gaps.join(titles, same, "left")
+              .join(spelt, [F.lower(F.trim("artist")) == F.col("s_artist"), F.lower(F.trim("song")) == F.col("s_song")], "left")
+              .withColumn("reason", F.when(F.col("artist").isNull() | F.col("song").isNull(), "unnamed")
+                          .when(F.col("c_song").isNotNull(), "length").when(F.col("s_song").isNotNull(), "spelling").otherwise("missing")))
+    counted = listeners.select(F.col("artist").alias("l_artist"), F.col("song").alias("l_song"), "listeners")
+    return judged.join(counted, [F.col("artist").eqNullSafe(F.col("l_artist")), F.col("song").eqNullSafe(F.col("l_song"))]) \
+        .select("artist", "song", "plays", "listeners", "reason")
+
+
+CATALOGUE_GAPS_SQL = """
+WITH u AS (SELECT artist, song, userId FROM song_log l WHERE page = 'NextSong' AND NOT EXISTS (
+             SELECT 1 FROM song_catalog c WHERE c.title = l.song AND c.artist_name = l.artist AND floor(c.duration) = floor(l.length)))
+SELECT artist, song, count(*) AS plays, count(DISTINCT nullif(userId, '')) AS listeners,
+       CASE WHEN artist IS NULL OR song IS NULL THEN 'unnamed'
+            WHEN EXISTS (SELECT 1 FROM song_catalog c WHERE c.artist_name = u.artist AND c.title = u.song) THEN 'length'
+            WHEN EXISTS (SELECT 1 FROM song_catalog c WHERE lower(trim(c.artist_name)) = lower(trim(u.artist))
+                         AND lower(trim(c.title)) = lower(trim(u.song))) THEN 'spelling' ELSE 'missing' END AS reason
+FROM u GROUP BY artist, song
+"""
+
+
 # --------------------------------------------------------------------------- quality and layout
 
 def songplay_id_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,6 +340,34 @@ def warehouse_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+# Checks of the warehouse: a query and the value it must give.
+WAREHOUSE_SQL_CHECKS = [
+    ("SELECT COUNT(*) > 0 FROM songplays", True),
+    ("SELECT COUNT(*) FROM songplays WHERE play_id IS NULL", 0),
+    ("SELECT (SELECT COUNT(DISTINCT song_id) FROM songs) - (SELECT COUNT(DISTINCT song_id) FROM staging_songs)", 0),
+]
+
+
+def sql_quality_checks(spark: SparkSession, tables_dir: str, checks: list[tuple] | None = None) -> DataFrame:
+    """Run a list of SQL checks with expected values against the warehouse tables and report every check.
+
+    Queries see ``songplays``, ``users``, ``songs``, ``artists``, ``time``,
+    ``staging_events`` and ``staging_songs``, as views of a session of their
+    own.  After the report is stored, the run fails naming every failed check.
+    """
+    session = spark.newSession()
+    log, catalog = _inputs(session, tables_dir)
+    views = {**warehouse_tables(log, catalog), "staging_events": log, "staging_songs": catalog}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    rows = run_sql_checks(session, WAREHOUSE_SQL_CHECKS if checks is None else checks)
+    report = spark.createDataFrame(rows, "position int, check_sql string, expected string, observed string, passed boolean")
+    path = output_dir(spark, tables_dir, "warehouse", "sql_checks")
+    write_parquet(report, path)
+    raise_on_failure(report.withColumnRenamed("check_sql", "check"))
+    return spark.read.parquet(path)
+
+
 def catalogue_size_check(spark: SparkSession, tables_dir: str, expected_songs: int | None = None,
                          expected_users: int | None = None) -> DataFrame:
     """Exact distinct-song and distinct-user counts compared with expected values.

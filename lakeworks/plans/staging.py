@@ -16,7 +16,8 @@ from lakeworks.functions import decimal_number, try_cast, whole_number
 from lakeworks.session import output_dir, read_table
 from lakeworks.sinks.files import write_parquet
 from lakeworks.sources.text import (explode_json_objects, files_under, json_object_runs, json_objects,
-                                    keys_and_values, leftover_after, value_ignoring_case)
+                                    keys_and_values, leftover_after, value_ignoring_case,
+                                    values_at_paths)
 
 LOG_JSON_PREFIX = "log_json/"
 
@@ -143,16 +144,18 @@ def stage_song_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staged_by_paths(lines: DataFrame, json_paths: list[str] | None = None) -> DataFrame:
     """Staging by an ordered list of JSON paths: the n-th path fills the n-th staging column.
 
-    Paths match key names exactly, as a path list does; values convert as in
-    :func:`staged_events`.
+    Paths may lead into nested objects and arrays and match key names
+    exactly; values convert as in :func:`staged_events`.  The list becomes one
+    schema, so each object is parsed once.
     """
     paths = json_paths or LOG_JSON_PATHS
     if len(paths) != len(LOG_STAGING_COLUMNS):
         raise ValueError("one JSON path is needed per staging column")
     objs = explode_json_objects(files_under(lines, LOG_JSON_PREFIX))
-    cols = [convert(F.get_json_object(F.col("obj"), p), t).alias(name)
-            for p, (name, t) in zip(paths, LOG_STAGING_COLUMNS)]
-    return objs.select(*cols, "path")
+    parsed, values = values_at_paths(F.col("obj"), paths)
+    cols = [convert(value(F.col("parsed")), t).alias(name)
+            for value, (name, t) in zip(values, LOG_STAGING_COLUMNS, strict=True)]
+    return objs.select("path", parsed.alias("parsed")).select(*cols, "path")
 
 
 def stage_log_json_paths(spark: SparkSession, tables_dir: str) -> DataFrame:

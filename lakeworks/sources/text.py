@@ -7,10 +7,12 @@ expression and then parsed with ``from_json``.  No row leaves the JVM.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 # A JSON string: quote, then any run of non-quote/non-backslash characters or
 # backslash escapes, then quote.  Loops are possessive and unrolled so the
@@ -109,3 +111,40 @@ def value_ignoring_case(kv: Column, name: str) -> Column:
     """Value of the first key equal to ``name`` ignoring case, from :func:`keys_and_values`."""
     pos = F.array_position(kv["k"], F.lit(name.lower())).cast("int")
     return F.when(pos > 0, F.element_at(kv["v"], pos))
+
+
+def path_steps(path: str) -> list[str | int]:
+    """Keys and array positions of a JSON path such as ``$.user.phones[0]`` or ``$['user']``."""
+    steps = re.findall(r"\.([^.\[\]]+)|\['([^']*)'\]|\[(\d+)\]", path)
+    if not path.startswith("$") or "$" + "".join(f".{a}" if a else f"[{c}]" if c else f"['{b}']" for a, b, c in steps) != path or not steps:
+        raise ValueError(f"not a JSON path: {path!r}")
+    return [int(position) if position else key or quoted for key, quoted, position in steps]
+
+
+def _paths_type(paths: list[list[str | int]]) -> DataType:
+    """The type that holds the values at ``paths`` and nothing else."""
+    if all(not steps for steps in paths):
+        return StringType()
+    if any(not steps for steps in paths) or len({type(steps[0]) for steps in paths}) > 1:
+        raise ValueError("a JSON value cannot be read both as a whole and in parts")
+    if isinstance(paths[0][0], int):
+        return ArrayType(_paths_type([steps[1:] for steps in paths]))
+    keys = dict.fromkeys(steps[0] for steps in paths)
+    return StructType([StructField(k, _paths_type([steps[1:] for steps in paths if steps[0] == k])) for k in keys])
+
+
+def values_at_paths(obj: Column, paths: Sequence[str]) -> tuple[Column, list]:
+    """An object parsed once for all ``paths``, and per path a function from that column to the value's text.
+
+    Keys match exactly.  A missing key or position and a JSON null give NULL.
+    """
+    steps = [path_steps(path) for path in paths]
+
+    def reader(way: list[str | int]):
+        def value(parsed: Column) -> Column:
+            for step in way:
+                parsed = F.get(parsed, F.lit(step)) if isinstance(step, int) else parsed.getField(step)
+            return parsed
+        return value
+
+    return F.from_json(obj, _paths_type(steps), {"mode": "PERMISSIVE"}), [reader(way) for way in steps]

@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from lakeworks.functions import epoch_ms_to_hour_start
 from lakeworks.operators.keys import latest_per_key
-from lakeworks.plans.lake import ACCELEROMETER_SCHEMA, consenting, readings_of
+from lakeworks.plans.lake import (ACCELEROMETER_SCHEMA, CURATED_SCHEMA, STEP_TRAINER_SCHEMA, consenting, paired_readings,
+                                  readings_of)
 from lakeworks.plans.music import songplays
 from lakeworks.session import output_dir, read_table
 
@@ -33,6 +34,14 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, file_glob:
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
+    """Stream of an input table's files: those of its folder, or the single file it is stored as."""
+    folder, file = tables_dir.rstrip("/"), f"{name}.parquet"
+    if all(f.endswith("/" + file) for f in read_table(spark, tables_dir, name).inputFiles()):
+        return file_stream(spark, folder, schema, file)
+    return file_stream(spark, f"{folder}/{file}", schema)
+
+
 def _run_available(df: DataFrame, fmt: str, path: str, checkpoint: str) -> None:
     query = (df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(path))
@@ -54,14 +63,38 @@ def accelerometer_trusted_stream(spark: SparkSession, tables_dir: str) -> DataFr
     """Streaming trust gate over the landed accelerometer table; returns the trusted zone."""
     zone = output_dir(spark, tables_dir, "streams", "accelerometer_trusted", "zone")
     checkpoint = output_dir(spark, tables_dir, "streams", "accelerometer_trusted", "checkpoint")
-    name = "accelerometer_landing.parquet"
-    one_file = all(f.endswith("/" + name) for f in read_table(spark, tables_dir, "accelerometer_landing").inputFiles())
-    readings = (file_stream(spark, tables_dir.rstrip("/"), ACCELEROMETER_SCHEMA, name) if one_file
-                else file_stream(spark, f"{tables_dir.rstrip('/')}/{name}", ACCELEROMETER_SCHEMA))
+    readings = table_stream(spark, tables_dir, "accelerometer_landing", ACCELEROMETER_SCHEMA)
     stream_trusted_readings(readings, read_table(spark, tables_dir, "customer_landing"), zone, checkpoint)
     return spark.read.schema(ACCELEROMETER_SCHEMA).json(zone)
 
 
+# --------------------------------------------------------------------------- research table
+
+def stream_research_pairs(phones: DataFrame, devices: DataFrame, customers: DataFrame, table_dir: str, checkpoint: str) -> None:
+    """Append each pair of a device and a phone reading of one customer and millisecond once both have arrived.
+
+    ``phones`` and ``devices`` are streams, ``customers`` is a static table.
+    The two readings may arrive in any order, however far apart, so each side
+    waits in the checkpointed state until its partner comes and no watermark
+    drops any.  For long histories choose the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``), which holds the
+    waiting readings on disk.
+    """
+    # A consenting customer with a phone reading is a curated one, so the join itself applies all gates.
+    pairs = paired_readings(phones, consenting(customers), devices, customers)
+    _run_available(pairs, "json", table_dir, checkpoint)
+
+
+def research_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the curated research table up to date from the two landed streams; returns the table."""
+    table = output_dir(spark, tables_dir, "streams", "research", "table")
+    stream_research_pairs(table_stream(spark, tables_dir, "accelerometer_landing", ACCELEROMETER_SCHEMA),
+                          table_stream(spark, tables_dir, "step_trainer_landing", STEP_TRAINER_SCHEMA),
+                          read_table(spark, tables_dir, "customer_landing"), table,
+                          output_dir(spark, tables_dir, "streams", "research", "checkpoint"))
+    return spark.read.schema(CURATED_SCHEMA).json(table)
+
+
 # --------------------------------------------------------------------------- clean log
 
 def clean_event_log(spark: SparkSession, landing_dir: str, log_schema: StructType, clean_dir: str,
