@@ -70,6 +70,11 @@ class LeakFinder:
 
     def __init__(self, items: list[bytes], edit_share: float):
         self.items = [np.frombuffer(i, dtype=np.uint8) for i in items]
+        #: Items without a whole q-gram, by their number of words.
+        self.short: dict[int, dict[bytes, list[int]]] = {}
+        for n, item in enumerate(items):
+            if 0 < len(item) < Q:
+                self.short.setdefault(item.count(b" ") + 1, {}).setdefault(item, []).append(n)
         sizes = np.array([len(i) for i in self.items], dtype=np.int64)
         self.budget = np.minimum((edit_share * sizes).astype(np.int64), np.maximum(sizes - Q, 0) // Q)
         self.least = sizes - Q + 1 - self.budget * Q
@@ -125,9 +130,15 @@ class LeakFinder:
             start = (band - 1) * step
             yield n, max(0, start - step), start + 3 * step + len(self.items[n])
 
+    def short_items(self, text: bytes) -> dict[int, int]:
+        """Short items that stand in ``text`` as whole words, without edits."""
+        words = plain(text).split() if self.short else []
+        return {n: 0 for size, items in self.short.items() for i in range(len(words) - size + 1)
+                for n in items.get(b" ".join(words[i:i + size]), ())}
+
     def find(self, texts: list[bytes]) -> list[dict[int, int]]:
         """For each text the items in it and their fewest edits."""
-        found: list[dict[int, int]] = [{} for _ in texts]
+        found = [self.short_items(text) for text in texts]
         if not len(self.grams):
             return found
         first = 0
@@ -183,8 +194,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
     """``key``, ``item_key`` and ``edits`` of every benchmark item found in a document.
 
     Case, punctuation and white space do not matter.  Null texts hold
-    nothing; items of fewer than ``Q`` bytes are too short to tell and are
-    never found.
+    nothing.  Items of fewer than ``Q`` bytes must stand in the text as whole
+    words, and those below twice that length allow no edit.
     """
     kind = dict(benchmark.dtypes)[item_key]
     result = None

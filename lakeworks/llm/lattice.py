@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from lakeworks.llm.text import remainder, stored, text_bytes
 from lakeworks.session import read_table
 
-MOST_CLASSES = 8
 #: Words that every task holds in memory; the others are looked up by a join.
 COMMON_WORDS = 300_000
 HELD_WORDS = 400_000
@@ -124,13 +123,17 @@ class WordModel:
     class_texts: np.ndarray
 
     def table(self, total: np.ndarray, counts: np.ndarray, spelled: np.ndarray) -> np.ndarray:
-        """Columns: known, baseline, then one per class."""
+        """Columns: known, baseline, the pieces alone, then one per class.
+
+        ``spelled`` is the log probability of the paths of pieces; minus infinity
+        for a token that pieces cannot spell, which gets no share of their mass.
+        """
         d, some = self.discount, max(self.tokens, 1)
         anywhere = np.maximum(total - d, 0) / some + (d * self.distinct / some if self.tokens else 1.0) * np.exp(spelled)
         size = np.maximum(self.class_tokens, 1)
         here = np.maximum(counts - d, 0) / size + np.where(self.class_tokens > 0, d * self.class_distinct / size, 1.0) * anywhere[:, None]
         base = np.log10((total + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-        return np.column_stack([total > 0, base, np.log10(np.maximum(here, 1e-300))])
+        return np.column_stack([total > 0, base, np.where(np.isfinite(spelled), spelled, 0) / log(10), np.log10(np.maximum(here, 1e-300))])
 
 
 def fit_model(words: DataFrame, texts: np.ndarray) -> WordModel:
@@ -160,21 +163,23 @@ def common_words(words: DataFrame, most: int) -> DataFrame:
 
 
 def lattice_scores(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", text: str = "text",
-                   group: str = "lang", train: str = "train") -> DataFrame:
+                   group: str = "lang", train: str = "train", classes: int = 8) -> DataFrame:
     """Score every text with a model of the rows where ``train`` is true.
 
     Columns: ``key``, ``n_tokens`` (words and one end), ``n_known``,
-    ``train_tokens``, ``base_score`` (plain word frequencies) and ``score``
-    (log10 probability under the lattice).  ``group`` names the class of a
-    training text and is not used for scoring; all but the largest classes,
-    and null, count as one.  A null text is empty and has only its end.
+    ``train_tokens``, ``base_score`` (plain word frequencies), ``score``
+    (log10 probability under the model) and ``pieces_score`` (that of the
+    words under the paths of pieces alone).  Over all words and the end of a
+    text the model's probabilities add up to 1.  ``group`` names the class of a
+    training text and is not used for scoring; all but the ``classes - 1``
+    largest ones, and null, count as one.  A null text is empty and has only its end.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), text_bytes(F.col(text)).alias("text"),
                        F.coalesce(F.col(group).cast("string"), F.lit("")).alias("group"),
                        F.coalesce(F.col(train), F.lit(False)).alias("train"))
     sizes = rows.filter("train").groupBy("group").agg(F.count(F.lit(1)).alias("n"))
-    largest = [r["group"] for r in sizes.orderBy(F.desc("n"), "group").limit(MOST_CLASSES - 1).collect()]
+    largest = [r["group"] for r in sizes.orderBy(F.desc("n"), "group").limit(classes - 1).collect()]
     number = F.coalesce(*(F.when(F.col("group") == g, i) for i, g in enumerate(largest)), F.lit(len(largest)))
     texts = np.zeros(len(largest) + 1, dtype=np.int64)
     for r in sizes.groupBy(number.alias("k")).agg(F.sum("n").alias("n")).collect():
@@ -197,9 +202,9 @@ def lattice_scores(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", text
             values = table_of(batch, "total", "counts", "word").astype(np.float32)
             yield pa.RecordBatch.from_arrays([batch["word"], *(pa.array(v) for v in values.T)], names=["word", *names])
 
-    names = ["known", "base", *(f"p{k}" for k in range(len(texts)))]
+    names = ["known", "base", "pieces", *(f"p{k}" for k in range(len(texts)))]
     common = common_words(counted, COMMON_WORDS).toArrow()
-    ends = model.table(np.array([texts.sum()]), texts[None, :], np.array([0.0]))
+    ends = model.table(np.array([texts.sum()]), texts[None, :], np.array([-np.inf]))
     shared = spark.sparkContext.broadcast((
         [*common["word"].to_pylist(), END],
         np.vstack([table_of(common, "total", "counts", "word"), ends]) if common.num_rows else ends))
@@ -234,12 +239,13 @@ def lattice_scores(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", text
     whole = parts.drop("rare").join(found, "row", "left").select(
         "key", "n_tokens", *((F.col(c) + F.coalesce("r_" + c, F.lit(0.0))).alias(c) for c in names))
     prior = np.log10(np.maximum(texts, 0.5) / max(1, texts.sum()))
-    classes = [F.col(f"p{k}") + F.lit(float(p)) for k, p in enumerate(prior)]
-    best = F.greatest(*classes) if len(classes) > 1 else classes[0]
+    joint = [F.col(f"p{k}") + F.lit(float(p)) for k, p in enumerate(prior)]
+    best = F.greatest(*joint) if len(joint) > 1 else joint[0]
     return whole.select(
         F.col("key").alias(key), "n_tokens", F.round("known").cast("long").alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
-        (best + F.log10(sum((F.pow(F.lit(10.0), c - best) for c in classes), F.lit(0.0)))).alias("score"))
+        (best + F.log10(sum((F.pow(F.lit(10.0), c - best) for c in joint), F.lit(0.0)))).alias("score"),
+        F.col("pieces").alias("pieces_score"))
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -253,4 +259,4 @@ def document_likelihood(spark: SparkSession, tables_dir: str, vocabulary: str |
     held_out = remainder(F.col("doc_id"), 5) == 1
     docs = read_table(spark, tables_dir, "documents").withColumn("train", ~held_out)
     return lattice_scores(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
-                                              "base_score", "score")
+                                              "base_score", "score", "pieces_score")

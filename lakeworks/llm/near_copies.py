@@ -80,17 +80,6 @@ def block_keys(grams: np.ndarray, orders: np.ndarray) -> np.ndarray:
     return (key ^ (key >> np.uint64(32))).view(np.int64)
 
 
-def pack(grams: np.ndarray) -> bytes:
-    """The upper 40 bits of each hash; their order stays."""
-    return grams.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 5, 8), dtype=np.uint8)
-    wide[:, 3:] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 5)
-    return wide.view(np.uint64).ravel()
-
-
 class SignatureTree:
     """Levels of nodes over documents in order of size; ``FAN_OUT`` nodes share a parent."""
 
@@ -145,7 +134,7 @@ class SignatureTree:
 def linked_pairs(rows: pa.Table, percent: int) -> list[tuple[int, int]]:
     """Links that join the linked documents of one block, or of two of its chunks."""
     table = rows.to_pydict()
-    sets = [unpack(p) for p in table["grams"]]
+    sets = [np.frombuffer(g, dtype=np.uint64) for g in table["grams"]]
     order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), table["keys"][i], table["node"][i]))
     sets, node = [sets[i] for i in order], [table["node"][i] for i in order]
     keys = np.array([table["keys"][i] for i in order])
@@ -181,7 +170,8 @@ def near_copies(docs: DataFrame, width: int = 4, percent: int = 85, key: str = "
     Documents link when their sets of distinct ``width``-word sequences have
     an intersection of at least ``percent`` percent of their union.  Null and
     empty texts link with nothing.  ``key`` must be an integer column; rows
-    without a key link with nothing either and have a null component.
+    without a key link with nothing either and have a null component.  Rows
+    that share a key count as one document that has the links of all of them.
     """
     rng = np.random.default_rng(23)
     orders = rng.integers(0, 1 << 63, block_count(percent) * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -220,7 +210,7 @@ def near_copies(docs: DataFrame, width: int = 4, percent: int = 85, key: str = "
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            packed = pa.array([pack(shingles(t, width, hashes)) for t in batch["text"].to_pylist()], pa.binary())
+            packed = pa.array([shingles(t, width, hashes).tobytes() for t in batch["text"].to_pylist()], pa.binary())
             for start in range(0, len(packed), 256):
                 part = batch.slice(start, 256)
                 rows, seats = part["seats"].value_parent_indices(), part["seats"].flatten()
@@ -249,6 +239,10 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id, with all columns."""
-    extra = near_copies(docs, width, percent).filter("component_id <> doc_id").select("doc_id").distinct()
+    """One document of each group of near copies, the one with the smallest id, with all columns.
+
+    Rows that share their id with another row all stay, so that no text is lost with its id.
+    """
+    extra = (near_copies(docs, width, percent).groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("rows"))
+             .filter("rows = 1 and first <> doc_id").select("doc_id"))
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)

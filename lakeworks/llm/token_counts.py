@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,9 @@ from lakeworks.session import read_table
 #: How the byte-pair vocabulary cuts a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space too long for the pattern's look-ahead.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 RULES = ("start", "end", "most")
 
 
@@ -33,6 +37,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def encode(coder: tiktoken.Encoding, text: str) -> list[int]:
+    """Tokens of a text.
+
+    The pattern takes a run of white space as one piece, but for its last
+    character if a word follows; long runs are cut out here in the same way.
+    """
+    tokens, done = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += coder.encode_ordinary(text[done:run.start()])
+        tokens += coder._encode_single_piece(text[run.start():end])
+        done = end
+    return tokens + coder.encode_ordinary(text[done:])
+
+
 def attribute(ends: np.ndarray, bounds: np.ndarray, rule: str) -> np.ndarray:
     """Tokens in each section.
 
@@ -82,7 +101,7 @@ def section_tokens(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id"
             row_of, field_of, line_of, n_bytes, n_tokens = [], [], [], [], []
             for row, texts in enumerate(zip(*(batch[f"f{i}"].to_pylist() for i in range(len(fields))), strict=True)):
                 whole = "\n".join(texts)
-                ends = np.cumsum(lengths[np.array(coder.encode_ordinary(whole), dtype=np.int64)])
+                ends = np.cumsum(lengths[np.array(encode(coder, whole), dtype=np.int64)])
                 bounds, field, line, offset = [], [], [], 0
                 for i, text in enumerate(texts):
                     raw = text.encode()

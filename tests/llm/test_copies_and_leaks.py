@@ -46,6 +46,12 @@ def test_near_copies_equal_brute_force(spark, monkeypatch):
     assert kept.columns == docs.columns and kept.count() == len({c for _, c in want.values()})
 
 
+def test_no_text_is_lost_with_a_shared_id(spark):
+    a, b = "one two three four five six seven", "eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(3, a), (7, a), (7, b), (9, b), (11, a)], "doc_id long, text string")
+    assert sorted(map(tuple, near_copies.drop_near_copies(docs).collect())) == [(3, a), (7, b), (7, a)]
+
+
 def test_near_copies_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies.near_copies(docs).count() == 0
@@ -84,9 +90,10 @@ def test_leaks_within_the_edit_budget_are_found(spark):
             item[rng.randrange(len(item))] = "q"
         docs[i] = docs[i][:200] + "\n" + "".join(item) + ". " + docs[i][200:]
         want[i] = i % 5
-    docs |= {30: None, 31: "", 32: items[0][:20]}
+    docs |= {30: None, 31: "", 32: items[0][:20], 33: "A Short, one", 34: "shorter ashort one"}
+    want[33] = 9
     table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
-    benchmark = spark.createDataFrame([*enumerate(items), (8, None), (9, "short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (8, None), (9, "short one"), (10, "?")], "item_id long, text string")
     for block in (1 << 20, 200):
         found = decontamination.benchmark_leaks(table, benchmark, block_bytes=block).collect()
         assert {r["doc_id"]: r["item_id"] for r in found} == want

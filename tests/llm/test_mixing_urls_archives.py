@@ -1,11 +1,13 @@
 """Source mixing, URL rules, token attribution, lattice likelihood and web archives on small rows."""
 
+import itertools
 import math
 import os
 from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from lakeworks.llm import lattice, mixing, token_counts, url_rules, warc
@@ -89,6 +91,27 @@ def test_lattice_sums_all_segmentations():
     assert pieces.log_marginal("z") < -8
 
 
+def test_probabilities_of_all_words_and_the_end_add_up_to_one():
+    """Every word of up to 12 letters; the rest of the mass is below a thousandth."""
+    pieces = lattice.Pieces({"▁a": math.log(0.4), "▁b": math.log(0.15), "a": math.log(0.25), "b": math.log(0.1), "ab": math.log(0.1)}, 2, -99.0)
+    words = ["".join(w) for n in range(1, 13) for w in itertools.product("ab", repeat=n)]
+    seen = {"a": (5, [5, 0]), "ab": (3, [1, 2]), "bbb": (1, [0, 1])}
+    texts = np.array([2, 1])
+    model = lattice.WordModel(12, 4, 0.5, np.array([8, 4]), np.array([3, 3]), texts)
+    total, counts = np.array([seen.get(w, (0, None))[0] for w in words]), np.array([seen.get(w, (0, [0, 0]))[1] for w in words])
+    table = model.table(np.append(total, 3), np.vstack([counts, texts]), np.array([*map(pieces.log_marginal, words), -np.inf]))
+    assert (10 ** table[:, 3:]).sum(axis=0) == pytest.approx([1, 1], abs=2e-3)
+
+
+def test_long_blanks_have_the_tokens_of_the_whole_text():
+    ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    coder = tiktoken.Encoding("t", pat_str=token_counts.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for blank in (" ", "\n", "\t ", "\u3000"):
+        for text in ("a" + blank * 1500 + "b c", blank * 1500, "x" + blank * 1500, blank * 1200 + "'s" + blank * 1100 + "!"):
+            assert token_counts.encode(coder, text) == coder.encode_ordinary(text)
+    assert sum(map(len, coder.decode_tokens_bytes(token_counts.encode(coder, "a" + " " * 1_000_000 + "b")))) == 1_000_002
+
+
 def test_likelihood_baseline_and_odd_rows(spark, corpus, monkeypatch):
     docs = corpus[0].withColumn("train", F.col("doc_id") % 5 != 1)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
