@@ -61,6 +61,20 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
                                      marked(names, "query ")))
 
 
+def telling_tokens(urls: DataFrame, share: float) -> DataFrame:
+    """``id`` and ``items``: the tokens of each URL that at least ``share`` of all have, one of each group that always comes together.
+
+    Tokens with the same rows tell the same, and together they would give
+    FP-growth every subset of theirs to list.  ``share`` also bounds the number of
+    tokens that are left, so they can be broadcast.
+    """
+    tokens = urls.select("id", F.explode("tokens").alias("token"))
+    rows = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("a"),
+                                       F.bit_xor(F.xxhash64("id", F.lit(1))).alias("b")).filter(F.col("n") >= share * urls.count())
+    kept = rows.groupBy("n", "a", "b").agg(F.min("token").alias("token")).select("token")
+    return tokens.join(F.broadcast(kept), "token").groupBy("id").agg(F.collect_list("token").alias("items"))
+
+
 def mine_rules(urls: DataFrame, least_rows: int = 20, least_share: float = 0.002,
                least_confidence: float = 0.75) -> DataFrame:
     """Token combinations that tell the label: ``tokens``, ``verdict``, ``confidence``, ``support``, ``anchor``.
@@ -74,12 +88,15 @@ def mine_rules(urls: DataFrame, least_rows: int = 20, least_share: float = 0.002
     mark = "verdict "
     known = F.when(F.col("verdict").isNull(), F.array().cast("array<string>")).otherwise(
         F.array(F.concat(F.lit(mark), "verdict")))
-    baskets = materialize(urls.select(F.concat("tokens", known).alias("items")))
-    rows = baskets.count()
+    numbered = materialize(urls.select(F.monotonically_increasing_id().alias("id"), "tokens", known.alias("known")))
+    rows = numbered.count()
     schema = "tokens array<string>, verdict string, confidence double, support double, anchor string"
     if not rows:
         return urls.sparkSession.createDataFrame([], schema)
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(least_share, least_rows / rows)),
+    support = min(1.0, max(least_share, least_rows / rows))
+    telling = F.coalesce("items", F.array().cast("array<string>"))
+    baskets = materialize(numbered.join(telling_tokens(numbered, support), "id", "left").select(F.concat(telling, "known").alias("items")))
+    model = FPGrowth(itemsCol="items", minSupport=support,
                      minConfidence=least_confidence).fit(baskets)
     is_verdict = lambda item: item.startswith(mark)
     rules = model.associationRules.filter(

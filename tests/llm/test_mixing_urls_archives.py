@@ -51,6 +51,15 @@ def test_mined_rules_spread_to_like_urls(spark):
     assert {verdicts[i] for i in range(100)} == {"block"} and {verdicts[i] for i in range(100, 150)} == {"allow"}
 
 
+def test_tokens_that_always_come_together_are_mined_as_one(spark):
+    """Forty shared path segments have a million million subsets."""
+    long = "/".join(f"part{i}" for i in range(40))
+    urls = [f"http://s{i}.net/{long}/{i}" for i in range(60)] + [f"http://s{i}.com/{long}/{i}" for i in range(10)] + [f"http://t{i}.com/news" for i in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(pages).collect()}
+    assert {verdicts[i] for i in range(70)} == {"block"} and {verdicts[i] for i in range(70, 130)} == {"allow"}
+
+
 @pytest.mark.parametrize("rule,want", [("start", [2, 1, 0]), ("end", [1, 1, 1]), ("most", [1, 2, 0])])
 def test_crossing_tokens_follow_the_rule(rule, want):
     ends, bounds = np.array([3, 8, 12]), np.array([4, 10, 12])
