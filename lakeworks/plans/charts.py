@@ -52,26 +52,40 @@ FROM t LEFT JOIN t p ON p.week_start + 7 = t.week_start AND p.artist = t.artist
 """
 
 
+def session_partners(heard: DataFrame, partners: int = 10, chunk: int = 500) -> DataFrame:
+    """For each song id, the ids that share the most sessions with it: ``(id, other, sessions, rank)``.
+
+    ``heard`` holds distinct ``(sessionId, id)`` rows; ties go to the smaller
+    id.  A session of more than ``chunk`` songs is cut into parts of about
+    that size and every part meets the whole session in a group of its own,
+    so the pairs of one endless session are spread over many tasks.  Each pair
+    is counted in one direction and mirrored after the count, which halves
+    the rows that are shuffled.
+    """
+    sizes = heard.groupBy("sessionId").agg(F.ceil(F.count(F.lit(1)) / chunk).cast("int").alias("parts"))
+    sized = heard.join(sizes, "sessionId")
+    first = sized.select("sessionId", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), "id")
+    second = sized.select("sessionId", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                          F.col("id").alias("other"))
+    pairs = (first.join(second, ["sessionId", "part"]).filter(F.col("id") < F.col("other"))
+             .groupBy("id", "other").agg(F.count(F.lit(1)).alias("sessions")))
+    both = pairs.select(F.inline(F.array(F.struct("id", "other", "sessions"),
+                                         F.struct(F.col("other").alias("id"), F.col("id").alias("other"), "sessions"))))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("sessions"), "other"))
+    return both.withColumn("rank", place).filter(F.col("rank") <= partners)
+
+
 def songs_played_together(log: DataFrame, partners: int = 10) -> DataFrame:
     """For each song, the songs that share the most listening sessions with it.
 
     Songs are numbered once in (artist, title) order, so sessions are paired
-    on two small numbers that also break ties.  Each pair of a session is
-    counted in one direction and mirrored after the count, which halves the
-    rows that are shuffled.
+    on two small numbers that also break ties.
     """
     plays = named_plays(log).select("sessionId", "artist", "song").filter(F.col("sessionId").isNotNull())
     # Written once: the numbers follow the sort order and must not change between the uses below.
     songs = materialize(plays.select("artist", "song").distinct().orderBy("artist", "song")
                         .select(F.monotonically_increasing_id().alias("id"), "artist", "song"))
-    heard = plays.distinct().join(songs, ["artist", "song"]).select("sessionId", "id")
-    later = heard.select(F.col("sessionId").alias("other_session"), F.col("id").alias("other"))
-    pairs = (heard.join(later, (F.col("sessionId") == F.col("other_session")) & (F.col("id") < F.col("other")))
-             .groupBy("id", "other").agg(F.count(F.lit(1)).alias("sessions")))
-    both = pairs.select(F.inline(F.array(F.struct("id", "other", "sessions"),
-                                         F.struct(F.col("other").alias("id"), F.col("id").alias("other"), "sessions"))))
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("sessions"), "other"))
-    top = both.withColumn("rank", place).filter(F.col("rank") <= partners)
+    top = session_partners(plays.distinct().join(songs, ["artist", "song"]).select("sessionId", "id"), partners)
     others = songs.select(F.col("id").alias("other"), F.col("artist").alias("other_artist"),
                           F.col("song").alias("other_song"))
     return top.join(songs, "id").join(others, "other").select("artist", "song", "rank", "other_artist", "other_song",
