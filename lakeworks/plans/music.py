@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions import date_parts, epoch_ms_to_timestamp, play_id, try_cast
@@ -23,8 +23,8 @@ from lakeworks.plans.common import count_rows, default_buckets, input_version, t
 from lakeworks.plans.events import file_hour_number
 from lakeworks.plans.staging import stage_log_json, stage_song_json
 from lakeworks.session import materialize, output_dir, read_table
-from lakeworks.sinks.files import (append_new_keys, committed, overwrite_partitions, path_exists,
-                                   upsert_by_key, write_keyed_table, write_parquet)
+from lakeworks.sinks.files import (append_new_keys, committed, current_dir, overwrite_partitions, path_exists,
+                                   replace_if_filled, upsert_by_key, write_keyed_table, write_parquet)
 
 FACT_COLUMNS = ["play_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id",
                 "location", "user_agent"]
@@ -176,19 +176,25 @@ def music_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Dimensions are replaced each run.  Facts are appended, skipping play ids
     already in the table, so a repeated run on the same input adds nothing.
-    Fails with :class:`~lakeworks.operators.quality.DataQualityError` when a
-    table is empty.
+    Rows and NULLs are counted while the tables are written and kept in the
+    ``load_report`` table.  Fails with
+    :class:`~lakeworks.operators.quality.DataQualityError` when a table is
+    empty; an empty dimension leaves its old rows in place.
     """
-    log, catalog = _inputs(spark, tables_dir)
-    written = store_warehouse(spark, warehouse_tables(log, catalog), output_dir(spark, tables_dir, "warehouse"))
-    report = None
-    for name, df in written.items():
-        part = table_checks(df, name).withColumn("table_name", F.lit(name))
-        report = part if report is None else report.unionByName(part)
-    # One pass counts every table; the checks and the returned sizes both read that result.
-    report = materialize(report)
-    raise_on_failure(report)
-    return report.select("table_name", F.col("observed").alias("row_count"))
+    tables, folder = warehouse_tables(*_inputs(spark, tables_dir)), output_dir(spark, tables_dir, "warehouse")
+    appended = Observation()
+    plays = append_new_keys(spark, tables.pop("songplays"), f"{folder}/songplays", "play_id", appended)
+    # The size of the whole fact comes from its file footers.
+    loads = [("songplays", plays.count(), appended.get)]
+    for name, rows in tables.items():
+        counts = replace_if_filled(rows, f"{folder}/{name}")
+        loads.append((name, counts["rows"], counts))
+    report = spark.createDataFrame([(name, size, c["rows"], c["nulls"]) for name, size, c in loads],
+                                   "table_name string, row_count bigint, written_rows bigint, nulls map<string, bigint>")
+    write_parquet(report.coalesce(1), f"{folder}/load_report")
+    raise_on_failure(report.select(F.concat("table_name", F.lit("_has_rows")).alias("check"),
+                                   (F.col("row_count") > 0).alias("passed")))
+    return report.select("table_name", "row_count")
 
 
 def warehouse_load_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,9 +386,8 @@ def catalogue_size_check(spark: SparkSession, tables_dir: str, expected_songs: i
     log, catalog = _inputs(spark, tables_dir)
     if expected_songs is None:
         path = output_dir(spark, tables_dir, "warehouse", "songs")
-        if not committed(spark, path):
-            write_parquet(songs_table(catalog), path)
-        expected_songs = spark.read.parquet(path).agg(F.count_distinct("song_id")).first()[0]
+        filled = path_exists(spark, current_dir(path)) or replace_if_filled(songs_table(catalog), path)["rows"]
+        expected_songs = spark.read.parquet(current_dir(path)).agg(F.count_distinct("song_id")).first()[0] if filled else 0
     if expected_users is None:
         path = output_dir(spark, tables_dir, "warehouse_earlier", "users")
         if not committed(spark, path):

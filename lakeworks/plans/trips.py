@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions import try_cast
-from lakeworks.operators.quality import has_rows_check, raise_on_failure
+from lakeworks.operators.quality import DataQualityError
 from lakeworks.session import output_dir, read_table
-from lakeworks.sinks.files import write_parquet
+from lakeworks.sinks.files import current_dir, replace_if_filled, write_parquet
 from lakeworks.sources.text import csv_field_count, csv_fields, strip_line_end
 
 # Columns of the trips table and their types, in the order of the landed CSV fields.
@@ -45,13 +45,13 @@ def facts_calculator(df: DataFrame, fact_column: str, groupby_column: str) -> Da
 def load_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the trip export into the trips table (replacing it), typed.
 
-    An empty export fails before anything is written, so the old table stays.
+    An empty export fails and leaves the old table as it is.
     """
     trips = read_table(spark, tables_dir, "bike_trips").withColumn("tripduration", duration_seconds("tripduration"))
-    raise_on_failure(has_rows_check(trips, "trips_has_rows"))
     path = output_dir(spark, tables_dir, "trips", "trips")
-    write_parquet(trips, path)
-    return spark.read.parquet(path)
+    if not replace_if_filled(trips, path)["rows"]:
+        raise DataQualityError("data quality checks failed: trips_has_rows")
+    return spark.read.parquet(current_dir(path))
 
 
 def _trip_value(text: Column, to_type: str) -> Column:

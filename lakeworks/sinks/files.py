@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.keys import latest_per_key
@@ -16,6 +16,8 @@ from lakeworks.session import materialize
 
 #: Partition column of tables that are split by a hash of their key.
 KEY_PART = "key_part"
+#: The one partition of a table that is replaced as a whole only when new rows are complete.
+CURRENT = "state=current"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,6 +70,31 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
        .partitionBy(*partition_by).parquet(path))
 
 
+def load_counts(columns: Sequence[str]) -> list[Column]:
+    """Aggregates to observe during a write: ``rows``, and ``nulls`` with the number of NULLs by column."""
+    nulls = [part for c in columns for part in (F.lit(c), F.count_if(F.col(c).isNull()))]
+    return [F.count(F.lit(1)).alias("rows"), F.create_map(*nulls).alias("nulls")]
+
+
+def current_dir(path: str) -> str:
+    """Folder with the rows of a table written by :func:`replace_if_filled`."""
+    return f"{path.rstrip('/')}/{CURRENT}"
+
+
+def replace_if_filled(df: DataFrame, path: str) -> dict:
+    """Replace the table at ``path`` by ``df`` and return its :func:`load_counts`, taken while writing.
+
+    Nothing is read a second time to check the load.  Without any row, and
+    when the write fails half-way, the table stays as it was: Spark swaps
+    the rows in after all tasks are done.  The caller decides what an empty
+    load means.  Read the table from :func:`current_dir`.
+    """
+    seen = Observation()
+    name, value = CURRENT.split("=")
+    overwrite_partitions(df.observe(seen, *load_counts(df.columns)).withColumn(name, F.lit(value)), path, [name])
+    return seen.get
+
+
 def write_keyed_table(spark: SparkSession, df: DataFrame, table: str, path: str,
                       bucket_cols: Sequence[str], sort_cols: Sequence[str],
                       buckets: int) -> DataFrame:
@@ -117,17 +144,21 @@ def upsert_by_key(spark: SparkSession, table_dir: str, updates: DataFrame, key:
     return spark.read.schema(split.schema).parquet(table_dir).select(*columns)
 
 
-def append_new_keys(spark: SparkSession, df: DataFrame, path: str, key: str) -> DataFrame:
+def append_new_keys(spark: SparkSession, df: DataFrame, path: str, key: str,
+                    seen: Observation | None = None) -> DataFrame:
     """Append rows whose ``key`` is not yet in the table at ``path``; existing rows stay.
 
     Rows of ``df`` that share a new key are all appended; NULL counts as a
-    key like any other.  Returns the table after the append.
+    key like any other.  ``seen`` receives the :func:`load_counts` of the
+    appended rows.  Returns the table after the append.
     """
     if committed(spark, path):
         known = spark.read.parquet(path).select(F.col(key).alias("known_key")).distinct()
         fresh = df.join(known, F.col(key).eqNullSafe(F.col("known_key")), "left_anti")
     else:
         fresh = df
+    if seen is not None:
+        fresh = fresh.observe(seen, *load_counts(fresh.columns))
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 

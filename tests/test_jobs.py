@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators.quality import DataQualityError
 from lakeworks.plans import events, lake, music, rental, trips
-from lakeworks.session import read_table
+from lakeworks.session import output_dir, read_table
 
 
 def _bag(df):
@@ -44,6 +44,9 @@ def test_warehouse_load_twice_adds_nothing(spark, sf001):
     assert first == second
     assert first["songplays"] == music.fact_songplays(spark, sf001).count()
     assert first["users"] == music.dim_users(spark, sf001).count()
+    report = {r["table_name"]: r for r in spark.read.parquet(output_dir(spark, sf001, "warehouse", "load_report")).collect()}
+    assert report["songplays"]["written_rows"] == 0 and report["users"]["written_rows"] == first["users"]
+    assert report["artists"]["nulls"]["location"] == music.dim_artists(spark, sf001).filter("location is null").count()
 
 
 def _small_tables(tmp_path, sf001, **replace):
@@ -69,7 +72,6 @@ def test_trip_facts_fail_on_empty_export_and_write_no_facts(spark, sf001, tmp_pa
     tables = _small_tables(tmp_path, sf001, bike_trips=lambda p: p.iloc[0:0])
     with pytest.raises(DataQualityError, match="trips_has_rows"):
         trips.trip_duration_facts(spark, tables)
-    from lakeworks.session import output_dir
     assert not os.path.exists(output_dir(spark, tables, "trips", "trip_facts_by_bikeid").replace("file:", ""))
 
 

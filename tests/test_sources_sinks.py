@@ -6,12 +6,14 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from lakeworks.operators.conform import conform_to_schema
 from lakeworks.operators.keys import key_lookup
 from lakeworks.operators.quality import foreign_key_check, schema_check
 from lakeworks.plans import events
 from lakeworks.schemas import schema
+from lakeworks.sinks import files
 from lakeworks.sinks.files import write_json_zone, write_keyed_table
 from lakeworks.sources.delimited import read_csv_dir
 from lakeworks.sources.json_files import read_json, register_json_table
@@ -109,3 +111,20 @@ def test_lines_literal_rows_value_counts_and_numeric_text_order(spark, tmp_path)
     assert sorted(map(tuple, table.collect())) == [(1, "a"), (2, "b")]
     ids = spark.createDataFrame([("10",), ("9",), ("x",), ("100",)], "v string")
     assert [r[0] for r in sort_as_number(ids, "v").collect()] == ["9", "10", "100", "x"]
+
+
+def test_replacing_a_table_counts_while_writing_and_keeps_old_rows(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, "a"), (2, None), (None, None)], "k int, v string")
+    assert files.replace_if_filled(rows.limit(0), path) == {"rows": 0, "nulls": {"k": 0, "v": 0}}
+    assert not files.path_exists(spark, files.current_dir(path))
+    assert files.replace_if_filled(rows.repartition(3), path) == {"rows": 3, "nulls": {"k": 1, "v": 2}}
+    assert files.replace_if_filled(rows.filter("k > 5"), path)["rows"] == 0
+    stored = spark.read.parquet(files.current_dir(path))
+    assert stored.columns == ["k", "v"] and stored.count() == 3
+    broken = rows.selectExpr("k", "if(k = 2, raise_error('made up for the test'), v) as v")
+    with pytest.raises(PySparkException):
+        files.replace_if_filled(broken, path)
+    assert spark.read.parquet(files.current_dir(path)).count() == 3
+    assert files.replace_if_filled(rows.filter("k = 1"), path)["rows"] == 1
+    assert spark.read.parquet(files.current_dir(path)).collect() == [(1, "a")]
