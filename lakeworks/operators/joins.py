@@ -19,21 +19,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 256 << 20
 DEFAULT_SALT_BUCKETS = 16
 _SALT = "__salt"
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows.
+def has_at_most(df: DataFrame, rows: int, size: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``rows`` rows, whose values take at most ``size`` bytes.
 
-    Runs as an incremental collect of a constant column with a limit: Spark
+    Runs as an incremental collect of each row's width with a limit: Spark
     scans one partition, then more only while fewer than ``rows + 1`` rows
     were found, so a large table is rejected after reading a few splits and
-    at most ``rows + 1`` one-byte rows reach the Spark driver.  Use it on tables
+    at most ``rows + 1`` numbers reach the Spark driver.  Use it on tables
     read from storage (optionally filtered or projected); a side computed
     from the fact itself is better left to adaptive execution.
     """
-    return len(df.select(F.lit(1).alias("one")).limit(rows + 1).collect()) <= rows
+    width = F.lit(8 * len(df.columns)).cast("long")
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            width += F.coalesce(F.octet_length(df[name]), F.lit(0))
+    widths = df.select(width.alias("width")).limit(rows + 1).collect()
+    return len(widths) <= rows and sum(row[0] for row in widths) <= size
 
 
 def broadcast_allowed(df: DataFrame) -> bool:
@@ -61,9 +67,9 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: Sequence[str | tuple[st
     Key columns of both sides are kept (unless the join is a semi or anti join),
     so give the two sides distinct column names when both are needed.
     ``extra`` is an optional further predicate over both sides.
-    ``size_probe`` is a cheaper DataFrame with at least as many rows as
-    ``small`` (for example the table that ``small`` deduplicates); when given,
-    its size is checked instead, so ``small`` is not computed twice.
+    ``size_probe`` is a cheaper DataFrame with at least as many rows and
+    values as ``small`` (for example the table that ``small`` deduplicates);
+    when given, its size is checked instead, so ``small`` is not computed twice.
     """
     pairs = _pairs(on)
     if broadcast_allowed(small) and has_at_most(small if size_probe is None else size_probe, max_broadcast_rows):

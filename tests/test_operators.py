@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions import (cents, date_key, date_parts, epoch_ms_to_date, epoch_ms_to_hour_of_day,
                                  epoch_ms_to_timestamp, is_weekend, play_id, whole_number)
-from lakeworks.operators.joins import skew_safe_join
+from lakeworks.operators.joins import has_at_most, skew_safe_join
 from lakeworks.operators.keys import dedupe_by_key, dense_surrogate_key, latest_per_key, surrogate_key
 from lakeworks.operators.quality import (DataQualityError, has_rows_check, null_counts, raise_on_failure,
                                          table_checks)
@@ -249,3 +249,10 @@ def test_explicit_broadcast_respects_a_session_that_turned_it_off(spark):
     with contextlib.redirect_stdout(out):
         join_dimension(fact, dim, [("k", "d")]).explain()
     assert "BroadcastHashJoin" in out.getvalue()
+
+
+def test_few_rows_with_very_long_values_are_not_broadcast(spark):
+    titles = spark.range(20).select("id", F.repeat(F.lit("é"), 500).alias("title"))
+    assert has_at_most(titles, 20) and not has_at_most(titles, 19)
+    assert has_at_most(titles, 20, size=20 * 1016) and not has_at_most(titles, 20, size=20 * 1016 - 1)
+    assert has_at_most(titles.select(F.lit(None).cast("string").alias("title")), 20, size=160)
