@@ -11,16 +11,23 @@ compared by the most n-grams that any two documents below them can share;
 only pairs that could reach the wanted overlap are opened, down to single
 documents, whose sets are then compared exactly.  A pair is looked at in the
 first block it shares, and not at all if it is already linked through others.
-Large blocks are cut into pairs of chunks of bounded size.
+
+Large blocks are cut into chunks of bounded size.  Each chunk is compared with
+itself and with the first chunk, which links nearly all of a large group of
+copies.  What is left outside the largest component of its block is then
+compared with the whole block, so no link is lost and the work grows with the
+size of a group and not with its square.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +42,8 @@ FAN_OUT = 16
 MEMO_WORDS = 300_000
 PAIRS_AT_ONCE = 1 << 15
 SLICE = 1 << 14
+#: Word sequences sent on in one batch, in bytes.
+SEAT_BYTES = 32 << 20
 MIXERS = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 
 
@@ -81,9 +90,12 @@ def block_keys(grams: np.ndarray, orders: np.ndarray) -> np.ndarray:
 
 
 class SignatureTree:
-    """Levels of nodes over documents in order of size; ``FAN_OUT`` nodes share a parent."""
+    """Levels of nodes over documents in order of side and size; ``FAN_OUT`` nodes share a parent.
+
+    If there are two sides, only pairs of documents of different sides are wanted.
+    """
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, sets: list[np.ndarray], side: np.ndarray):
         sizes = np.array([len(s) for s in sets])
         bits = 1 << int(np.clip(np.ceil(np.log2(8 * sizes.max())), 9, 14))
         maps = np.zeros((len(sets), bits // 8), dtype=np.uint8)
@@ -94,11 +106,14 @@ class SignatureTree:
         bitmap = maps.view(np.uint64)
         excess = sizes - np.bitwise_count(bitmap).sum(axis=1)
         self.levels = [(bitmap, sizes, sizes, excess)]
+        self.sides = [(side, side)]
+        self.across = side[0] != side[-1]
         while len(self.levels[-1][0]) > FAN_OUT:
             bitmap, low, high, excess = self.levels[-1]
             cuts = np.arange(0, len(bitmap), FAN_OUT)
             self.levels.append((np.bitwise_or.reduceat(bitmap, cuts), np.minimum.reduceat(low, cuts),
                                 np.maximum.reduceat(high, cuts), np.maximum.reduceat(excess, cuts)))
+            self.sides.append((np.minimum.reduceat(self.sides[-1][0], cuts), np.maximum.reduceat(self.sides[-1][1], cuts)))
 
     def pairs(self, percent: int) -> Iterator[np.ndarray]:
         """Pairs of documents (first before second) whose overlap could reach ``percent``, a batch at a time."""
@@ -108,6 +123,9 @@ class SignatureTree:
 
     def _open(self, level: int, first: np.ndarray, second: np.ndarray, percent: int) -> Iterator[np.ndarray]:
         bitmap, low, high, excess = self.levels[level]
+        if self.across:
+            apart = self.sides[level][0][first] != self.sides[level][1][second]
+            first, second = first[apart], second[apart]
         for start in range(0, len(first), PAIRS_AT_ONCE // FAN_OUT):
             a, b = first[start:start + PAIRS_AT_ONCE // FAN_OUT], second[start:start + PAIRS_AT_ONCE // FAN_OUT]
             # |A and B| must reach percent / (100 + percent) of |A| + |B|.
@@ -132,15 +150,18 @@ class SignatureTree:
 
 
 def linked_pairs(rows: pa.Table, percent: int) -> list[tuple[int, int]]:
-    """Links that join the linked documents of one block, or of two of its chunks."""
+    """Pairs of ``known`` components that linked documents of one group join.
+
+    Documents of one component are not compared, nor are those of one side if there are two.
+    """
     table = rows.to_pydict()
     sets = [np.frombuffer(g, dtype=np.uint64) for g in table["grams"]]
-    order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), table["keys"][i], table["node"][i]))
-    sets, node = [sets[i] for i in order], [table["node"][i] for i in order]
-    keys = np.array([table["keys"][i] for i in order])
-    chunk = np.array([table["chunk"][i] for i in order])
-    band, across = table["band"][0], table["left"][0] != table["right"][0]
-    root = list(range(len(sets)))
+    order = sorted(range(len(sets)), key=lambda i: (table["side"][i], len(sets[i]), table["keys"][i], table["node"][i]))
+    sets, known = [sets[i] for i in order], [table["known"][i] for i in order]
+    keys, side = np.array([table["keys"][i] for i in order]), np.array([table["side"][i] for i in order])
+    band = table["band"][0]
+    first: dict[int, int] = {}
+    root = [first.setdefault(component, i) for i, component in enumerate(known)]
 
     def top(i: int) -> int:
         while root[i] != i:
@@ -149,9 +170,7 @@ def linked_pairs(rows: pa.Table, percent: int) -> list[tuple[int, int]]:
         return i
 
     found = []
-    for pairs in SignatureTree(sets).pairs(percent) if len(sets) > 1 else ():
-        if across:
-            pairs = pairs[chunk[pairs[:, 0]] != chunk[pairs[:, 1]]]
+    for pairs in SignatureTree(sets, side).pairs(percent) if len(first) > 1 else ():
         if band:
             pairs = pairs[~(keys[pairs[:, 0], :band] == keys[pairs[:, 1], :band]).any(axis=1)]
         for a, b in pairs.tolist():
@@ -159,7 +178,7 @@ def linked_pairs(rows: pa.Table, percent: int) -> list[tuple[int, int]]:
                 shared = len(sets[a]) + len(sets[b]) - len(np.union1d(sets[a], sets[b]))
                 if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
                     root[top(a)] = top(b)
-                    found.append((node[a], node[b]))
+                    found.append((known[a], known[b]))
     return found
 
 
@@ -194,40 +213,69 @@ def near_copies(docs: DataFrame, width: int = 4, percent: int = 85, key: str = "
     sets = materialize(signed.filter("n > 0 and node is not null").groupBy("same")
                        .agg(F.min(F.struct("node", "keys")).alias("r")).select("same", "r.*"))
 
-    placed = sets.select("node", F.posexplode("keys").alias("band", "block"))
-    blocks = (placed.groupBy("band", "block")
-              .agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"), F.min("node").alias("low"))
-              .filter("members > 1").groupBy("members", "who", "low").agg(F.min(F.struct("band", "block")).alias("b"))
-              .select("b.*", F.ceil(F.col("members") / CHUNK).cast("int").alias("chunks")))
-    chunk = F.pmod(F.xxhash64("node", "block"), "chunks").cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    seats = (placed.join(blocks, ["band", "block"]).withColumn("chunk", chunk).withColumn("other", other)
-             .groupBy("node").agg(F.collect_list(F.struct(
-                 "band", "block", "chunk", F.least("chunk", "other").alias("left"),
-                 F.greatest("chunk", "other").alias("right"))).alias("seats")))
-    seated = bodies.join(seats.join(sets.select("node", "keys"), "node"), "node")
-
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             packed = pa.array([shingles(t, width, hashes).tobytes() for t in batch["text"].to_pylist()], pa.binary())
             for start in range(0, len(packed), 256):
-                part = batch.slice(start, 256)
+                part, grams = batch.slice(start, 256), packed.slice(start, 256)
                 rows, seats = part["seats"].value_parent_indices(), part["seats"].flatten()
-                yield pa.RecordBatch.from_arrays(
-                    [part["node"].take(rows), part["keys"].take(rows), packed.slice(start, 256).take(rows), *seats.flatten()],
-                    names=["node", "keys", "grams", "band", "block", "chunk", "left", "right"])
-
-    def join_block(rows: pa.Table) -> pa.Table:
+                held = np.cumsum(pc.binary_length(grams).take(rows).to_numpy(), dtype=np.int64) // SEAT_BYTES
+                for low, high in pairwise([0, *(np.flatnonzero(np.diff(held)) + 1).tolist(), len(rows)]):
+                    some = rows.slice(low, high - low)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(part[c].take(some) for c in ("node", "known", "keys")), grams.take(some),
+                         *seats.slice(low, high - low).flatten()],
+                        names=["node", "known", "keys", "grams", "band", "block", "left", "right", "side"])
+
+    def join_group(rows: pa.Table) -> pa.Table:
         found = linked_pairs(rows, percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    members = seated.select("node", "keys", "text", "seats").mapInArrow(
-        seat, "node long, keys array<long>, grams binary, band int, block long, chunk int, left int, right int")
-    links = members.groupBy("band", "block", "left", "right").applyInArrow(join_block, "a long, b long")
-    parts = connected_components(links)
+    def joined(seats: DataFrame) -> DataFrame:
+        """Components of ``known`` over the documents that sit in one group (band, block, left, right)."""
+        places = seats.groupBy("node", "known").agg(
+            F.collect_list(F.struct("band", "block", "left", "right", "side")).alias("seats"))
+        members = (bodies.join(places.join(sets.select("node", "keys"), "node"), "node")
+                   .select("node", "known", "keys", "text", "seats")
+                   .mapInArrow(seat, "node long, known long, keys array<long>, grams binary, band int, block long, "
+                                     "left int, right int, side int"))
+        return connected_components(members.groupBy("band", "block", "left", "right").applyInArrow(join_group, "a long, b long"))
+
+    placed = sets.select("node", F.posexplode("keys").alias("band", "block"))
+    blocks = materialize(
+        placed.groupBy("band", "block")
+        .agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"), F.min("node").alias("low"))
+        .filter("members > 1").groupBy("members", "who", "low").agg(F.min(F.struct("band", "block")).alias("b"))
+        .select("b.*", F.ceil(F.col("members") / CHUNK).cast("int").alias("chunks")))
+    chunk = F.pmod(F.xxhash64("node", "block"), "chunks").cast("int")
+
+    # Every chunk with itself and with the first one.
+    others = F.when(F.col("chunk") == 0, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array(F.lit(0), "chunk"))
+    near = (placed.join(blocks, ["band", "block"]).withColumn("chunk", chunk).withColumn("other", F.explode(others))
+            .select("node", F.col("node").alias("known"), "band", "block", F.least("chunk", "other").alias("left"),
+                    F.greatest("chunk", "other").alias("right"), (F.col("chunk") > F.col("other")).cast("int").alias("side")))
+    parts = joined(near)
+
+    # In blocks of more than two chunks, what is outside the largest component with all the others.
+    wide = (placed.join(blocks.filter("chunks > 2"), ["band", "block"]).join(parts, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("known"), "band", "block", "chunks", chunk.alias("chunk")))
+    split = (wide.groupBy("band", "block", "known").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("band", "block").agg(F.max(F.struct("n", "known")).alias("main"), F.sum("n").alias("members"))
+             .select("band", "block", F.col("main.known").alias("main"),
+                     F.ceil((F.col("members") - F.col("main.n")) / CHUNK).cast("int").alias("heaps")).filter("heaps > 0"))
+    rest = materialize(wide.join(split, ["band", "block"]))
     heads = sets.select("same", "node").join(parts, "node", "left").select(
         "same", F.coalesce("component", "node").alias("component"))
+    if not rest.isEmpty():
+        heap = F.pmod(F.xxhash64("block", "node"), "heaps").cast("int")
+        apart = rest.filter("known <> main").select(
+            "node", "known", "band", "block", heap.alias("left"),
+            F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("right"), F.lit(1).alias("side"))
+        everyone = rest.select("node", "known", "band", "block", F.explode(F.sequence(F.lit(0), F.col("heaps") - 1)).alias("left"),
+                               F.col("chunk").alias("right"), F.lit(0).alias("side"))
+        merged = joined(apart.unionByName(everyone)).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+        heads = heads.join(merged, "component", "left").select("same", F.coalesce("whole", "component").alias("component"))
     return signed.join(heads, "same", "left").select(
         F.col("node").alias(key), F.col("n").alias("n_shingles"),
         F.when(F.col("node").isNotNull(), F.coalesce("component", "node")).alias("component_id"))
