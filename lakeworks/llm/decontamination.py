@@ -9,6 +9,7 @@ bands with enough of them are aligned.  Nothing within the budget is missed.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 BREAKS = bytes.maketrans(bytes(c for c in range(128) if not chr(c).isalnum()), b" " * 66)
 #: Texts are searched together up to this many bytes at a time.
 SEARCH_BYTES = 4 << 20
+#: Items aligned with their regions at once.
+ALIGNED = 256
 
 
 def plain(text: bytes) -> bytes:
@@ -34,27 +37,32 @@ def plain(text: bytes) -> bytes:
     return b" ".join(text.lower().translate(BREAKS).split())
 
 
-def aligned_edits(item: np.ndarray, region: np.ndarray, most: int) -> int:
-    """Fewest edits that turn ``item`` into some part of ``region``; more than ``most`` counts as ``most + 1``.
+def aligned_edits(items: list[np.ndarray], regions: list[np.ndarray], most: np.ndarray) -> np.ndarray:
+    """Fewest edits that turn each item into some part of its region; more than its ``most`` counts as ``most + 1``.
 
-    Only the band of diagonals that can stay within the budget is filled in.
+    Only the band of diagonals that can stay within the budget is filled in,
+    for all pairs at once.  The items come in order of length.
     """
-    width = len(region) - len(item) + 2 * most + 1
-    if width <= 0:
-        return most + 1
-    far = most + 1
-    steps = np.arange(width)
-    padded = np.concatenate([np.full(most + 1, 256), region, np.full(len(item) + 2 * most + 2, 256)]).astype(np.int16)
-    row = np.where((steps - most >= 0) & (steps - most <= len(region)), 0, far)
-    for i, letter in enumerate(item):
-        ends = steps + i + 1 - most
-        same = padded[i + 1: i + 1 + width] != letter
-        best = np.minimum(row + same, np.append(row[1:], far) + 1)
-        best = np.where((ends >= 0) & (ends <= len(region)), best, far)
-        row = np.minimum(np.minimum.accumulate(best - steps) + steps, far)
-        if row.min() > most:
-            return far
-    return int(row.min())
+    sizes, room = np.array([len(i) for i in items]), np.array([len(r) for r in regions])[:, None]
+    width = max(1, int((room[:, 0] - sizes + 2 * most).max()) + 1)
+    letters = np.full((len(items), sizes[-1]), 257, dtype=np.int16)
+    text = np.full((len(items), sizes[-1] + width), 256, dtype=np.int16)
+    for n, (item, region) in enumerate(zip(items, regions, strict=True)):
+        letters[n, :len(item)] = item
+        text[n, most[n] + 1:most[n] + 1 + len(region)] = region
+    steps, far = np.arange(width), most[:, None] + 1
+    ends = steps - most[:, None]
+    edits = np.where((ends >= 0) & (ends <= room), 0, far)
+    for i in range(sizes[-1]):
+        on = slice(int(np.searchsorted(sizes, i, side="right")), None)
+        before, limit, end = edits[on], far[on], ends[on] + i + 1
+        best = np.minimum(before + (text[on, i + 1:i + 1 + width] != letters[on, i:i + 1]),
+                          np.hstack([before[:, 1:], limit]) + 1)
+        best = np.where((end >= 0) & (end <= room[on]), best, limit)
+        edits[on] = np.minimum(np.minimum.accumulate(best - steps, axis=1) + steps, limit)
+        if (edits[on] == limit).all():
+            break
+    return edits.min(axis=1)
 
 
 def grams_from(text: bytes, shift: int) -> np.ndarray:
@@ -136,6 +144,18 @@ class LeakFinder:
         return {n: 0 for size, items in self.short.items() for i in range(len(words) - size + 1)
                 for n in items.get(b" ".join(words[i:i + size]), ())}
 
+    def align(self, pairs: dict[tuple[int, int, bytes], None], found: list[dict[int, int]]) -> None:
+        """Enter the items that are within their budget of a region of a text; ``pairs`` has text, item and region."""
+        order = sorted((p for p in pairs if found[p[0]].get(p[1]) != 0), key=lambda p: len(self.items[p[1]]))
+        for start in range(0, len(order), ALIGNED):
+            some = order[start:start + ALIGNED]
+            budget = self.budget[[n for _, n, _ in some]]
+            edits = aligned_edits([self.items[n] for _, n, _ in some],
+                                  [np.frombuffer(region, dtype=np.uint8) for _, _, region in some], budget)
+            for (text, n, _), least, most in zip(some, edits.tolist(), budget.tolist(), strict=True):
+                if least <= most:
+                    found[text][n] = min(least, found[text].get(n, least))
+
     def find(self, texts: list[bytes]) -> list[dict[int, int]]:
         """For each text the items in it and their fewest edits."""
         found = [self.short_items(text) for text in texts]
@@ -149,19 +169,21 @@ class LeakFinder:
                 size += len(parts[-1]) + 1
             starts = np.cumsum([0, *(len(p) + 1 for p in parts)])
             joined = b"\n".join(parts)
+            unsure: dict[tuple[int, int, bytes], None] = {}
             for n, low, high in self.regions(joined):
-                budget = int(self.budget[n])
                 for part in range(int(np.searchsorted(starts, low, side="right")) - 1, len(parts)):
                     begin = int(starts[part])
                     if begin >= high:
                         break
                     region = parts[part][max(0, low - begin):high - begin]
-                    known = found[first + part].get(n, budget + 1)
-                    if known and len(region) >= len(self.items[n]) - budget:
-                        edits = 0 if self.items[n].tobytes() in region else aligned_edits(
-                            self.items[n], np.frombuffer(region, dtype=np.uint8), budget)
-                        if edits < known:
-                            found[first + part][n] = edits
+                    if self.items[n].tobytes() in region:
+                        found[first + part][n] = 0
+                    elif self.budget[n] and len(region) >= len(self.items[n]) - self.budget[n]:
+                        unsure[first + part, n, region] = None
+                if len(unsure) >= 16 * ALIGNED:
+                    self.align(unsure, found)
+                    unsure.clear()
+            self.align(unsure, found)
             first += len(parts)
         return found
 
@@ -200,7 +222,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
     kind = dict(benchmark.dtypes)[item_key]
     result = None
     for ids, finder in leak_finders(benchmark, edit_share, block_bytes, item_key, item_text):
-        names = F.from_json(F.lit("[]"), f"array<{kind}>") if not ids else F.array(*(F.lit(i).cast(kind) for i in ids))
+        names = F.from_json(F.lit(json.dumps([i if i is None else str(i) for i in ids])), "array<string>").cast(f"array<{kind}>")
         found = docs.select(F.col(key).alias("key"), F.explode(leaks(F.col(text), finder)).alias("leak"))
         part = found.select(F.col("key").alias(key), F.get(names, F.col("leak.item")).alias(item_key), "leak.edits")
         result = part if result is None else result.unionByName(part)

@@ -46,6 +46,22 @@ def test_near_copies_equal_brute_force(spark, monkeypatch):
     assert kept.columns == docs.columns and kept.count() == len({c for _, c in want.values()})
 
 
+def test_large_blocks_lose_no_link(spark, monkeypatch):
+    """Copies drift apart step by step, so that many links exist between a few texts only."""
+    rng = random.Random(21)
+    texts = {}
+    for _ in range(2):
+        words = invented(rng, 60).split()
+        for _ in range(30):
+            words[rng.randrange(len(words))] = f"w{len(texts)}"
+            texts[len(texts)] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    want = brute_components(texts, 4, 85)
+    for chunk in (1, 3):
+        monkeypatch.setattr(near_copies, "CHUNK", chunk)
+        assert {r[0]: (r[1], r[2]) for r in near_copies.near_copies(docs).collect()} == want
+
+
 def test_no_text_is_lost_with_a_shared_id(spark):
     a, b = "one two three four five six seven", "eight nine ten eleven twelve"
     docs = spark.createDataFrame([(3, a), (7, a), (7, b), (9, b), (11, a)], "doc_id long, text string")
@@ -65,18 +81,39 @@ def test_components_of_a_long_path(spark):
 
 def test_alignment_equals_full_table():
     rng = random.Random(1)
-    for _ in range(200):
-        item = bytes(rng.choices(b"abc", k=rng.randint(1, 12)))
-        text = bytes(rng.choices(b"abc", k=rng.randint(0, 20)))
+    pairs = sorted(((bytes(rng.choices(b"abc", k=rng.randint(1, 12))), bytes(rng.choices(b"abc", k=rng.randint(0, 20))))
+                    for _ in range(200)), key=lambda p: len(p[0]))
+    fewest = []
+    for item, text in pairs:
         row = [0] * (len(text) + 1)
         for i, x in enumerate(item):
             after = [i + 1]
             for j, y in enumerate(text):
                 after.append(min(row[j] + (x != y), row[j + 1] + 1, after[j] + 1))
             row = after
-        for most in range(4):
-            found = decontamination.aligned_edits(np.frombuffer(item, np.uint8), np.frombuffer(text, np.uint8), most)
-            assert found == min(min(row), most + 1)
+        fewest.append(min(row))
+    items, texts = ([np.frombuffer(p[side], np.uint8) for p in pairs] for side in (0, 1))
+    for most in [np.full(len(pairs), m) for m in range(4)] + [np.arange(len(pairs)) % 5]:
+        assert decontamination.aligned_edits(items, texts, most).tolist() == np.minimum(fewest, most + 1).tolist()
+        for n in range(0, len(pairs), 9):
+            alone = decontamination.aligned_edits(items[n:n + 1], texts[n:n + 1], most[n:n + 1])
+            assert alone.tolist() == [min(fewest[n], most[n] + 1)]
+
+
+def test_items_of_one_template_are_told_apart():
+    rng = random.Random(6)
+    start, end = invented(rng, 12), invented(rng, 12)
+    items = [f"{start} {invented(rng, 4)} {end}".encode() for _ in range(600)]
+    text = items[77].replace(b"a", b"o", 1)
+    finder = decontamination.LeakFinder(items, 0.05)
+    texts = [b"before it " + text + b" after it", items[5], b"", start.encode()]
+    budget = finder.budget
+    want = []
+    for body in texts:
+        region = np.frombuffer(decontamination.plain(body), np.uint8)
+        edits = [int(decontamination.aligned_edits([i], [region], budget[n:n + 1])[0]) for n, i in enumerate(finder.items)]
+        want.append({n: e for n, e in enumerate(edits) if e <= budget[n]})
+    assert finder.find(texts) == want and want[0][77] == 1 and want[1][5] == 0
 
 
 def test_leaks_within_the_edit_budget_are_found(spark):
