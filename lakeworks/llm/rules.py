@@ -3,12 +3,13 @@
 Every document gets a few counts that quality rules look at.  Two plain rules
 reject short and repetitive texts outright.  For the rest, an isolation
 forest measures how few random splits separate a document's statistics from
-those of a sample; the score from which on documents are rejected is set on
-labelled rows so that good documents stay.
+those of all good documents; the score from which on documents are rejected
+is set on all labelled rows so that good documents stay.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.text import bounded_rows, labelled_texts, text_bytes
+from lakeworks.llm.text import stored, text_bytes
 from lakeworks.session import read_table
 
 SPACE = b" \t\n\r\x0b\x0c"
@@ -66,7 +67,7 @@ def rule_shares(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class IsolationForest:
-    """Random trees as flat arrays; ``level`` is the score from which on a row is rejected."""
+    """Random complete trees as flat arrays; ``level`` is the score from which on a row is rejected."""
 
     feature: np.ndarray
     cut: np.ndarray
@@ -75,95 +76,134 @@ class IsolationForest:
     norm: float
     level: float = 1.0
 
-    def scores(self, rows: np.ndarray) -> np.ndarray:
-        """Anomaly score of each row: 2 to the power of minus its mean path length over the usual one."""
-        total = np.zeros(len(rows))
+    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the node in which every row ends."""
         at_row = np.arange(len(rows))
-        for feature, cut, path in zip(self.feature, self.cut, self.path, strict=True):
+        for feature, cut in zip(self.feature, self.cut, strict=True):
             node = np.zeros(len(rows), dtype=np.int64)
             for _ in range(self.depth):
                 node = 2 * node + 1 + (rows[at_row, feature[node]] >= cut[node])
+            yield node
+
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        """Anomaly score of each row: 2 to the power of minus its mean path length over the usual one."""
+        total = np.zeros(len(rows))
+        for path, node in zip(self.path, self.leaves(rows), strict=True):
             total += path[node]
         return 2.0 ** (-total / (len(self.path) * self.norm))
 
 
 def usual_path(n: np.ndarray | float) -> np.ndarray:
-    """Mean depth at which a random binary tree over ``n`` rows isolates one."""
+    """Mean depth at which a random binary tree over ``n`` rows isolates one; ``n`` may be a fraction."""
     n = np.asarray(n, dtype=float)
-    return np.where(n > 2, 2 * (np.log(np.maximum(n - 1, 1)) + 0.5772156649) - 2 * (n - 1) / np.maximum(n, 1),
-                    np.where(n == 2, 1.0, 0.0))
+    many = 2 * (np.log(np.maximum(n - 1, 1)) + 0.5772156649) - 2 * (n - 1) / np.maximum(n, 1)
+    return np.where(n > 2, np.maximum(many, 1), np.clip(n - 1, 0, 1))
 
 
-def grow_forest(usual: np.ndarray, every: np.ndarray, trees: int = 200, sample: int = 256,
-                seed: int = 11) -> IsolationForest:
-    """Grow trees on random samples of ``usual`` rows; cuts fall anywhere in the range of ``every`` row.
+def random_trees(low: np.ndarray, high: np.ndarray, trees: int = 200, size: int = 256, seed: int = 11) -> IsolationForest:
+    """Trees that cut the range between ``low`` and ``high`` at random, deep enough to tell ``size`` rows apart.
 
-    Cutting the whole range, not only what the usual rows span, gives odd
-    rows short paths even when many of them are alike.  Each tree is
-    complete: a node with less than two rows sends everything to the left
-    without lengthening the path.
+    Cutting the range of every row, not only what the usual rows span, gives
+    odd rows short paths even when many of them are alike.  The paths are
+    set by :func:`measure_paths`.
     """
     rng = np.random.default_rng(seed)
-    sample = min(sample, len(usual))
-    depth = max(2, int(np.ceil(np.log2(max(sample, 2)))))
+    depth = int(np.ceil(np.log2(size)))
     inner, nodes = (1 << depth) - 1, (1 << (depth + 1)) - 1
-    feature = np.zeros((trees, inner), dtype=np.int64)
-    cut = np.full((trees, inner), np.inf)
-    path = np.zeros((trees, nodes))
+    feature, cut = np.zeros((trees, inner), dtype=np.int64), np.full((trees, inner), np.inf)
     for t in range(trees):
-        held = {0: (usual[rng.choice(len(usual), sample, replace=False)], 0, every.min(axis=0), every.max(axis=0))}
+        held = {0: (low, high)}
         for node in range(inner):
-            mine, length, low, high = held.pop(node)
-            wide = np.flatnonzero(high > low)
-            if len(mine) > 1 and len(wide):
+            low_here, high_here = held.pop(node)
+            below, above = high_here.copy(), low_here.copy()
+            wide = np.flatnonzero(high_here > low_here)
+            if len(wide):
                 f = rng.choice(wide)
-                at = rng.uniform(low[f], high[f])
-                feature[t, node], cut[t, node] = f, at
-                right = mine[:, f] >= at
-                below, above = high.copy(), low.copy()
-                below[f] = above[f] = at
-                held[2 * node + 1] = (mine[~right], length + 1, low, below)
-                held[2 * node + 2] = (mine[right], length + 1, above, high)
-            else:
-                held[2 * node + 1], held[2 * node + 2] = (mine, length, low, high), (mine[:0], length, low, high)
-        for node, (mine, length, _, _) in held.items():
-            path[t, node] = length + usual_path(len(mine))
-    return IsolationForest(feature, cut, path, depth, max(float(usual_path(sample)), 1.0))
+                feature[t, node] = f
+                cut[t, node] = below[f] = above[f] = rng.uniform(low_here[f], high_here[f])
+            held[2 * node + 1], held[2 * node + 2] = (low_here, below), (above, high_here)
+    return IsolationForest(feature, cut, np.zeros((trees, nodes)), depth, float(usual_path(size)))
+
+
+def measure_paths(forest: IsolationForest, ended: np.ndarray, size: int = 256) -> None:
+    """Set the path lengths from the number of usual rows that ended in each node of each tree.
+
+    Counts are taken as shares of ``size`` rows, so that scores do not depend
+    on how many rows there are.  A path ends at the first node with no more
+    than one such row; what is left in a last node lengthens it.
+    """
+    held = ended * (size / max(1, ended[0].sum()))
+    for node in range(forest.feature.shape[1] - 1, -1, -1):
+        held[:, node] = held[:, 2 * node + 1] + held[:, 2 * node + 2]
+    alone = np.zeros(held.shape, dtype=bool)
+    for node in range(held.shape[1]):
+        if node:
+            up = (node - 1) // 2
+            alone[:, node] = alone[:, up]
+            forest.path[:, node] = forest.path[:, up] + ~alone[:, up]
+        alone[:, node] |= held[:, node] <= 1
+    last = slice(forest.feature.shape[1], None)
+    forest.path[:, last] += np.where(alone[:, last], 0, usual_path(held[:, last]))
 
 
 COUNTS_TYPE = "struct<" + ", ".join(f"{c}: long" for c in COUNTS) + ">"
 
 
+#: Names of the statistics of :func:`rule_shares`.
+SHARES = ["char_share", "symbol_share", "dup_line_share", "repeat_share", "capital_share", "mark_share"]
+SHARES_TYPE = "struct<" + ", ".join(f"{c}: double" for c in SHARES) + ">"
+
+
+def _columns(columns: Sequence[pa.Array]) -> np.ndarray:
+    return np.column_stack([c.to_numpy(zero_copy_only=False) for c in columns])
+
+
 def _counted(texts: pa.Array) -> np.ndarray:
     return np.array([rule_counts(t) for t in texts.to_pylist()], dtype=np.int64).reshape(-1, len(COUNTS))
 
 
-def fit_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, keep_good: float = 0.998) -> IsolationForest:
-    """Grow the forest on good documents and set its level, from at most ``max_rows`` labelled rows.
+def fit_rules(docs: DataFrame, labels: DataFrame, keep_good: float = 0.998) -> IsolationForest:
+    """Fit the forest to all good documents and set its level.
 
-    As many other documents give the range of the statistics.
+    The range of the statistics comes from every document, the path lengths
+    and the level from every labelled good one.  Each is an aggregate that
+    Spark computes over the statistics, which are stored once.
 
-    The level is the lowest score that keeps the share ``keep_good`` of the
-    labelled good documents.  Without labelled good documents nothing is rejected.
+    The level is the lowest score, in steps of 0.00001, that keeps the share
+    ``keep_good`` of the labelled good documents.  Without labelled good
+    documents nothing is rejected.
     """
-    @F.arrow_udf(COUNTS_TYPE)
-    def counted(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([pa.array(c) for c in _counted(texts).T], names=list(COUNTS))
-
-    def shares(rows: DataFrame, *extra: str) -> tuple[np.ndarray, np.ndarray]:
-        table = rows.repartition(16).select(counted(text_bytes(F.col("text"))).alias("c"), *extra).select("c.*", *extra).toArrow()
-        counts = np.column_stack([table[c].to_numpy() for c in COUNTS]) if table.num_rows else np.zeros((0, len(COUNTS)))
-        return rule_shares(counts), table[extra[0]].to_numpy() if extra else np.zeros(0)
-
-    keys = docs.select(F.col("doc_id").alias("key"))
-    sample = docs.select(F.col("doc_id").alias("key"), "text").join(F.broadcast(bounded_rows(keys, "key", max_rows, seed=3)), "key")
-    rows, _ = shares(sample)
-    if not len(rows):
-        rows = np.zeros((1, 6))
-    known, quality = shares(labelled_texts(docs, labels, "quality", max_rows), "label")
-    good = known[quality > 0]
-    forest = grow_forest(good if len(good) else rows, np.vstack([rows, known]))
-    forest.level = float(np.quantile(forest.scores(good), keep_good)) if len(good) else 1.1
+    @F.arrow_udf(SHARES_TYPE)
+    def shares(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(c) for c in rule_shares(_counted(texts)).T], names=SHARES)
+
+    good = labels.filter(F.col("quality").cast("int") > 0).select(F.col("doc_id").alias("key"), F.lit(True).alias("good"))
+    measured = docs.select(F.col("doc_id").alias("key"), shares(text_bytes(F.col("text"))).alias("s"))
+    rows = stored(measured.join(good, "key", "left").select("s.*", F.col("good").isNotNull().alias("good")), "rule-shares")
+    ends = rows.agg(F.count_if("good"), *[F.min(c) for c in SHARES], *[F.max(c) for c in SHARES]).first()
+    low, high = np.array([v or 0.0 for v in ends[1:]]).reshape(2, -1)
+    forest = random_trees(low, high)
+    usual = rows.filter("good") if ends[0] else rows
+    nodes = forest.path.shape[1]
+
+    def count_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ended = np.zeros(forest.path.shape, dtype=np.int64)
+        for batch in batches:
+            for mine, node in zip(ended, forest.leaves(_columns(batch.columns)), strict=True):
+                mine += np.bincount(node, minlength=nodes)
+        place = np.flatnonzero(ended)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(ended.flat[place])], names=["place", "ended"])
+
+    counts = usual.select(*SHARES).mapInArrow(count_ends, "place long, ended long").groupBy("place").agg(F.sum("ended").alias("ended")).toArrow()
+    ended = np.zeros(forest.path.shape)
+    ended.flat[counts["place"].to_numpy()] = counts["ended"].to_numpy()
+    measure_paths(forest, ended)
+
+    @F.arrow_udf("double")
+    def score(*columns: pa.Array) -> pa.Array:
+        return pa.array(np.ceil(forest.scores(_columns(columns)) * 1e5) / 1e5)
+
+    forest.level = usual.select(score(*SHARES).alias("score")).agg(F.percentile("score", F.lit(keep_good))).first()[0] if ends[0] else 1.1
     return forest
 
 

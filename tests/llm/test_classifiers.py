@@ -61,3 +61,12 @@ def test_anomalous_documents_go_and_good_ones_stay(corpus):
     assert len(good - kept) <= 1 and not kept & {1000, 1001, 1002, 1003}
     assert len(kept - good) <= 5
     assert rules.drop_anomalous(docs.limit(0), labels).count() == 0
+
+
+def test_rules_learn_from_every_document(spark):
+    # Made-up texts: 200,000 plain ones and a single one in capitals, all labelled good.
+    plain = F.concat(F.lit("alpha beta "), F.col("id").cast("string"))
+    docs = spark.range(200_001).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 4, "ALPHA BETA").otherwise(plain).alias("text"))
+    forest = rules.fit_rules(docs, docs.select("doc_id", F.lit(1).alias("quality")), keep_good=1.0)
+    assert (forest.feature[np.isfinite(forest.cut)] == rules.SHARES.index("capital_share")).any()
+    assert forest.level >= forest.scores(rules.rule_shares(np.array([rules.rule_counts(b"ALPHA BETA")])))[0]
