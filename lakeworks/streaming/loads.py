@@ -24,13 +24,18 @@ from lakeworks.session import output_dir, read_table
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the Parquet files landing in ``folder`` (optionally only names matching a glob)."""
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the Parquet files landing in ``folder`` (optionally only names matching a glob).
+
+    A micro-batch is bounded by a number of files or else by their size.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 
@@ -115,16 +120,19 @@ def clean_event_log(spark: SparkSession, landing_dir: str, log_schema: StructTyp
 # --------------------------------------------------------------------------- play fact
 
 def incremental_fact_load(spark: SparkSession, landing_dir: str, log_schema: StructType, catalog: DataFrame,
-                          fact_dir: str, checkpoint: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+                          fact_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                          max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Append the plays of newly landed log files to the fact table; earlier rows are never rewritten.
 
     Each file's plays become fact rows exactly as in the batch fact job
     (left join to the static catalogue), with their own event times even
-    when they arrive late.  A backlog is taken ``max_files_per_trigger``
-    files per micro-batch, so catching up never builds one huge batch.
-    Returns the fact table.
+    when they arrive late.  A backlog is taken ``max_bytes_per_trigger`` per
+    micro-batch, so catching up never builds one huge batch, nor joins the
+    catalogue again for every few small files; ``max_files_per_trigger``
+    sets a number of files instead.  Returns the fact table.
     """
-    stream = file_stream(spark, landing_dir, log_schema, max_files_per_trigger=max_files_per_trigger)
+    stream = file_stream(spark, landing_dir, log_schema, max_files_per_trigger=max_files_per_trigger,
+                         max_bytes_per_trigger=max_bytes_per_trigger)
     _run_available(songplays(stream, catalog), "parquet", fact_dir, checkpoint)
     return spark.read.parquet(fact_dir)
 

@@ -41,6 +41,16 @@ def test_incremental_fact_load_over_runs_equals_batch(spark, sf001, tmp_path):
     assert _bag(result) == _bag(songplays(log, catalog))
 
 
+def test_a_backlog_of_small_files_is_one_batch(spark, sf001, tmp_path):
+    log = read_table(spark, sf001, "song_log")
+    landing, checkpoint = str(tmp_path / "landing"), tmp_path / "checkpoint"
+    for _ in range(6):
+        log.limit(200).repartition(200).write.mode("append").parquet(landing)
+    fact = incremental_fact_load(spark, landing, log.schema, read_table(spark, sf001, "song_catalog"), str(tmp_path / "fact"), str(checkpoint))
+    assert fact.count() > 0
+    assert [f for f in os.listdir(checkpoint / "commits") if f.isdigit()] == ["0"]
+
+
 def test_hourly_counts_with_late_files_equal_batch_counts(spark, sf001, tmp_path):
     log = read_table(spark, sf001, "song_log")
     pdf = pd.read_parquet(os.path.join(sf001, "song_log.parquet"))
