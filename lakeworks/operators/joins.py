@@ -4,9 +4,10 @@ Two strategies are used:
 
 * a side whose row count is *checked* to be small is broadcast, so the large
   side is never shuffled and hot keys cost nothing;
-* otherwise the large side gets a deterministic salt (a hash of the whole
-  row) and the smaller side is copied once per salt value, so a hot key is
-  spread over ``salt_buckets`` shuffle partitions instead of one.
+* otherwise the rows of hot keys get a deterministic salt (a hash of the whole
+  row) and only the matching rows of the smaller side are copied once per salt
+  value, so a hot key is spread over ``salt_buckets`` shuffle partitions
+  instead of one and every other row is shuffled once.
 
 Adaptive execution may further split skewed partitions at run time.
 """
@@ -70,6 +71,8 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: Sequence[str | tuple[st
     ``size_probe`` is a cheaper DataFrame with at least as many rows and
     values as ``small`` (for example the table that ``small`` deduplicates);
     when given, its size is checked instead, so ``small`` is not computed twice.
+    A stream's hot keys are not known beforehand; there the size of a
+    micro-batch bounds what one key brings to a task.
     """
     pairs = _pairs(on)
     if broadcast_allowed(small) and has_at_most(small if size_probe is None else size_probe, max_broadcast_rows):
@@ -78,14 +81,20 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: Sequence[str | tuple[st
         if extra is not None:
             cond.append(extra)
         return big.join(right, cond, how)
-    if salt_buckets <= 1:
+    # The smaller side is hashed, so the rows of the large one are neither sorted nor spilled.
+    small = small.hint("shuffle_hash")
+    types = {**dict(big.dtypes), **{f"small.{n}": t for n, t in small.dtypes}}
+    hot = [] if salt_buckets <= 1 or big.isStreaming or any(types[b] != types[f"small.{s}"] for b, s in pairs) \
+        else hot_key_hashes(big, [b for b, _ in pairs], salt_buckets)
+    if not hot:
         cond = [big[b] == small[s] for b, s in pairs]
         if extra is not None:
             cond.append(extra)
         return big.join(small, cond, how)
-    salted_big = big.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
-                                              F.lit(salt_buckets)))
-    salted_small = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    salted_big = big.withColumn(_SALT, F.when(F.xxhash64(*[b for b, _ in pairs]).isin(hot), F.pmod(
+        F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets))).otherwise(0))
+    salts = F.when(F.xxhash64(*[s for _, s in pairs]).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.withColumn(_SALT, F.explode(salts)).hint("shuffle_hash")
     cond = [salted_big[b] == salted_small[s] for b, s in pairs]
     cond.append(salted_big[_SALT] == salted_small[_SALT])
     if extra is not None:
@@ -97,6 +106,13 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: Sequence[str | tuple[st
     return joined.select(*keep)
 
 
+def hot_key_hashes(df: DataFrame, columns: Sequence[str], parts: int) -> list[int]:
+    """Hashes of the keys that hold more than one in ``parts`` rows of ``df``: fewer than ``parts``, found in one pass."""
+    hashed = df.select(F.xxhash64(*columns).alias("key"))
+    rows, top = hashed.agg(F.count(F.lit(1)), F.expr(f"approx_top_k(key, {parts})")).first()
+    return [item["item"] for item in top or [] if item["count"] * parts > rows]
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str | tuple[str, str]],
                    how: str = "inner", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join a fact to a dimension; the dimension is broadcast only when proven small.

@@ -50,6 +50,16 @@ def test_salted_join_spreads_a_hot_key(static_plans):
     assert _largest_task_share(salted) < 0.2  # salts may share a partition; far below the hot third
 
 
+def test_rows_without_a_hot_key_are_not_copied_or_sorted(static_plans, capsys):
+    users = static_plans.range(1000).select(F.col("id").alias("u"))
+    even = static_plans.range(ROWS).select((F.col("id") % 1000).alias("user"))
+    joined = skew_safe_join(even, users, [("user", "u")], "inner", max_broadcast_rows=0)
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan and "Sort" not in plan
+    assert joined.count() == ROWS
+
+
 def test_time_bucketed_window_spreads_a_hot_user(static_plans):
     spark = static_plans
     phases = count_at_or_after(_events(spark), ["user"], "ts", F.col("page") == "Submit Downgrade", "phase",
