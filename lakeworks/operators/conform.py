@@ -67,8 +67,8 @@ def load_under_rules(df: DataFrame, rules: TableRules, path: str) -> DataFrame:
     ``outcome`` is ``loaded``, ``unfit`` (a rule is broken, named in
     ``reason``) or ``repeated`` (another fit row with the same key is loaded).
     The folder ``outcome=loaded`` is the table.  The rows are stored once with
-    a number before keys are compared, so a key that many rows share costs a
-    task no more than any other.
+    a number before keys are compared: only keys and numbers are shuffled to
+    find the repeated rows, and the whole rows are then marked by number.
     """
     spark = df.sparkSession
     faults = [F.when(F.col(c).isNull(), F.lit(f"{c} is missing")) for c in rules.required]
@@ -83,9 +83,12 @@ def load_under_rules(df: DataFrame, rules: TableRules, path: str) -> DataFrame:
     else:
         write_parquet(judged.withColumn("row_number", F.monotonically_increasing_id()), f"{path}_judged")
         judged = spark.read.parquet(f"{path}_judged")
-        first = judged.filter("reason is null").groupBy(rules.key).agg(F.min("row_number").alias("first")).select("first")
-        judged = judged.join(first, F.col("row_number") == F.col("first"), "left").withColumn(
-            "outcome", outcome.when(F.col("first").isNotNull(), "loaded").otherwise("repeated")) \
+        fit = judged.filter("reason is null").select(F.col(rules.key).alias("key"), "row_number")
+        shared = fit.groupBy("key").agg(F.min("row_number").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+        shared = shared.select(F.col("key").alias("shared_key"), "first")
+        again = fit.join(shared, F.col("key").eqNullSafe(F.col("shared_key"))).filter("row_number <> first").select(F.col("row_number").alias("again"))
+        judged = judged.join(again, F.col("row_number") == F.col("again"), "left").withColumn(
+            "outcome", outcome.when(F.col("again").isNotNull(), "repeated").otherwise("loaded")) \
             .withColumn("reason", F.when(F.col("outcome") == "repeated", f"{rules.key} is loaded already").otherwise(F.col("reason")))
     written = judged.select(*df.columns, "reason", "outcome")
     write_parquet(written, path, partition_by=["outcome"])
