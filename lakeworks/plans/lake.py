@@ -285,13 +285,16 @@ def research_withdrawal(spark: SparkSession, tables_dir: str, emails: DataFrame
 def orphan_device_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose user email or device serial number belongs to no landed customer."""
     customers, accel, steps = _landing(spark, tables_dir)
-    emails = customers.select(F.col("email").alias("c_email"))
-    serials = customers.select(F.col("serialNumber").alias("c_serial"))
-    orphan_accel = skew_safe_join(accel, emails.distinct(), [("user", "c_email")], "left_anti", size_probe=emails)
-    orphan_steps = skew_safe_join(steps, serials.distinct(), [("serialNumber", "c_serial")], "left_anti",
-                                  size_probe=serials)
-    return count_rows("table_name", {"accelerometer_landing": orphan_accel,
-                                     "step_trainer_landing": orphan_steps}, "orphan_rows")
+    report = None
+    for name, readings, column, known in (("accelerometer_landing", accel, "user", "email"),
+                                          ("step_trainer_landing", steps, "serialNumber", "serialNumber")):
+        # One row per value joins the customers, however many readings carry it.
+        values = readings.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("readings"))
+        owners = customers.select(F.col(known).alias("owner"))
+        orphans = values.join(owners, F.col("value") == F.col("owner"), "left_anti")
+        part = orphans.agg(F.coalesce(F.sum("readings"), F.lit(0)).alias("orphan_rows")).select(F.lit(name).alias("table_name"), "orphan_rows")
+        report = part if report is None else report.unionByName(part)
+    return report
 
 
 ORPHAN_DEVICE_READINGS_SQL = """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators.joins import skew_safe_join
 from lakeworks.operators.windows import count_at_or_after
+from lakeworks.plans.lake import orphan_device_readings
 from lakeworks.sinks.files import write_keyed_table
 
 ROWS = 30000
@@ -60,6 +61,17 @@ def test_rows_without_a_hot_key_are_not_copied_or_sorted(static_plans, capsys):
     assert joined.count() == ROWS
 
 
+def test_readings_are_reduced_to_their_owners_before_the_check(static_plans, tmp_path, capsys):
+    # Made-up readings of one user and one device, neither of them known.
+    static_plans.createDataFrame([("a@x", "s1")], "email string, serialNumber string").write.parquet(f"{tmp_path}/customer_landing.parquet")
+    static_plans.range(500).selectExpr("'b@x' user").write.parquet(f"{tmp_path}/accelerometer_landing.parquet")
+    static_plans.range(300).selectExpr("'s2' serialNumber").write.parquet(f"{tmp_path}/step_trainer_landing.parquet")
+    orphans = orphan_device_readings(static_plans, str(tmp_path))
+    orphans.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert dict(map(tuple, orphans.collect())) == {"accelerometer_landing": 500, "step_trainer_landing": 300}
+
+
 def test_time_bucketed_window_spreads_a_hot_user(static_plans):
     spark = static_plans
     phases = count_at_or_after(_events(spark), ["user"], "ts", F.col("page") == "Submit Downgrade", "phase",
