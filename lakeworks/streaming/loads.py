@@ -13,14 +13,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeworks.functions import epoch_ms_to_hour_start
+from lakeworks.operators.joins import broadcast_allowed
 from lakeworks.operators.keys import latest_per_key
 from lakeworks.plans.lake import (ACCELEROMETER_SCHEMA, CURATED_SCHEMA, STEP_TRAINER_SCHEMA, consenting, paired_readings,
                                   readings_of)
 from lakeworks.plans.music import songplays
-from lakeworks.session import output_dir, read_table
+from lakeworks.session import materialize, output_dir, read_table
+from lakeworks.sinks.files import path_exists, write_parquet
+
+#: Hashes of repeated keys that are sent to every task (8 bytes each); more are joined by a shuffle.
+MAX_REPEATED_KEYS = 2_000_000
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
@@ -103,18 +108,57 @@ def research_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- clean log
 
 def clean_event_log(spark: SparkSession, landing_dir: str, log_schema: StructType, clean_dir: str,
-                    checkpoint: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+                    checkpoint: str, max_files_per_trigger: int | None = None,
+                    max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Append every event of newly landed log files once, however often and late it is delivered again.
 
     Events are told apart by session and item number.  A second delivery may
-    come at any time, so the checkpointed state keeps the key of every event
-    seen and no watermark drops any.  For long histories choose the RocksDB
-    state store (``spark.sql.streaming.stateStore.providerClass``), which
-    holds these keys on disk.  Returns the clean log.
+    come at any time, so each micro-batch is compared with the whole clean
+    log (see :func:`new_events`), of which only the keys are read.  A batch
+    is written into its own ``batch_id`` folder, rewritten whole on a retry;
+    earlier ones are never touched.  Returns the clean log.
     """
-    stream = file_stream(spark, landing_dir, log_schema, max_files_per_trigger=max_files_per_trigger)
-    _run_available(stream.dropDuplicates(["sessionId", "itemInSession"]), "parquet", clean_dir, checkpoint)
-    return spark.read.schema(log_schema).parquet(clean_dir)
+    stored = StructType([*log_schema.fields, StructField("batch_id", LongType())])
+
+    def clean_log() -> DataFrame:
+        if not path_exists(spark, clean_dir):
+            return spark.createDataFrame([], stored)
+        return spark.read.schema(stored).parquet(clean_dir)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = clean_log().filter(F.col("batch_id") < batch_id)
+        write_parquet(new_events(batch, earlier, ["sessionId", "itemInSession"]), f"{clean_dir}/batch_id={batch_id}")
+
+    stream = file_stream(spark, landing_dir, log_schema, max_files_per_trigger=max_files_per_trigger,
+                         max_bytes_per_trigger=max_bytes_per_trigger)
+    query = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return clean_log().select(*log_schema.names)
+
+
+def new_events(batch: DataFrame, earlier: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``batch`` whose key is not in ``earlier``, one per key.
+
+    Few events are delivered again.  Hashes of the keys tell which may be,
+    and only those rows are shuffled to be compared; all others pass through
+    where they were read.
+    """
+    hashed = F.xxhash64(*key)
+    keys = arriving = batch.select(hashed.alias("key_hash"))
+    if not earlier.isEmpty():
+        keys = arriving.unionAll(earlier.select(hashed.alias("key_hash")).join(arriving, "key_hash", "left_semi"))
+    again = materialize(keys.groupBy("key_hash").agg(F.count(F.lit(1)).alias("times"))
+                        .filter(F.col("times") > 1).select("key_hash"))
+    if broadcast_allowed(again) and again.count() <= MAX_REPEATED_KEYS:
+        again = F.broadcast(again)
+
+    def repeated(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.join(again, F.xxhash64(*[rows[c] for c in key]) == again["key_hash"], how)
+
+    old = repeated(earlier.select(*key)).select(*[F.col(c).alias(f"old_{c}") for c in key])
+    first = repeated(batch).dropDuplicates(key).join(old, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in key], "left_anti")
+    return repeated(batch, "left_anti").unionByName(first)
 
 
 # --------------------------------------------------------------------------- play fact

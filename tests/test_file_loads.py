@@ -8,6 +8,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql.types import StructType
 
 from lakeworks.operators.quality import DataQualityError
 from lakeworks.plans import music, staging, tickets, trips
@@ -142,3 +143,15 @@ def test_clean_log_keeps_each_event_once_over_several_runs(spark, sf0001, tmp_pa
         got = clean_event_log(spark, landing, log.schema, clean, progress)
     _, expected = duckdb_rows(sf0001, "SELECT DISTINCT * FROM song_log")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_clean_log_knows_its_events_without_a_second_copy(spark, tmp_path):
+    """Made-up events: keys may be NULL, and an event may come again in its own or a later delivery."""
+    schema = StructType.fromDDL("sessionId int, itemInSession int, page string")
+    landing, clean, progress = (f"{tmp_path}/{name}" for name in ("landing", "clean", "progress"))
+    for rows in ([(1, 1, "Home"), (1, 2, "Home"), (1, 1, "Home"), (None, 1, "Help")], [(1, 2, "Home"), (2, 1, "Home"), (None, 1, "Help"), (None, None, "Help")]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(landing)
+        got = clean_event_log(spark, landing, schema, clean, progress)
+    assert sorted(map(tuple, got.collect()), key=repr) == [
+        (1, 1, "Home"), (1, 2, "Home"), (2, 1, "Home"), (None, 1, "Help"), (None, None, "Help")]
+    assert not os.path.exists(f"{progress}/state")
