@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions import cents, date_key, is_weekend
-from lakeworks.operators.joins import join_dimension
+from lakeworks.operators.joins import broadcast_if_small, join_dimension
 from lakeworks.operators.keys import surrogate_key
 from lakeworks.operators.ranking import top_k
 from lakeworks.plans.common import count_rows, input_version
@@ -61,14 +61,19 @@ def customer_geography(customer: DataFrame, nation: DataFrame, region: DataFrame
 
 
 def olap_view(spark: SparkSession, tables_dir: str, with_region: bool = False) -> DataFrame:
-    """Payments with day, rating (part type), title, and the customer's city, district and country."""
+    """Payments with day, rating (part type), title, and the customer's city, district and country.
+
+    Orders, films and customers are hashed where they are too large to
+    broadcast, so that no task has to sort its share of the line items.
+    """
     lineitem, orders, part, customer, nation = _t(spark, tables_dir, "lineitem", "orders", "part",
                                                   "customer", "nation")
     region = read_table(spark, tables_dir, "region") if with_region else None
-    pays = payments(lineitem, orders)
+    pays = payments(lineitem, broadcast_if_small(orders.select("o_orderkey", "o_custkey", "o_orderdate").hint("shuffle_hash")))
     films = part.select("p_partkey", F.col("p_type").alias("rating"), F.col("p_name").alias("title"))
-    pays = join_dimension(pays, films, [("film", "p_partkey")])
-    pays = join_dimension(pays, customer_geography(customer, nation, region, "left"), [("customer", "c_custkey")])
+    pays = join_dimension(pays, films.hint("shuffle_hash"), [("film", "p_partkey")])
+    geography = customer_geography(customer, nation, region, "left")
+    pays = join_dimension(pays, geography.hint("shuffle_hash"), [("customer", "c_custkey")])
     return pays.withColumnRenamed("pay_date", "day")
 
 

@@ -1,5 +1,7 @@
 """A key holding a third of the rows is spread over many tasks by the skew-aware operators."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators.joins import skew_safe_join
 from lakeworks.operators.windows import count_at_or_after
 from lakeworks.plans.lake import orphan_device_readings
+from lakeworks.plans.rental import cube_cells
 from lakeworks.sinks.files import write_keyed_table
 
 ROWS = 30000
@@ -92,3 +95,10 @@ def test_hot_bucket_is_written_by_several_tasks(spark, tmp_path):
     assert table.count() == ROWS
     assert len(hot) > 1
     assert len({name.split("_")[1].split(".")[0] for name in hot}) == 1  # files of one bucket
+
+
+def test_cube_joins_do_not_sort_the_line_items(static_plans, sf0001):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        cube_cells(static_plans, sf0001).explain()
+    assert out.getvalue().count("ShuffledHashJoin") == 3
