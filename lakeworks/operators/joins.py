@@ -1,12 +1,14 @@
 """Joins that stay fast when one key holds a large share of the rows.
 
-Two strategies are used:
+Three strategies are used:
 
 * a side whose row count is *checked* to be small is broadcast, so the large
   side is never shuffled and hot keys cost nothing;
-* otherwise the rows of hot keys get a deterministic salt (a hash of the whole
-  row) and only the matching rows of the smaller side are copied once per salt
-  value, so a hot key is spread over ``salt_buckets`` shuffle partitions
+* otherwise, when a few keys hold much of the large side, only their rows of the
+  smaller side are broadcast, and the large side's other rows are shuffled;
+* where that cannot be, the rows of hot keys get a deterministic salt (a hash of
+  the whole row) and only the matching rows of the smaller side are copied once
+  per salt value, so a hot key is spread over ``salt_buckets`` shuffle partitions
   instead of one and every other row is shuffled once.
 
 Adaptive execution may further split skewed partitions at run time.
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 DEFAULT_BROADCAST_BYTES = 256 << 20
 DEFAULT_SALT_BUCKETS = 16
+FREQUENT_KEYS = 1000
 _SALT = "__salt"
 
 
@@ -84,8 +87,15 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: Sequence[str | tuple[st
     # The smaller side is hashed, so the rows of the large one are neither sorted nor spilled.
     small = small.hint("shuffle_hash")
     types = {**dict(big.dtypes), **{f"small.{n}": t for n, t in small.dtypes}}
-    hot = [] if salt_buckets <= 1 or big.isStreaming or any(types[b] != types[f"small.{s}"] for b, s in pairs) \
-        else hot_key_hashes(big, [b for b, _ in pairs], salt_buckets)
+    comparable = salt_buckets > 1 and not big.isStreaming and all(types[b] == types[f"small.{s}"] for b, s in pairs)
+    if comparable and broadcast_allowed(small):
+        frequent = frequent_key_hashes(big, [b for b, _ in pairs])
+        in_big, in_small = (F.xxhash64(*names).isin(frequent) for names in zip(*pairs, strict=True))
+        if frequent and has_at_most(small.filter(in_small), max_broadcast_rows):
+            cond = [big[b] == small[s] for b, s in pairs] + ([] if extra is None else [extra])
+            often = big.filter(in_big).join(F.broadcast(small.filter(in_small)), cond, how)
+            return often.union(big.filter(~in_big).join(small.filter(~in_small), cond, how))
+    hot = hot_key_hashes(big, [b for b, _ in pairs], salt_buckets) if comparable else []
     if not hot:
         cond = [big[b] == small[s] for b, s in pairs]
         if extra is not None:
@@ -113,6 +123,13 @@ def hot_key_hashes(df: DataFrame, columns: Sequence[str], parts: int) -> list[in
     return [item["item"] for item in top or [] if item["count"] * parts > rows]
 
 
+def frequent_key_hashes(df: DataFrame, columns: Sequence[str], keys: int = FREQUENT_KEYS) -> list[int]:
+    """Hashes of the most frequent keys of ``df``, found in one pass; none when they hold less than a quarter of the rows."""
+    hashed = df.select(F.xxhash64(*columns).alias("key"))
+    rows, top = hashed.agg(F.count(F.lit(1)), F.expr(f"approx_top_k(key, {keys})")).first()
+    return [item["item"] for item in top or []] if sum(item["count"] for item in top or []) * 4 >= rows > 0 else []
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str | tuple[str, str]],
                    how: str = "inner", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join a fact to a dimension; the dimension is broadcast only when proven small.

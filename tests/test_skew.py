@@ -64,6 +64,19 @@ def test_rows_without_a_hot_key_are_not_copied_or_sorted(static_plans, capsys):
     assert joined.count() == ROWS
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_only_rows_of_frequent_keys_are_broadcast(spark, how, capsys):
+    # Made-up plays: one song has half of them, some have no song; every third song is missing from the other side.
+    plays = spark.range(6000).select("id", F.when(F.col("id") % 2 == 0, 1).when(F.col("id") % 7 > 0, F.col("id")).alias("song"))
+    songs = spark.range(6000).filter("id % 3 > 0").select(F.col("id").alias("s"), F.col("id").cast("string").alias("title"))
+    joined = skew_safe_join(plays, songs, [("song", "s")], how, max_broadcast_rows=1500)
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "ShuffledHashJoin" in plan and "Generate" not in plan
+    plain = plays.join(songs, plays["song"] == songs["s"], how)
+    assert sorted(map(tuple, joined.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
 def test_readings_are_reduced_to_their_owners_before_the_check(static_plans, tmp_path, capsys):
     # Made-up readings of one user and one device, neither of them known.
     static_plans.createDataFrame([("a@x", "s1")], "email string, serialNumber string").write.parquet(f"{tmp_path}/customer_landing.parquet")
